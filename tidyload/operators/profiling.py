@@ -84,7 +84,7 @@ def sorted_distinct(df: DataFrame, column: str, position_col: str = "position")
     )
 
 
-def column_cardinality(df: DataFrame, table_name: str, rsd: float = 0.01) -> DataFrame:
+def column_cardinality(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
     """Per column: exact null_count and approx_distinct (HyperLogLog++ with error ``rsd``)."""
     cols = data_columns(df)
     wide = df.agg(

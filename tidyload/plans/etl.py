@@ -15,8 +15,10 @@ so a restarted run skips tables it already loaded and never appends twice.
 
 from __future__ import annotations
 
+import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,19 @@ from tidyload.sources.table_store import TableStore
 REGISTRY = "key_registry"
 
 
+def run_concurrently(fn: Callable, items: Iterable, workers: int = 8) -> list:
+    """Run ``fn`` over ``items`` from several threads, so independent Spark jobs overlap.
+
+    Each table's job is small next to the cluster; submitting them together keeps the
+    cluster busy instead of paying per-job scheduling latency one table at a time.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(workers, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def parquet_sources(folder: str, tables: Iterable[str] = SOURCE_TABLES) -> dict[str, str]:
     """Source paths for tables exported as ``<folder>/<table>.parquet``."""
     return {t: f"{folder.rstrip('/')}/{t}.parquet" for t in tables}
@@ -59,6 +74,12 @@ class DailyEtl:
         self.stage_results: dict[str, StageResult] = {}
         self._maps: dict[str, DataFrame] = {}
         self._transformed: dict[str, DataFrame] = {}
+        self._lock = threading.RLock()
+        self._table_locks: dict[str, threading.Lock] = {}
+
+    def _once(self, key: str) -> threading.Lock:
+        with self._lock:
+            return self._table_locks.setdefault(key, threading.Lock())
 
     # ------------------------------------------------------------------------- staging
     def staging_path(self, table: str) -> str:
@@ -66,22 +87,28 @@ class DailyEtl:
 
     def stage(self, tables: Iterable[str] | None = None) -> list[StageResult]:
         """Land each source in staging (tokens nulled, ``_ord`` recorded), replacing it."""
-        out = []
-        for t in tables or self.sources:
+
+        def one(t: str) -> StageResult:
             src = read_parquet_ordered(self.spark, self.sources[t])
             res = stage_table(src, self.staging_path(t), t)
             self.stage_results[t] = res
-            out.append(res)
-        return out
+            return res
+
+        return run_concurrently(one, list(tables or self.sources))
 
     def staged(self, table: str) -> DataFrame:
-        if table not in self.stage_results:
-            self.stage([table])
+        with self._once(f"stage/{table}"):
+            if table not in self.stage_results:
+                self.stage([table])
         return read_staged(self.spark, self.staging_path(table))
 
     # ------------------------------------------------------------------------- keys
     def key_map(self, entity: str) -> DataFrame:
         """natural_key -> surrogate_id of one entity, written once and read back."""
+        with self._once(f"map/{entity}"):
+            return self._key_map(entity)
+
+    def _key_map(self, entity: str) -> DataFrame:
         if entity not in self._maps:
             if self.registry is None:
                 source, column = ENTITY_SOURCES[entity]
@@ -108,23 +135,39 @@ class DailyEtl:
         return extend_key_map(current, self.today_keys(entity), entity)
 
     def extend_registry(self, entities: Iterable[str]) -> None:
-        """Append today's new keys of each entity to the registry (once per run and entity)."""
-        for entity in entities:
-            commit = f"{self.run_id}/registry/{entity}"
-            if self.registry.committed(REGISTRY, commit):
-                continue
+        """Append today's new keys of the entities to the registry in one commit.
+
+        Each entity is extended once per run: an entity whose keys a commit of this run
+        already holds is skipped, so a restarted run hands out the same ids.
+        """
+        with self._lock:
+            done = set()
+            for c in self.registry.commits(REGISTRY):
+                cid = c.get("commit_id") or ""
+                if cid.startswith(f"{self.run_id}/registry/"):
+                    done.update(cid.rsplit("/", 1)[1].split("+"))
+            todo = sorted(set(entities) - done)
+            if not todo:
+                return
             reg_type = dict(self.registry.read(REGISTRY).dtypes).get("first_seen", "timestamp_ntz")
-            new = self.extended_registry(entity).where("is_new").select(
-                "entity",
-                "natural_key",
-                "surrogate_id",
-                F.lit(self.run_time).cast(reg_type).alias("first_seen"),
-            )
-            self.registry.append(REGISTRY, new, commit_id=commit)
+            new = None
+            for entity in todo:
+                part = self.extended_registry(entity).where("is_new").select(
+                    "entity",
+                    "natural_key",
+                    "surrogate_id",
+                    F.lit(self.run_time).cast(reg_type).alias("first_seen"),
+                )
+                new = part if new is None else new.unionByName(part)
+            self.registry.append(REGISTRY, new, commit_id=f"{self.run_id}/registry/{'+'.join(todo)}")
 
     # ------------------------------------------------------------------------- transform
     def transformed(self, table: str) -> DataFrame:
         """The cleaned table (with ``_ord``), computed once per run and read back."""
+        with self._once(f"transform/{table}"):
+            return self._transform(table)
+
+    def _transform(self, table: str) -> DataFrame:
         if table not in self._transformed:
             spec = SPECS[table]
             maps = {e: self.key_map(e) for e in set(spec.entity_columns.values())}
@@ -135,6 +178,15 @@ class DailyEtl:
         return self._transformed[table]
 
     def transform_all(self) -> dict[str, DataFrame]:
+        """Clean all eight tables: stage them, build every key map, then transform them.
+
+        Each step's tables are independent of each other, so their jobs run concurrently.
+        """
+        self.stage([t for t in SOURCE_TABLES if t not in self.stage_results])
+        if self.registry is not None:
+            self.extend_registry(ENTITY_SOURCES)
+        run_concurrently(self.key_map, list(ENTITY_SOURCES))
+        run_concurrently(self.transformed, list(SOURCE_TABLES))
         return {t: self.transformed(t) for t in SOURCE_TABLES}
 
     # ------------------------------------------------------------------------- load
@@ -186,7 +238,6 @@ class DailyEtl:
 
     def run(self) -> dict[str, DataFrame]:
         """Stage, transform and load: the whole daily job."""
-        self.stage()
         self.transform_all()
         return self.load_all()
 

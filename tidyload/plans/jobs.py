@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 from tidyload.functions.text import normalize_text
 from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators import cleaning, dedup, incremental, integrity, keys, profiling
-from tidyload.plans.etl import REGISTRY, DailyEtl, parquet_sources, without_internal
+from tidyload.plans.etl import REGISTRY, DailyEtl, parquet_sources, run_concurrently, without_internal
 from tidyload.plans.spec import ORDER_TIMESTAMPS, SOURCE_TABLES, SPECS
 from tidyload.session import new_run_dir
 from tidyload.sources.ordered import ORD, data_columns
 from tidyload.sources.staging import stage_report
 from tidyload.sources.table_store import TableStore
 
+# Sources a cleaned order line depends on, and the entities whose keys it carries.
+ITEM_SOURCES = ("src_order_items", "src_orders", "src_customers", "src_products", "src_sellers")
+ITEM_ENTITIES = ("order", "customer", "product", "seller")
+ENTITY_TABLES = ("src_customers", "src_orders", "src_products", "src_sellers", "src_order_reviews")
+
 ORDER_COLUMNS = [
     "order_id",
     "customer_id",
@@ -37,6 +42,8 @@ def daily_run(
     with_warehouse: bool = False,
     workspace: str | None = None,
     run_id: str | None = None,
+    tables: tuple[str, ...] = (),
+    entities: tuple[str, ...] = (),
 ) -> DailyEtl:
     """A ``DailyEtl`` over ``source_dir`` in a fresh workspace.
 
@@ -52,7 +59,14 @@ def daily_run(
     if with_warehouse:
         warehouse = TableStore(spark, f"{ws}/warehouse")
         warehouse.register("orders", f"{source_dir.rstrip('/')}/dw_orders.parquet")
-    return DailyEtl(spark, parquet_sources(source_dir), ws, registry, warehouse, run_id=run_id)
+    etl = DailyEtl(spark, parquet_sources(source_dir), ws, registry, warehouse, run_id=run_id)
+    # Stage every table the job reads at once (their jobs overlap), and extend the registry
+    # for every entity it numbers in one commit.
+    if tables:
+        etl.stage(tables)
+    if entities and registry is not None:
+        etl.extend_registry(entities)
+    return etl
 
 
 # ============================================================================ staging
@@ -159,14 +173,15 @@ def _today_orders(etl: DailyEtl) -> DataFrame:
 
 def load_new_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Insert-only load of today's new orders into the warehouse orders table."""
-    etl = daily_run(spark, source_dir, "load-orders", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "load-orders", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))
+    run_concurrently(etl.transformed, ["src_customers", "src_orders"])
     etl.load("src_customers")  # parents before children
     return etl.load("src_orders").select(*ORDER_COLUMNS)
 
 
 def rerun_load_noop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load today's orders, then run the same load again: the second run appends nothing."""
-    first = daily_run(spark, source_dir, "rerun", with_registry=True, with_warehouse=True)
+    first = daily_run(spark, source_dir, "rerun", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))
     first.load("src_orders")
     second = DailyEtl(
         spark, first.sources, first.workspace + "/second", first.registry, first.warehouse
@@ -217,7 +232,7 @@ def _load_summary(spark: SparkSession, etl: DailyEtl, loaded: dict[str, DataFram
 
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace warehouse orders that appear today and insert the rest; returns the new table."""
-    etl = daily_run(spark, source_dir, "upsert", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "upsert", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))
     today = etl.transformed("src_orders")
     current = etl.warehouse.read("orders")
     today_rows = today.withColumn(
@@ -230,14 +245,14 @@ def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_order_items_today(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines (registry keys) of orders the warehouse does not hold yet."""
-    etl = daily_run(spark, source_dir, "new-items", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "new-items", with_registry=True, with_warehouse=True, tables=ITEM_SOURCES, entities=ITEM_ENTITIES)
     items = etl.transformed("src_order_items")
     return without_internal(incremental.new_rows(items, etl.warehouse.read("orders"), ["order_id"]))
 
 
 def append_with_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append today's new order lines to an empty lines table, numbering order_index."""
-    etl = daily_run(spark, source_dir, "identity", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "identity", with_registry=True, with_warehouse=True, tables=ITEM_SOURCES, entities=ITEM_ENTITIES)
     items = etl.transformed("src_order_items")
     new = incremental.new_rows(items, etl.warehouse.read("orders"), ["order_id"])
     table = "orderItems"
@@ -263,7 +278,10 @@ def backfill_daily_loads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ============================================================================ change sets
 def _today_with_registry(spark: SparkSession, source_dir: str, label: str) -> tuple[DailyEtl, DataFrame, DataFrame]:
-    etl = daily_run(spark, source_dir, label, with_registry=True, with_warehouse=True)
+    etl = daily_run(
+        spark, source_dir, label, with_registry=True, with_warehouse=True,
+        tables=("src_orders", "src_customers"), entities=("order", "customer"),
+    )
     today = without_internal(etl.transformed("src_orders"))
     return etl, today, etl.warehouse.read("orders")
 
@@ -330,7 +348,7 @@ def build_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored registry extended with today's new keys of all five entities; stored."""
-    etl = daily_run(spark, source_dir, "extend-keys", with_registry=True)
+    etl = daily_run(spark, source_dir, "extend-keys", with_registry=True, tables=ENTITY_TABLES)
     entities = ["customer", "order", "product", "seller", "review"]
     etl.extend_registry(entities)
     today = etl.today_keys(entities[0])
@@ -347,7 +365,7 @@ def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged order line with order, product and seller ids replaced by registry ids."""
-    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True)
+    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True, tables=ITEM_SOURCES, entities=("order", "product", "seller"))
     items = etl.staged("src_order_items")
     for column, entity in (("order_id", "order"), ("product_id", "product"), ("seller_id", "seller")):
         items = keys.apply_key_map(items, column, etl.key_map(entity))
@@ -357,7 +375,7 @@ def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ operators
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines whose order, product and seller exist in their staged sources."""
-    etl = daily_run(spark, source_dir, "orphans")
+    etl = daily_run(spark, source_dir, "orphans", tables=("src_order_items", "src_orders", "src_products", "src_sellers"))
     items = etl.staged("src_order_items")
     links = [
         ("order_id", etl.staged("src_orders"), "order_id"),
@@ -369,7 +387,7 @@ def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def drop_orphans_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned order lines whose order (with its customer), product and seller survived."""
-    etl = daily_run(spark, source_dir, "cascade")
+    etl = daily_run(spark, source_dir, "cascade", tables=ITEM_SOURCES)
     orders = integrity.drop_orphans(
         etl.transformed("src_orders"), [("customer_id", etl.transformed("src_customers"), "customer_id")]
     )
@@ -433,7 +451,7 @@ def _distinct_texts(etl: DailyEtl, columns: list[tuple[str, str]]) -> DataFrame:
 
 def parse_timestamp_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct text timestamp of orders, lines and reviews with its parsed value."""
-    etl = daily_run(spark, source_dir, "parse-ts")
+    etl = daily_run(spark, source_dir, "parse-ts", tables=("src_orders", "src_order_items", "src_order_reviews"))
     cols = [("src_orders", c) for c in ORDER_TIMESTAMPS] + [
         ("src_order_items", "shipping_limit_date"),
         ("src_order_reviews", "review_creation_date"),
@@ -445,7 +463,7 @@ def parse_timestamp_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct city name and review message with its normalised form."""
-    etl = daily_run(spark, source_dir, "normalize")
+    etl = daily_run(spark, source_dir, "normalize", tables=("src_customers", "src_sellers", "src_geolocation", "src_order_reviews"))
     cols = [
         ("src_customers", "customer_city"),
         ("src_sellers", "seller_city"),
@@ -459,7 +477,7 @@ def normalize_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ profiles
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns holding nulls in each staged table, with counts."""
-    etl = daily_run(spark, source_dir, "null-profile")
+    etl = daily_run(spark, source_dir, "null-profile", tables=SOURCE_TABLES)
     parts = [profiling.null_profile(without_internal(etl.staged(t)), t) for t in SOURCE_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -477,7 +495,7 @@ def detect_timestamp_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Timestamp vote per staged table and candidate text column, after the first keep-first."""
     from tidyload.plans.transform import first_pass
 
-    etl = daily_run(spark, source_dir, "detect-ts")
+    etl = daily_run(spark, source_dir, "detect-ts", tables=SOURCE_TABLES)
     parts = []
     for t in SOURCE_TABLES:
         spec = SPECS[t]
