@@ -17,10 +17,19 @@ from pyspark.sql import functions as F
 from tidyload.sources.ordered import ORD, data_columns
 
 
-def dedup_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | str = ORD) -> DataFrame:
-    """Keep, for each value of ``keys``, the row that comes first by ``order_by``."""
+def dedup_first(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str] | str = ORD,
+    latest: bool = False,
+) -> DataFrame:
+    """Keep, for each value of ``keys``, the row that comes first by ``order_by``.
+
+    With ``latest`` the row that comes last is kept instead.
+    """
     order = [order_by] if isinstance(order_by, str) else list(order_by)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    sort = [F.col(c).desc_nulls_last() if latest else F.col(c).asc_nulls_last() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*sort)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

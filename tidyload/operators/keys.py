@@ -19,16 +19,28 @@ from tidyload.sources.ordered import ORD
 BUCKET_BITS = 20
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, start: F.Column | int = 0) -> DataFrame:
-    """Add ``id_col`` = start + the 0-based rank of each row by the unique long ``order_col``."""
-    b = df.withColumn("_bucket", F.shiftright(F.col(order_col), BUCKET_BITS))
+def number_rows(
+    df: DataFrame,
+    order_col: str,
+    id_col: str,
+    start: F.Column | int = 0,
+    tie_breakers: tuple[str, ...] = (),
+    bucket_bits: int = BUCKET_BITS,
+) -> DataFrame:
+    """Add ``id_col`` = start + the 0-based rank of each row by ``order_col`` (a long).
+
+    Ties on ``order_col`` are broken by ``tie_breakers``. Rows are bucketed by
+    ``order_col >> bucket_bits``; the bucket counts (one row per bucket) give each bucket its
+    offset and ``row_number`` runs inside each bucket only.
+    """
+    b = df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per bucket of ~a million rows: small enough for an unpartitioned window.
+    # One row per bucket: small enough for an unpartitioned window.
     offsets = counts.select(
         "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long").alias("_offset")
     )
-    in_bucket = Window.partitionBy("_bucket").orderBy(order_col)
+    in_bucket = Window.partitionBy("_bucket").orderBy(order_col, *tie_breakers)
     start_col = start if isinstance(start, F.Column) else F.lit(start)
     return (
         b.join(offsets, "_bucket")

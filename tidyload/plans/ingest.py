@@ -8,10 +8,8 @@ source order recorded exactly as for the Parquet sources.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import _parse_datatype_string
-
 from tidyload.plans.etl import without_internal
-from tidyload.plans.spec import SOURCE_SCHEMAS
+from tidyload.plans.spec import declared_schema
 from tidyload.sources.csv import read_csv_declared
 from tidyload.sources.jdbc import read_jdbc_partitioned
 from tidyload.sources.json_doc import read_json_document
@@ -19,10 +17,6 @@ from tidyload.sources.ordered import ORD
 from tidyload.sources.staging import read_staged, stage_table
 
 
-def declared_schema(table: str):
-    return _parse_datatype_string(SOURCE_SCHEMAS[table])
-
-
 def stage_csv_export(
     spark: SparkSession, table: str, files: str | list[str], staging_path: str, multiline: bool = False
 ) -> DataFrame:

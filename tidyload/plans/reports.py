@@ -299,15 +299,13 @@ def conflicting_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def validate_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare each source's columns and types with the declared schema; stage passing tables."""
-    from pyspark.sql.types import _parse_datatype_string
-
-    from tidyload.plans.spec import SOURCE_SCHEMAS
+    from tidyload.plans.spec import declared_schema
 
     etl = daily_run(spark, source_dir, "validate")
     rows = []
     passing = []
     for t in SOURCE_TABLES:
-        declared = _parse_datatype_string(SOURCE_SCHEMAS[t])
+        declared = declared_schema(t)
         found = spark.read.parquet(etl.sources[t]).schema
         exp = {f.name: f.dataType.simpleString() for f in declared}
         got = {f.name: f.dataType.simpleString() for f in found}

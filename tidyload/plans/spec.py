@@ -10,6 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.sql.types import (
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -167,3 +176,20 @@ ORDER_TIMESTAMPS = (
     "order_delivered_customer_date",
     "order_estimated_delivery_date",
 )
+
+
+_TYPES = {
+    "string": StringType(),
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
+
+def declared_schema(table: str) -> StructType:
+    """The declared schema of a source as a ``StructType`` (no Spark session needed)."""
+    fields = []
+    for part in SOURCE_SCHEMAS[table].split(","):
+        name, typ = part.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[typ.strip()], True))
+    return StructType(fields)
