@@ -26,14 +26,17 @@ def number_rows(
     start: F.Column | int = 0,
     tie_breakers: tuple[str, ...] = (),
     bucket_bits: int = BUCKET_BITS,
+    bucket: F.Column | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = start + the 0-based rank of each row by ``order_col`` (a long).
 
     Ties on ``order_col`` are broken by ``tie_breakers``. Rows are bucketed by
-    ``order_col >> bucket_bits``; the bucket counts (one row per bucket) give each bucket its
-    offset and ``row_number`` runs inside each bucket only.
+    ``order_col >> bucket_bits`` (or by ``bucket``, any expression whose order agrees with the
+    row order); the bucket counts (one row per bucket) give each bucket its offset and
+    ``row_number`` runs inside each bucket only.
     """
-    b = df.withColumn("_bucket", F.shiftright(F.col(order_col), bucket_bits))
+    key = bucket if bucket is not None else F.shiftright(F.col(order_col), bucket_bits)
+    b = df.withColumn("_bucket", key)
     counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     # One row per bucket: small enough for an unpartitioned window.
