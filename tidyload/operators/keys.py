@@ -81,9 +81,9 @@ def extend_key_map(
     if entity is not None:
         registry = registry.where(F.col("entity") == entity)
         today = today.where(F.col("entity") == entity)
-    reg = registry.select("entity", "natural_key", "surrogate_id").dropDuplicates(
-        ["entity", "natural_key"]
-    )
+    # A registry holds one row per (entity, natural_key), so it is used as it is, without a
+    # de-duplicating shuffle of every key ever registered.
+    reg = registry.select("entity", "natural_key", "surrogate_id")
     new = today.join(reg.select("entity", "natural_key"), ["entity", "natural_key"], "left_anti")
     # One row per entity: a handful of rows, safe to broadcast.
     maxima = reg.groupBy("entity").agg(F.max("surrogate_id").alias("_max"))

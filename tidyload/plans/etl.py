@@ -21,13 +21,14 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.operators.incremental import new_rows, with_identity
 from tidyload.operators.keys import build_key_map, extend_key_map, first_appearance
 from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS
-from tidyload.plans.transform import transform_table
+from tidyload.plans.transform import finish_table, prepare_table
 from tidyload.sources.ordered import ORD, data_columns, read_parquet_ordered
 from tidyload.sources.staging import StageResult, read_staged, stage_table
 from tidyload.sources.table_store import TableStore
@@ -171,9 +172,16 @@ class DailyEtl:
         if table not in self._transformed:
             spec = SPECS[table]
             maps = {e: self.key_map(e) for e in set(spec.entity_columns.values())}
-            out = transform_table(self.staged(table), spec, maps)
-            path = f"{self.workspace}/transformed/{table}"
-            out.write.mode("overwrite").parquet(path)
+            # The vote and the write both read the prepared rows; keeping them (memory, then
+            # local disk) avoids running the keep-first shuffle twice.
+            prepared = prepare_table(self.staged(table), spec, maps).persist(
+                StorageLevel.MEMORY_AND_DISK
+            )
+            try:
+                path = f"{self.workspace}/transformed/{table}"
+                finish_table(prepared, spec).write.mode("overwrite").parquet(path)
+            finally:
+                prepared.unpersist()
             self._transformed[table] = self.spark.read.parquet(path)
         return self._transformed[table]
 

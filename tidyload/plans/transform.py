@@ -39,13 +39,8 @@ def first_pass(df: DataFrame, spec: TableSpec) -> DataFrame:
     return dedup_first(df, list(spec.dedup_key)) if spec.dedup_key else dedup_rows(df)
 
 
-def transform_table(
-    staged: DataFrame,
-    spec: TableSpec,
-    key_maps: Mapping[str, DataFrame],
-    timestamp_columns=None,
-) -> DataFrame:
-    """Clean one staged table. ``key_maps`` maps entity -> (natural_key, surrogate_id)."""
+def prepare_table(staged: DataFrame, spec: TableSpec, key_maps: Mapping[str, DataFrame]) -> DataFrame:
+    """Steps before cleaning: keep-first, fill defaults, swap keys, read integer columns."""
     df = first_pass(staged, spec)
     if spec.fills:
         df = fill_nulls(df, spec.fills)
@@ -53,8 +48,23 @@ def transform_table(
         df = apply_key_map(df, column, key_maps[entity])
     if not spec.integer_before_dedup and spec.integer_columns:
         df = with_integers(df, spec.integer_columns)
-    df = clean_table(df, timestamp_columns=timestamp_columns)
+    return df
+
+
+def finish_table(prepared: DataFrame, spec: TableSpec, timestamp_columns=None) -> DataFrame:
+    """Steps from cleaning on: vote and clean, drop incomplete rows, drop repeats again."""
+    df = clean_table(prepared, timestamp_columns=timestamp_columns)
     df = drop_incomplete(df)
     if spec.dedup_key is None:
         df = dedup_rows(df)
     return df
+
+
+def transform_table(
+    staged: DataFrame,
+    spec: TableSpec,
+    key_maps: Mapping[str, DataFrame],
+    timestamp_columns=None,
+) -> DataFrame:
+    """Clean one staged table. ``key_maps`` maps entity -> (natural_key, surrogate_id)."""
+    return finish_table(prepare_table(staged, spec, key_maps), spec, timestamp_columns)

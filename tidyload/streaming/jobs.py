@@ -93,12 +93,15 @@ def latest_version_stream(
     table: str,
     transform=None,
     files_per_trigger: int = 64,
+    compact_after: int = 16,
 ) -> DataFrame:
     """Merge every micro-batch into ``table`` so it holds the newest line of each key.
 
-    Newest means the largest (ingest_ts, ``_ord``). Each batch first keeps its own newest line
-    per key, then replaces the table with the table's rows of other keys plus the newer of
-    the two versions; the commit carries the batch id, so a replayed batch is skipped.
+    Newest means the largest (ingest_ts, ``_ord``). The table is merge-on-read: each batch
+    appends its own newest line per key as one commit (named by the batch id, so a replayed
+    batch is skipped), readers take the newest line per key over all commits
+    (``read_newest``), and once ``compact_after`` commits pile up they are rewritten as one.
+    A batch therefore never rewrites the whole table.
     """
     store = TableStore(spark, f"{workspace}/tables")
     keys = list(keys)
@@ -108,10 +111,9 @@ def latest_version_stream(
         if store.exists(table) and store.committed(table, commit):
             return
         rows = transform(batch) if transform is not None else batch
-        newest = dedup_first(rows, keys, ARRIVAL, latest=True)
-        if store.exists(table):
-            newest = dedup_first(store.read(table).unionByName(newest), keys, ARRIVAL, latest=True)
-        store.replace(table, newest, commit_id=commit)
+        store.append(table, dedup_first(rows, keys, ARRIVAL, latest=True), commit_id=commit)
+        if len(store.snapshot(table)["parts"]) > compact_after:
+            store.replace(table, read_newest(store, table, keys), commit_id=f"{commit}/compact")
 
     ck = f"{workspace}/_checkpoints/{table}"
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
@@ -121,7 +123,12 @@ def latest_version_stream(
         .trigger(availableNow=True)
         .start()
     )
-    return store.read(table)
+    return read_newest(store, table, keys)
+
+
+def read_newest(store: TableStore, table: str, keys: Sequence[str]) -> DataFrame:
+    """The merged view of a merge-on-read table: the newest row of each key."""
+    return dedup_first(store.read(table), list(keys), ARRIVAL, latest=True)
 
 
 def latest_order_status(batch: DataFrame) -> DataFrame:
