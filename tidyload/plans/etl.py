@@ -30,7 +30,7 @@ from tidyload.operators.keys import build_key_map, extend_key_map, first_appeara
 from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS
 from tidyload.plans.transform import finish_table, prepare_table
 from tidyload.sources.ordered import ORD, data_columns, read_parquet_ordered
-from tidyload.sources.staging import StageResult, read_staged, stage_table
+from tidyload.sources.staging import StageResult, read_staged, stage_table, staged_view
 from tidyload.sources.table_store import TableStore
 
 REGISTRY = "key_registry"
@@ -64,6 +64,7 @@ class DailyEtl:
         warehouse: TableStore | None = None,
         run_id: str | None = None,
         run_time: datetime | None = None,
+        staging: str = "write",
     ):
         self.spark = spark
         self.sources = dict(sources)
@@ -72,6 +73,12 @@ class DailyEtl:
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
         self.run_time = run_time or datetime.now().replace(microsecond=0)
+        if staging not in ("write", "view"):
+            raise ValueError("staging must be 'write' or 'view'")
+        # "write" lands staging tables once and reads them back (what the daily transform
+        # does); "view" applies the same staging expressions inside each plan, so a report
+        # that reads two columns scans two columns of the source and writes nothing.
+        self.staging = staging
         self.stage_results: dict[str, StageResult] = {}
         self._maps: dict[str, DataFrame] = {}
         self._transformed: dict[str, DataFrame] = {}
@@ -95,9 +102,13 @@ class DailyEtl:
             self.stage_results[t] = res
             return res
 
+        if self.staging == "view":
+            return []
         return run_concurrently(one, list(tables or self.sources))
 
     def staged(self, table: str) -> DataFrame:
+        if self.staging == "view":
+            return staged_view(read_parquet_ordered(self.spark, self.sources[table]))
         with self._once(f"stage/{table}"):
             if table not in self.stage_results:
                 self.stage([table])

@@ -108,5 +108,5 @@ def impute_product_weight(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weights predicted for products whose first catalogue row has none."""
     from tidyload.plans.jobs import daily_run
 
-    etl = daily_run(spark, source_dir, "impute", tables=("src_products",))
+    etl = daily_run(spark, source_dir, "impute", staging="view")
     return impute_weights(etl.staged("src_products"), f"{etl.workspace}/metrics/weight_model")

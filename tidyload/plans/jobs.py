@@ -44,6 +44,7 @@ def daily_run(
     run_id: str | None = None,
     tables: tuple[str, ...] = (),
     entities: tuple[str, ...] = (),
+    staging: str = "write",
 ) -> DailyEtl:
     """A ``DailyEtl`` over ``source_dir`` in a fresh workspace.
 
@@ -59,7 +60,9 @@ def daily_run(
     if with_warehouse:
         warehouse = TableStore(spark, f"{ws}/warehouse")
         warehouse.register("orders", f"{source_dir.rstrip('/')}/dw_orders.parquet")
-    etl = DailyEtl(spark, parquet_sources(source_dir), ws, registry, warehouse, run_id=run_id)
+    etl = DailyEtl(
+        spark, parquet_sources(source_dir), ws, registry, warehouse, run_id=run_id, staging=staging
+    )
     # Stage every table the job reads at once (their jobs overlap), and extend the registry
     # for every entity it numbers in one commit.
     if tables:
@@ -83,7 +86,7 @@ def quarantine_unparseable_rows(spark: SparkSession, source_dir: str) -> DataFra
     quarantine. A row fails when the purchase time is missing or unparseable, or another
     date is present but unparseable.
     """
-    etl = daily_run(spark, source_dir, "quarantine")
+    etl = daily_run(spark, source_dir, "quarantine", staging="view")
     staged = etl.staged("src_orders")
     purchase = "order_purchase_timestamp"
     checks = [(purchase, parse_timestamp(purchase).isNull())] + [
@@ -307,7 +310,7 @@ def changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged customers (first row per id) whose id the registry has never seen."""
-    etl = daily_run(spark, source_dir, "new-rows", with_registry=True)
+    etl = daily_run(spark, source_dir, "new-rows", with_registry=True, staging="view")
     first = dedup.dedup_first(etl.staged("src_customers"), ["customer_id"])
     reg = etl.registry.read(REGISTRY).where(F.col("entity") == "customer").select(
         F.col("natural_key").alias("customer_id")
@@ -321,7 +324,7 @@ def delete_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     The key set is a DataFrame joined against the table, never text in a query; the result is
     written to a new folder and then switched in.
     """
-    etl = daily_run(spark, source_dir, "delete", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "delete", with_registry=True, with_warehouse=True, staging="view")
     staged = etl.staged("src_orders")
     canceled = staged.where(F.lower(F.trim("order_status")) == "canceled").select(
         F.col("order_id").alias("natural_key")
@@ -341,14 +344,14 @@ def delete_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ keys
 def build_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order keys of today's staged orders numbered by first appearance from 0."""
-    etl = daily_run(spark, source_dir, "build-keys")
+    etl = daily_run(spark, source_dir, "build-keys", staging="view")
     first = dedup.dedup_first(etl.staged("src_orders"), ["order_id", "customer_id"])
     return keys.build_key_map(first, "order_id").select("natural_key", "surrogate_id")
 
 
 def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored registry extended with today's new keys of all five entities; stored."""
-    etl = daily_run(spark, source_dir, "extend-keys", with_registry=True, tables=ENTITY_TABLES)
+    etl = daily_run(spark, source_dir, "extend-keys", with_registry=True, tables=ENTITY_TABLES, staging="view")
     entities = ["customer", "order", "product", "seller", "review"]
     etl.extend_registry(entities)
     today = etl.today_keys(entities[0])
@@ -365,7 +368,7 @@ def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged order line with order, product and seller ids replaced by registry ids."""
-    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True, tables=ITEM_SOURCES, entities=("order", "product", "seller"))
+    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True, tables=ITEM_SOURCES, entities=("order", "product", "seller"), staging="view")
     items = etl.staged("src_order_items")
     for column, entity in (("order_id", "order"), ("product_id", "product"), ("seller_id", "seller")):
         items = keys.apply_key_map(items, column, etl.key_map(entity))
@@ -375,7 +378,7 @@ def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ operators
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines whose order, product and seller exist in their staged sources."""
-    etl = daily_run(spark, source_dir, "orphans", tables=("src_order_items", "src_orders", "src_products", "src_sellers"))
+    etl = daily_run(spark, source_dir, "orphans", tables=("src_order_items", "src_orders", "src_products", "src_sellers"), staging="view")
     items = etl.staged("src_order_items")
     links = [
         ("order_id", etl.staged("src_orders"), "order_id"),
@@ -401,37 +404,37 @@ def drop_orphans_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedup_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first staged order line per (order_id, order_item_id) in source order."""
-    etl = daily_run(spark, source_dir, "dedup-first")
+    etl = daily_run(spark, source_dir, "dedup-first", staging="view")
     return without_internal(dedup.dedup_first(etl.staged("src_order_items"), ["order_id", "order_item_id"]))
 
 
 def dedup_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged payments without rows that repeat an earlier row in every column."""
-    etl = daily_run(spark, source_dir, "dedup-rows")
+    etl = daily_run(spark, source_dir, "dedup-rows", staging="view")
     return without_internal(dedup.dedup_rows(etl.staged("src_order_payments")))
 
 
 def fill_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged products with default category 'N/A' and weight 0 filled in."""
-    etl = daily_run(spark, source_dir, "fill")
+    etl = daily_run(spark, source_dir, "fill", staging="view")
     return without_internal(cleaning.fill_nulls(etl.staged("src_products"), SPECS["src_products"].fills))
 
 
 def drop_incomplete(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged reviews with a value in every column."""
-    etl = daily_run(spark, source_dir, "incomplete")
+    etl = daily_run(spark, source_dir, "incomplete", staging="view")
     return without_internal(cleaning.drop_incomplete(etl.staged("src_order_reviews")))
 
 
 def clean_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders with every text column voted timestamp or cleaned as text."""
-    etl = daily_run(spark, source_dir, "clean")
+    etl = daily_run(spark, source_dir, "clean", staging="view")
     return without_internal(cleaning.clean_table(etl.staged("src_orders")))
 
 
 def clean_table_pinned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged orders cleaned with a fixed schema: four dates parsed, ids untouched."""
-    etl = daily_run(spark, source_dir, "clean-pinned")
+    etl = daily_run(spark, source_dir, "clean-pinned", staging="view")
     return without_internal(
         cleaning.clean_table(
             etl.staged("src_orders"),
@@ -451,7 +454,7 @@ def _distinct_texts(etl: DailyEtl, columns: list[tuple[str, str]]) -> DataFrame:
 
 def parse_timestamp_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct text timestamp of orders, lines and reviews with its parsed value."""
-    etl = daily_run(spark, source_dir, "parse-ts", tables=("src_orders", "src_order_items", "src_order_reviews"))
+    etl = daily_run(spark, source_dir, "parse-ts", tables=("src_orders", "src_order_items", "src_order_reviews"), staging="view")
     cols = [("src_orders", c) for c in ORDER_TIMESTAMPS] + [
         ("src_order_items", "shipping_limit_date"),
         ("src_order_reviews", "review_creation_date"),
@@ -463,7 +466,7 @@ def parse_timestamp_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def normalize_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct city name and review message with its normalised form."""
-    etl = daily_run(spark, source_dir, "normalize", tables=("src_customers", "src_sellers", "src_geolocation", "src_order_reviews"))
+    etl = daily_run(spark, source_dir, "normalize", tables=("src_customers", "src_sellers", "src_geolocation", "src_order_reviews"), staging="view")
     cols = [
         ("src_customers", "customer_city"),
         ("src_sellers", "seller_city"),
@@ -477,7 +480,7 @@ def normalize_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ profiles
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns holding nulls in each staged table, with counts."""
-    etl = daily_run(spark, source_dir, "null-profile", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "null-profile", tables=SOURCE_TABLES, staging="view")
     parts = [profiling.null_profile(without_internal(etl.staged(t)), t) for t in SOURCE_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -487,7 +490,7 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sorted_distinct_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct staged product categories, ascending by code point, null last."""
-    etl = daily_run(spark, source_dir, "categories")
+    etl = daily_run(spark, source_dir, "categories", staging="view")
     return profiling.sorted_distinct(etl.staged("src_products"), "product_category_name")
 
 
@@ -495,7 +498,7 @@ def detect_timestamp_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Timestamp vote per staged table and candidate text column, after the first keep-first."""
     from tidyload.plans.transform import first_pass
 
-    etl = daily_run(spark, source_dir, "detect-ts", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "detect-ts", tables=SOURCE_TABLES, staging="view")
     parts = []
     for t in SOURCE_TABLES:
         spec = SPECS[t]

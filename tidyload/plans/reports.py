@@ -75,7 +75,7 @@ def _any_missing(df: DataFrame, cols: list[str]) -> Column:
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, exact repeats, repeated keys, incomplete rows and orphans per staged source."""
-    etl = daily_run(spark, source_dir, "quality", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "quality", tables=SOURCE_TABLES, staging="view")
     parts = []
     for t in SOURCE_TABLES:
         df = without_internal(etl.staged(t))
@@ -111,7 +111,7 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per foreign-key link: child rows, rows without a parent and distinct missing keys."""
-    etl = daily_run(spark, source_dir, "integrity", tables=SOURCE_TABLES[:7])
+    etl = daily_run(spark, source_dir, "integrity", tables=SOURCE_TABLES[:7], staging="view")
     parts = []
     for ct, c, pt, pc in LINKS:
         child = etl.staged(ct).select(F.col(c).alias("_k"))
@@ -137,7 +137,7 @@ def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFra
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every natural key held by two or more staged rows, with its number of distinct versions."""
-    etl = daily_run(spark, source_dir, "dup-keys", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "dup-keys", tables=SOURCE_TABLES, staging="view")
     keys = {
         "src_customers": F.col("customer_id"),
         "src_orders": F.col("order_id"),
@@ -173,7 +173,7 @@ def key_registry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per entity of the stored registry: size, distinct and reused ids, absent keys, max id."""
     etl = daily_run(
         spark, source_dir, "registry-audit", with_registry=True,
-        tables=tuple(t for t, _ in ENTITY_SOURCES.values()),
+        tables=tuple(t for t, _ in ENTITY_SOURCES.values()), staging="view",
     )
     reg = etl.registry.read(REGISTRY)
     present = _union(
@@ -207,7 +207,7 @@ def key_registry_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per purchase month: orders, orders landing over a day after purchase, and largest lag."""
-    etl = daily_run(spark, source_dir, "late")
+    etl = daily_run(spark, source_dir, "late", staging="view")
     first = dedup.dedup_first(etl.staged("src_orders"), ["order_id"], ["ingest_ts", ORD])
     purchase = parse_timestamp("order_purchase_timestamp")
     lag_hours = F.expr("timestampdiff(MICROSECOND, _purchase, ingest_ts)") / F.lit(3.6e9)
@@ -228,7 +228,7 @@ def reconcile_warehouse_orders(spark: SparkSession, source_dir: str) -> DataFram
 
     Source keys are limited to orders that had arrived by the warehouse's last load.
     """
-    etl = daily_run(spark, source_dir, "reconcile", with_registry=True, with_warehouse=True)
+    etl = daily_run(spark, source_dir, "reconcile", with_registry=True, with_warehouse=True, staging="view")
     dw = etl.warehouse.read("orders")
     last_load = dw.agg(F.max("loaded_at")).collect()[0][0]
     staged = etl.staged("src_orders")
@@ -255,7 +255,7 @@ def reconcile_warehouse_orders(spark: SparkSession, source_dir: str) -> DataFram
 
 def schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Arrival dates whose own timestamp vote would disagree with the whole table's vote."""
-    etl = daily_run(spark, source_dir, "drift")
+    etl = daily_run(spark, source_dir, "drift", staging="view")
     staged = etl.staged("src_orders")
     aggs = [F.count(F.lit(1)).alias("rows")] + [
         F.count(parse_timestamp(c)).alias(f"_p{i}") for i, c in enumerate(ORDER_TIMESTAMPS)
@@ -286,7 +286,7 @@ def schema_drift_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conflicting_order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that keep two or more customer ids after keeping the first row per pair."""
-    etl = daily_run(spark, source_dir, "conflicts")
+    etl = daily_run(spark, source_dir, "conflicts", staging="view")
     first = dedup.dedup_first(etl.staged("src_orders"), ["order_id", "customer_id"])
     # After keep-first each (order, customer) pair is one row, so rows per order count the
     # distinct customer ids, a null customer included.
@@ -338,7 +338,7 @@ DISTINCT_KEYS = {
 
 def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct natural keys per staged table (HyperLogLog++, about 0.5% error)."""
-    etl = daily_run(spark, source_dir, "approx-keys", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "approx-keys", tables=SOURCE_TABLES, staging="view")
     return _union(
         [profiling.approx_distinct(etl.staged(t), t, k, rsd=0.005) for t, k in DISTINCT_KEYS.items()]
     )
@@ -346,20 +346,20 @@ def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers holding at least about 1% of all order lines, with their share."""
-    etl = daily_run(spark, source_dir, "heavy")
+    etl = daily_run(spark, source_dir, "heavy", staging="view")
     hh = profiling.heavy_hitters(etl.staged("src_order_items"), "seller_id", 0.0095)
     return hh.select("seller_id", F.col("share").alias("approx_share"))
 
 
 def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of order-line prices (rank error n / 100000)."""
-    etl = daily_run(spark, source_dir, "quantiles")
+    etl = daily_run(spark, source_dir, "quantiles", staging="view")
     return profiling.quantiles(etl.staged("src_order_items"), "price", [0.5, 0.9, 0.99])
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per staged column: exact null count and approximate distinct count (about 2% error)."""
-    etl = daily_run(spark, source_dir, "cardinality", tables=SOURCE_TABLES)
+    etl = daily_run(spark, source_dir, "cardinality", tables=SOURCE_TABLES, staging="view")
     return _union(
         [profiling.column_cardinality(without_internal(etl.staged(t)), t) for t in SOURCE_TABLES]
     )

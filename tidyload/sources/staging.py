@@ -42,6 +42,12 @@ def nulled_tokens_frame(df: DataFrame) -> tuple[DataFrame, F.Column]:
     return df.select(*cleaned), count
 
 
+def staged_view(df: DataFrame) -> DataFrame:
+    """``df`` (with ``_ord``) with tokens nulled, as a lazy plan instead of a written table."""
+    strings = set(string_columns(df))
+    return df.select(*[null_tokens(c).alias(c) if c in strings else F.col(c) for c in df.columns])
+
+
 def stage_table(df: DataFrame, path: str, table_name: str) -> StageResult:
     """Write ``df`` (with ``_ord``) to ``path`` with tokens nulled, replacing what was there."""
     strings = set(string_columns(df))

@@ -42,7 +42,7 @@ def first_arrival_stream(
     schema: StructType,
     workspace: str,
     key: str = "order_id",
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 128,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Pass on only the first-arriving line of each key, appending to a Parquet sink.
@@ -92,7 +92,7 @@ def latest_version_stream(
     keys: Sequence[str],
     table: str,
     transform=None,
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 128,
     compact_after: int = 16,
 ) -> DataFrame:
     """Merge every micro-batch into ``table`` so it holds the newest line of each key.
@@ -162,7 +162,7 @@ def late_row_quarantine_stream(
     schema: StructType,
     workspace: str,
     delay_hours: int = 72,
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 128,
 ) -> tuple[DataFrame, DataFrame]:
     """Route lines whose event time is behind the watermark, or missing, to a quarantine.
 
@@ -211,7 +211,7 @@ def late_row_quarantine_stream(
 
 # ============================================================================ null profile
 def null_profile_stream(
-    spark: SparkSession, landing: str, schema: StructType, workspace: str, files_per_trigger: int = 64
+    spark: SparkSession, landing: str, schema: StructType, workspace: str, files_per_trigger: int = 128
 ) -> DataFrame:
     """Running row and null counts per column; the state is one row of counters."""
     store = TableStore(spark, f"{workspace}/tables")
@@ -253,7 +253,7 @@ def key_assignment_stream(
     registry: TableStore,
     entity: str = "order",
     key: str = "order_id",
-    files_per_trigger: int = 64,
+    files_per_trigger: int = 128,
 ) -> DataFrame:
     """Give each new key, at its first arrival, the entity's next surrogate id.
 
