@@ -25,7 +25,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.operators.incremental import new_rows, with_identity
+from tidyload.operators.incremental import new_rows, upsert_rows, with_identity
+from tidyload.operators.integrity import drop_orphans
 from tidyload.operators.keys import build_key_map, extend_key_map, first_appearance
 from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS
 from tidyload.plans.transform import finish_table, prepare_table
@@ -196,6 +197,18 @@ class DailyEtl:
             self._transformed[table] = self.spark.read.parquet(path)
         return self._transformed[table]
 
+    def cascaded(self, table: str) -> DataFrame:
+        """The cleaned table without rows whose parent (or grandparent) was dropped.
+
+        Children are checked against their parents' cascaded tables, so an order line of an
+        order whose customer was dropped goes too. Parents come before children in the
+        specs, so the recursion ends.
+        """
+        out = self.transformed(table)
+        links = [(c, self.cascaded(p), SPECS[p].surrogate[0] if SPECS[p].surrogate else pc)
+                 for c, p, pc in SPECS[table].parents]
+        return drop_orphans(out, links) if links else out
+
     def transform_all(self) -> dict[str, DataFrame]:
         """Clean all eight tables: stage them, build every key map, then transform them.
 
@@ -219,9 +232,19 @@ class DailyEtl:
             return today
         return new_rows(today, self.warehouse.read(spec.target), list(spec.load_key))
 
-    def load(self, table: str) -> DataFrame:
-        """Insert-only load of one table; returns the appended rows (without loaded_at)."""
+    def load(self, table: str, mode: str = "insert") -> DataFrame:
+        """Load one table; returns the rows written today (without loaded_at).
+
+        ``insert`` appends rows whose load key the warehouse lacks and never touches held
+        rows. ``upsert`` replaces the warehouse rows whose load key appears today by today's
+        rows and inserts the rest, writing the new version to a fresh folder before the
+        switch.
+        """
         spec = SPECS[table]
+        if mode == "upsert":
+            return self._upsert(table)
+        if mode != "insert":
+            raise ValueError("mode must be 'insert' or 'upsert'")
         commit = f"{self.run_id}/load/{spec.target}"
         if self.warehouse.committed(spec.target, commit) if self.warehouse.exists(spec.target) else False:
             return self._appended(spec.target, commit)
@@ -245,6 +268,26 @@ class DailyEtl:
         self.warehouse.append(spec.target, rows.select(*cols), commit_id=commit)
         return self._appended(spec.target, commit)
 
+    def _upsert(self, table: str) -> DataFrame:
+        spec = SPECS[table]
+        commit = f"{self.run_id}/upsert/{spec.target}"
+        if self.registry is not None:
+            self.extend_registry(set(spec.entity_columns.values()))
+        today = self.transformed(table)
+        if spec.drop_on_load:
+            today = today.drop(*spec.drop_on_load)
+        if not self.warehouse.exists(spec.target):
+            self.load(table)
+            return self.warehouse.read(spec.target).drop("loaded_at")
+        current = self.warehouse.read(spec.target)
+        if spec.identity and spec.identity in current.columns:
+            first = (current.agg(F.max(spec.identity)).collect()[0][0] or 0) + 1
+            today = with_identity(today, ORD, spec.identity, first)
+        today = today.withColumn("loaded_at", F.lit(self.run_time).cast(dict(current.dtypes).get("loaded_at", "timestamp_ntz")))
+        merged = upsert_rows(current, today.select(*current.columns), list(spec.load_key))
+        self.warehouse.replace(spec.target, merged, commit_id=commit)
+        return today.drop("loaded_at", ORD)
+
     def _appended(self, target: str, commit: str) -> DataFrame:
         for c in self.warehouse.commits(target):
             if c.get("commit_id") == commit:

@@ -10,7 +10,7 @@ from tidyload.sources.ordered import ORD, order_text_rows
 
 
 def json_document_shape(spark: SparkSession, path: str) -> str:
-    """'records' when the document is an array, 'columns' when it is an object of arrays."""
+    """'records' for an array, 'columns' for an object of arrays, 'lines' for JSON Lines."""
     first = (
         spark.read.text(path)
         .where(F.trim("value") != "")
@@ -20,7 +20,13 @@ def json_document_shape(spark: SparkSession, path: str) -> str:
     )
     if not first:
         return "records"
-    return "records" if first[0]["c"] == "[" else "columns"
+    if first[0]["c"] == "[":
+        return "records"
+    lines = spark.read.text(path).where(F.trim("value") != "").limit(2).collect()
+    # Several lines that each open an object: one record per line.
+    if len(lines) == 2 and all(r["value"].strip().startswith("{") and r["value"].strip().endswith("}") for r in lines):
+        return "lines"
+    return "columns"
 
 
 def read_json_document(
@@ -32,6 +38,9 @@ def read_json_document(
     (JSON cannot be split), so the rows are spread over the cluster right after parsing.
     """
     shape = shape or json_document_shape(spark, path)
+    if shape == "lines":
+        df = spark.read.schema(schema).json(path)
+        return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
     if shape == "records":
         df = spark.read.schema(schema).option("multiLine", True).json(path)
         return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
