@@ -84,37 +84,57 @@ def sorted_distinct(df: DataFrame, column: str, position_col: str = "position")
     )
 
 
-def column_cardinality(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
-    """Per column: exact null_count and approx_distinct (HyperLogLog++ with error ``rsd``)."""
+def column_values(df: DataFrame, table_name: str) -> DataFrame:
+    """Long form of a table: table_name, column_name, value (as text) and missing, per cell.
+
+    Profiles of many columns then share one grouped aggregation instead of one sketch per
+    column; the explode feeds the partial aggregation of the same task, so only one sketch
+    per (table, column) and task crosses the shuffle.
+    """
     cols = data_columns(df)
-    wide = df.agg(
-        *[F.count_if(_missing(df, c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-        *[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(cols)],
-    )
-    stacked = F.array(
+    cells = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(f"_n{i}").cast("long").alias("null_count"),
-                F.col(f"_d{i}").cast("double").alias("approx_distinct"),
+                F.col(c).cast("string").alias("value"),
+                _missing(df, c).alias("missing"),
             )
-            for i, c in enumerate(cols)
+            for c in cols
         ]
     )
-    return wide.select(F.lit(table_name).alias("table_name"), F.inline(stacked))
+    return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
 
 
-def approx_distinct(df: DataFrame, table_name: str, key: Sequence[str], rsd: float = 0.005) -> DataFrame:
-    """table_name, approx_keys: estimated distinct non-null keys (composite keys as a struct)."""
+def column_cardinality(values: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per (table, column) of ``column_values`` rows: exact null_count and approx_distinct.
+
+    ``approx_distinct`` is a HyperLogLog++ estimate of the distinct non-null values with
+    relative standard deviation ``rsd``.
+    """
+    return values.groupBy("table_name", "column_name").agg(
+        F.count_if("missing").cast("long").alias("null_count"),
+        F.approx_count_distinct(F.when(~F.col("missing"), F.col("value")), rsd)
+        .cast("double")
+        .alias("approx_distinct"),
+    )
+
+
+def key_texts(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
+    """table_name and the key as text (composite keys as JSON), null when any part is null."""
     cols = list(key)
-    expr = F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
     present = None
     for c in cols:
         e = F.col(c).isNotNull()
         present = e if present is None else present & e
-    return df.agg(
-        F.approx_count_distinct(F.when(present, expr), rsd).cast("double").alias("approx_keys")
-    ).select(F.lit(table_name).alias("table_name"), "approx_keys")
+    text = F.col(cols[0]).cast("string") if len(cols) == 1 else F.to_json(F.struct(*cols))
+    return df.select(F.lit(table_name).alias("table_name"), F.when(present, text).alias("key"))
+
+
+def approx_distinct(keys: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """table_name, approx_keys: estimated distinct non-null keys of ``key_texts`` rows."""
+    return keys.groupBy("table_name").agg(
+        F.approx_count_distinct("key", rsd).cast("double").alias("approx_keys")
+    )
 
 
 def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:

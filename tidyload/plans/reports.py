@@ -338,10 +338,9 @@ DISTINCT_KEYS = {
 
 def approx_distinct_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct natural keys per staged table (HyperLogLog++, about 0.5% error)."""
-    etl = daily_run(spark, source_dir, "approx-keys", tables=SOURCE_TABLES, staging="view")
-    return _union(
-        [profiling.approx_distinct(etl.staged(t), t, k, rsd=0.005) for t, k in DISTINCT_KEYS.items()]
-    )
+    etl = daily_run(spark, source_dir, "approx-keys", staging="view")
+    keys = _union([profiling.key_texts(etl.staged(t), t, k) for t, k in DISTINCT_KEYS.items()])
+    return profiling.approx_distinct(keys, rsd=0.005)
 
 
 def approx_heavy_hitter_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -358,11 +357,10 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per staged column: exact null count and approximate distinct count (about 2% error)."""
-    etl = daily_run(spark, source_dir, "cardinality", tables=SOURCE_TABLES, staging="view")
-    return _union(
-        [profiling.column_cardinality(without_internal(etl.staged(t)), t) for t in SOURCE_TABLES]
-    )
+    """Per staged column: exact null count and approximate distinct count (about 1% error)."""
+    etl = daily_run(spark, source_dir, "cardinality", staging="view")
+    values = _union([profiling.column_values(without_internal(etl.staged(t)), t) for t in SOURCE_TABLES])
+    return profiling.column_cardinality(values, rsd=0.01)
 
 
 __all__ = [
