@@ -559,6 +559,41 @@ CASCADED_ORDER_LINES_SQL = (
 )
 
 
+_VOTE_KEYS = {
+    "src_customers": ["customer_id"],
+    "src_orders": ["order_id", "customer_id"],
+    "src_order_items": ["order_id", "order_item_id"],
+    "src_order_payments": None,
+    "src_order_reviews": ["review_id"],
+    "src_products": ["product_id"],
+    "src_sellers": ["seller_id"],
+    "src_geolocation": ["geolocation_zip_code_prefix"],
+}
+
+
+def _vote_part(t: str) -> str:
+    keys = _VOTE_KEYS[t]
+    if t == "src_geolocation":
+        kept = first_per(t, keys, _GEO_STAGED)
+    elif keys is None:
+        names = ", ".join(n for n, _ in _columns(t))
+        kept = f"SELECT DISTINCT {names} FROM ({staged(t)})"
+    else:
+        kept = first_per(t, keys)
+    cands = [
+        n for n, ty in _columns(t)
+        if ty == "string" and not n.endswith("_id") and n not in ("customer_zip_code_prefix", "geolocation_zip_code_prefix")
+    ]
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count({parse_ts(c)}) AS parsed, "
+        f"(count(*) > 0 AND 2 * count({parse_ts(c)}) >= count(*)) AS is_timestamp FROM ({kept})"
+        for c in cands
+    )
+
+
+TIMESTAMP_VOTES_SQL = " UNION ALL ".join(p for p in (_vote_part(t) for t in SOURCE_SCHEMAS) if p)
+
+
 def reference_queries() -> dict[str, str]:
     """Registered query name -> reference SQL."""
     return {
@@ -606,4 +641,5 @@ def reference_queries() -> dict[str, str]:
         "reconcile_warehouse_orders": RECONCILED_ORDER_KEYS_SQL,
         "schema_drift_check": DAILY_VOTE_FLIPS_SQL,
         "conflicting_order_keys": ORDERS_WITH_TWO_CUSTOMERS_SQL,
+        "detect_timestamp_columns": TIMESTAMP_VOTES_SQL,
     }
