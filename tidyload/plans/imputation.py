@@ -69,10 +69,10 @@ def predict_weight(df: DataFrame, model: dict) -> DataFrame:
     a = F.coalesce(F.col("_a"), F.lit(model["overall_intercept"]))
     base = F.coalesce(F.col("_cat_median"), F.lit(model["overall_median"]))
     pred = F.when(F.col("_x").isNotNull(), F.exp(a + F.lit(model["slope"]) * F.col("_x"))).otherwise(base)
-    # Category tables hold one row per category: small, so broadcasting them is safe.
+    # One row per category: adaptive execution broadcasts these tables when they are small.
     return (
-        df.join(F.broadcast(model["intercepts"]), "_cat", "left")
-        .join(F.broadcast(model["medians"]), "_cat", "left")
+        df.join(model["intercepts"], "_cat", "left")
+        .join(model["medians"], "_cat", "left")
         .withColumn("_pred", pred)
         .withColumn("_base", base)
     )

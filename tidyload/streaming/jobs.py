@@ -55,14 +55,26 @@ def first_arrival_stream(
 
     # Defined inside the job so that it is shipped to the Python workers by value.
     def keep_first_arrival(_key, batches: Iterator[pd.DataFrame], state: GroupState):
-        """Emit a key's earliest line the first time the key is seen; drop later lines."""
+        """Emit a key's earliest line the first time the key is seen; drop later lines.
+
+        The key's lines arrive in Arrow batches; only the earliest line so far is kept, so
+        memory stays bounded however many lines one key has.
+        """
         if state.exists:
             for _ in batches:
                 pass
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        state.update((True,))
-        yield pdf.sort_values(arrival, kind="mergesort").head(1)
+        best = None
+        for pdf in batches:
+            head = pdf.sort_values(arrival, kind="mergesort").head(1)
+            if best is None:
+                best = head
+            else:
+                both = pd.concat([best, head], ignore_index=True)
+                best = both.sort_values(arrival, kind="mergesort").head(1)
+        if best is not None:
+            state.update((True,))
+            yield best
 
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
     firsts = stream.groupBy(key).applyInPandasWithState(
