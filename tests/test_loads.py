@@ -62,3 +62,13 @@ def test_load_all_tables_runs_parents_first(spark, sf001):
     summary = {r.table_name: r for r in jobs.load_all_tables(spark, sf001).collect()}
     assert set(summary) == set(jobs.SPECS)
     assert all(r.rows_appended >= 0 for r in summary.values())
+
+
+def test_dangling_references_count_what_cascade_drops(spark, sf001):
+    from tidyload.plans.consistency import dangling_references
+
+    got = {r.table_name: r for r in dangling_references(spark, sf001).collect()}
+    items = got["src_order_items"]
+    assert items.chained_rows == jobs.drop_orphans_cascade(spark, sf001).count()
+    assert items.cleaned_rows == jobs.transform_order_items(spark, sf001).count()
+    assert items.dangling_rows == items.cleaned_rows - items.chained_rows

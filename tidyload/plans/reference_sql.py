@@ -642,4 +642,18 @@ def reference_queries() -> dict[str, str]:
         "schema_drift_check": DAILY_VOTE_FLIPS_SQL,
         "conflicting_order_keys": ORDERS_WITH_TWO_CUSTOMERS_SQL,
         "detect_timestamp_columns": TIMESTAMP_VOTES_SQL,
+        "order_value_reconciliation": ORDER_VALUE_MISMATCHES_SQL,
     }
+
+
+ORDER_VALUE_MISMATCHES_SQL = (
+    "WITH l AS (SELECT order_id, round(sum(price + freight_value), 2) AS items_total FROM ("
+    + CLEAN_ORDER_LINES_SQL
+    + ") GROUP BY order_id), p AS (SELECT order_id, round(sum(payment_value), 2) AS payments_total FROM ("
+    + CLEAN_PAYMENTS_SQL
+    + ") GROUP BY order_id) SELECT coalesce(l.order_id, p.order_id) AS order_id, items_total, payments_total, "
+    "round(coalesce(payments_total, 0) - coalesce(items_total, 0), 2) AS difference "
+    "FROM l FULL OUTER JOIN p ON l.order_id = p.order_id "
+    "WHERE items_total IS NULL OR payments_total IS NULL "
+    "OR abs(coalesce(payments_total, 0) - coalesce(items_total, 0)) > 0.01"
+)
