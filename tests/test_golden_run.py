@@ -131,3 +131,12 @@ def test_first_load_then_rerun(spark, etl, scratch):
     assert sorted(r.order_index for r in etl.warehouse.read("orderItems").collect()) == [1, 2]
     again = DailyEtl(spark, etl.sources, f"{scratch}/ws2", warehouse=etl.warehouse)
     assert all(df.count() == 0 for df in again.load_all().values())
+
+
+def test_upsert_mode_replaces_held_orders(spark, etl, scratch):
+    etl.warehouse = TableStore(spark, f"{scratch}/wh-up")
+    etl.load("src_customers")
+    etl.load("src_orders")
+    again = DailyEtl(spark, etl.sources, f"{scratch}/ws-up", warehouse=etl.warehouse)
+    again.load("src_orders", mode="upsert")
+    assert sorted(r.order_id for r in etl.warehouse.read("orders").collect()) == [0, 1]

@@ -87,3 +87,22 @@ def test_table_store_commits(spark, scratch):
     assert [r.id for r in store.read("t").collect()] == [2]
     assert [r.id for r in store.read("t", 1).collect()] in ([1, 2], [2, 1])
     assert store.versions("t") == [0, 1, 2]
+
+
+def test_csv_type_inference_keeps_iso_dates_as_text(spark, scratch):
+    from tidyload.sources.csv import read_csv_inferred
+
+    os.makedirs(f"{scratch}/inf")
+    with open(f"{scratch}/inf/x.csv", "w") as f:
+        f.write("a,b,c,d\n01037,1.5,true,2017-01-01\nNA,2,false,x\n3,,True,y\n")
+    df = read_csv_inferred(spark, f"{scratch}/inf")
+    assert dict(df.dtypes) == {"a": "bigint", "b": "double", "c": "boolean", "d": "string", "_ord": "bigint"}
+    assert [r.a for r in df.orderBy("_ord").collect()] == [1037, None, 3]
+
+
+def test_json_lines(spark, scratch):
+    os.makedirs(f"{scratch}/jl")
+    with open(f"{scratch}/jl/part.json", "w") as f:
+        f.write('{"product_id": "b"}\n{"product_id": "a"}\n')
+    df = read_json_document(spark, f"{scratch}/jl/part.json", declared_schema("src_products"))
+    assert [r.product_id for r in df.orderBy("_ord").collect()] == ["b", "a"]
