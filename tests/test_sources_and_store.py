@@ -106,3 +106,13 @@ def test_json_lines(spark, scratch):
         f.write('{"product_id": "b"}\n{"product_id": "a"}\n')
     df = read_json_document(spark, f"{scratch}/jl/part.json", declared_schema("src_products"))
     assert [r.product_id for r in df.orderBy("_ord").collect()] == ["b", "a"]
+
+
+def test_compact_keeps_content(spark, scratch):
+    store = TableStore(spark, f"{scratch}/cstore")
+    for i in range(3):
+        store.append("t", spark.createDataFrame([(i,)], "id long"), commit_id=f"c{i}")
+    assert len(store.snapshot("t")["parts"]) == 3
+    store.compact("t", partitions=1)
+    assert len(store.snapshot("t")["parts"]) == 1
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]

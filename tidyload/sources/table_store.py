@@ -101,5 +101,16 @@ class TableStore:
         path, rows = self._write_part(table, df)
         return self._commit(table, [path], "replace", commit_id, rows)
 
+    def compact(self, table: str, partitions: int | None = None, commit_id: str | None = None) -> int:
+        """Rewrite the current version as one folder (optionally ``partitions`` files).
+
+        Daily appends add one folder each; compacting keeps reads from listing years of
+        folders. The content is unchanged and older versions stay readable.
+        """
+        current = self.read(table)
+        if partitions is not None:
+            current = current.repartition(partitions)
+        return self.replace(table, current, commit_id=commit_id)
+
     def last_rows(self, table: str) -> int | None:
         return self.snapshot(table).get("rows")
