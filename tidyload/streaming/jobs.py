@@ -316,7 +316,7 @@ def key_assignment_stream(
 
 # ============================================================================ file staging
 def stage_new_files_stream(
-    spark: SparkSession, landing: str, schema: StructType, workspace: str, table: str, files_per_trigger: int = 16
+    spark: SparkSession, landing: str, schema: StructType, workspace: str, table: str, files_per_trigger: int = 128
 ) -> DataFrame:
     """Stage each newly landed CSV file once, with the declared schema, into a Parquet table."""
     sink, ck = f"{workspace}/staging/{table}", f"{workspace}/_checkpoints/stage_{table}"
