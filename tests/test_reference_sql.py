@@ -3,7 +3,7 @@
 import pytest
 import sql_compare as sc
 
-from tidyload.plans import jobs, reports
+from tidyload.plans import consistency, jobs, reports
 from tidyload.plans.reference_sql import reference_queries
 
 RENAMED = {"parse_timestamp": "parse_timestamp_texts", "normalize_text": "normalize_texts"}
@@ -11,7 +11,10 @@ RENAMED = {"parse_timestamp": "parse_timestamp_texts", "normalize_text": "normal
 
 def job(name):
     fn = RENAMED.get(name, name)
-    return getattr(jobs, fn, None) or getattr(reports, fn)
+    for module in (jobs, reports, consistency):
+        if hasattr(module, fn):
+            return getattr(module, fn)
+    raise AttributeError(fn)
 
 
 @pytest.fixture(scope="module")
