@@ -49,6 +49,11 @@ def lower_case(c: Column | str) -> Column:
     return F.lower(_col(c))
 
 
+def strip_whitespace(c: Column | str) -> Column:
+    """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
+
+
 def squeeze_whitespace(c: Column | str) -> Column:
     """Replace every run of Unicode white space by one space and trim the ends."""
     return F.trim(F.regexp_replace(_col(c), WHITESPACE_RUN, " "))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.text import normalize_text
+from tidyload.functions.text import normalize_text, strip_whitespace
 from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators import cleaning, dedup, incremental, integrity, keys, profiling
 from tidyload.plans.etl import REGISTRY, DailyEtl, parquet_sources, run_concurrently, without_internal
@@ -322,7 +322,7 @@ def delete_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     etl = daily_run(spark, source_dir, "delete", with_registry=True, with_warehouse=True, staging="view")
     staged = etl.staged("src_orders")
-    canceled = staged.where(F.lower(F.trim("order_status")) == "canceled").select(
+    canceled = staged.where(F.lower(strip_whitespace("order_status")) == "canceled").select(
         F.col("order_id").alias("natural_key")
     )
     reg = etl.registry.read(REGISTRY).where(F.col("entity") == "order")

@@ -404,7 +404,7 @@ ORDERS_PAIRED_WITH_WAREHOUSE_SQL = (
 WAREHOUSE_WITHOUT_CANCELED_SQL = (
     "SELECT * FROM dw_orders WHERE order_id NOT IN (SELECT surrogate_id FROM key_registry r "
     f"WHERE r.entity = 'order' AND r.natural_key IN (SELECT order_id FROM ({staged('src_orders')}) "
-    "WHERE lower(trim(order_status)) = 'canceled'))"
+    f"WHERE lower(regexp_replace(order_status, '^{WS}|{WS}$', '', 'g')) = 'canceled'))"
 )
 
 _TODAY_LINES_WITH_REGISTRY_IDS = (
