@@ -295,8 +295,23 @@ class DailyEtl:
         raise KeyError(commit)
 
     def load_all(self, tables: Iterable[str] = LOAD_ORDER) -> dict[str, DataFrame]:
-        """Load every table, parents first."""
-        return {t: self.load(t) for t in tables}
+        """Load every table, parents first.
+
+        Tables are loaded in waves: a table waits until every parent it names has been
+        loaded, and the tables of one wave (independent of each other) load concurrently.
+        """
+        order = list(tables)
+        todo = list(order)
+        done: dict[str, DataFrame] = {}
+        while todo:
+            ready = [
+                t for t in todo
+                if all(p in done or p not in todo for _, p, _ in SPECS[t].parents)
+            ]
+            for t, out in zip(ready, run_concurrently(self.load, ready)):
+                done[t] = out
+            todo = [t for t in todo if t not in done]
+        return {t: done[t] for t in order}
 
     def run(self) -> dict[str, DataFrame]:
         """Stage, transform and load: the whole daily job."""
