@@ -189,14 +189,17 @@ def rerun_load_noop(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resume_interrupted_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Restart a load that stopped after storing the registry; the warehouse ends up whole.
+    """Restart a load that stopped part-way; the warehouse ends up whole, without doubles.
 
-    The first attempt stores the extended registry and is then abandoned before its append;
-    the restart with the same run id finds the registry commit done, appends the orders once
-    and a further restart finds the append done and skips it.
+    The first attempt stores the extended registry and writes the new orders' data folder,
+    then stops before committing it (as a crash mid-append would). The restart with the
+    same run id finds the registry commit and reuses its ids, writes and commits the orders
+    once (the uncommitted folder is never read), and a further restart finds the commit and
+    skips the table.
     """
     etl = daily_run(spark, source_dir, "resume", with_registry=True, with_warehouse=True)
     etl.extend_registry(["order", "customer"])
+    etl.warehouse.write_uncommitted("orders", etl.rows_to_load("src_orders").drop(ORD))
     for _ in range(2):
         again = DailyEtl(spark, etl.sources, etl.workspace, etl.registry, etl.warehouse, run_id=etl.run_id)
         again.load("src_orders")

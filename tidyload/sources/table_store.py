@@ -71,6 +71,11 @@ class TableStore:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return path, int(obs.get["rows"])
 
+    def write_uncommitted(self, table: str, df: DataFrame) -> str:
+        """Write a data folder for ``table`` without committing it (what a crash mid-commit
+        leaves behind). Readers never see it; it exists to exercise recovery."""
+        return self._write_part(table, df)[0]
+
     # ----------------------------------------------------------------------------- API
     def register(self, table: str, path: str) -> int:
         """Make an existing Parquet folder version 0 of ``table`` (read-only, never rewritten)."""
