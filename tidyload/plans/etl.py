@@ -90,6 +90,10 @@ class DailyEtl:
         with self._lock:
             return self._table_locks.setdefault(key, threading.Lock())
 
+    def run_time_literal(self) -> F.Column:
+        """The run's wall-clock time as ``timestamp_ntz``, independent of any time zone."""
+        return F.lit(self.run_time.isoformat(sep=" ")).cast("timestamp_ntz")
+
     # ------------------------------------------------------------------------- staging
     def staging_path(self, table: str) -> str:
         return f"{self.workspace}/staging/{table}"
@@ -169,7 +173,7 @@ class DailyEtl:
                     "entity",
                     "natural_key",
                     "surrogate_id",
-                    F.lit(self.run_time).cast(reg_type).alias("first_seen"),
+                    self.run_time_literal().cast(reg_type).alias("first_seen"),
                 )
                 new = part if new is None else new.unionByName(part)
             self.registry.append(REGISTRY, new, commit_id=f"{self.run_id}/registry/{'+'.join(todo)}")
@@ -263,7 +267,7 @@ class DailyEtl:
         load_type = "timestamp_ntz"
         if target_cols is not None and "loaded_at" in target_cols:
             load_type = dict(current.dtypes)["loaded_at"]
-        rows = rows.withColumn("loaded_at", F.lit(self.run_time).cast(load_type))
+        rows = rows.withColumn("loaded_at", self.run_time_literal().cast(load_type))
         cols = target_cols or [c for c in rows.columns if c != ORD]
         self.warehouse.append(spec.target, rows.select(*cols), commit_id=commit)
         return self._appended(spec.target, commit)
@@ -283,7 +287,7 @@ class DailyEtl:
         if spec.identity and spec.identity in current.columns:
             first = (current.agg(F.max(spec.identity)).collect()[0][0] or 0) + 1
             today = with_identity(today, ORD, spec.identity, first)
-        today = today.withColumn("loaded_at", F.lit(self.run_time).cast(dict(current.dtypes).get("loaded_at", "timestamp_ntz")))
+        today = today.withColumn("loaded_at", self.run_time_literal().cast(dict(current.dtypes).get("loaded_at", "timestamp_ntz")))
         merged = upsert_rows(current, today.select(*current.columns), list(spec.load_key))
         self.warehouse.replace(spec.target, merged, commit_id=commit)
         return today.drop("loaded_at", ORD)

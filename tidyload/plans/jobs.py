@@ -238,7 +238,7 @@ def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     today = etl.transformed("src_orders")
     current = etl.warehouse.read("orders")
     today_rows = today.withColumn(
-        "loaded_at", F.lit(etl.run_time).cast(dict(current.dtypes)["loaded_at"])
+        "loaded_at", etl.run_time_literal().cast(dict(current.dtypes)["loaded_at"])
     )
     merged = incremental.upsert_rows(current, today_rows, ["order_id"])
     etl.warehouse.replace("orders", merged, commit_id=f"{etl.run_id}/upsert/orders")
