@@ -349,20 +349,20 @@ def build_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The stored registry extended with today's new keys of all five entities; stored."""
+    """The stored registry extended with today's new keys of all five entities; stored.
+
+    The new keys are appended to the registry before anything reads it; the result flags
+    the rows of the commits this run added as new.
+    """
     etl = daily_run(spark, source_dir, "extend-keys", with_registry=True, tables=ENTITY_TABLES, staging="view")
-    entities = ["customer", "order", "product", "seller", "review"]
-    etl.extend_registry(entities)
-    today = etl.today_keys(entities[0])
-    for e in entities[1:]:
-        today = today.unionByName(etl.today_keys(e))
-    original = spark.read.parquet(etl.registry.snapshot(REGISTRY, 0)["parts"][0]).select(
-        "entity", "natural_key"
-    ).withColumn("_registered", F.lit(True))
-    reg = etl.registry.read(REGISTRY)
-    return reg.join(original, ["entity", "natural_key"], "left").select(
-        "entity", "natural_key", "surrogate_id", F.col("_registered").isNull().alias("is_new")
-    )
+    before = etl.registry.snapshot(REGISTRY)["parts"]
+    etl.extend_registry(["customer", "order", "product", "seller", "review"])
+    added = [p for p in etl.registry.snapshot(REGISTRY)["parts"] if p not in before]
+    cols = ["entity", "natural_key", "surrogate_id"]
+    out = spark.read.parquet(*before).select(*cols, F.lit(False).alias("is_new"))
+    if added:
+        out = out.unionByName(spark.read.parquet(*added).select(*cols, F.lit(True).alias("is_new")))
+    return out
 
 
 def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
