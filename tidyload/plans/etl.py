@@ -166,16 +166,19 @@ class DailyEtl:
             todo = sorted(set(entities) - done)
             if not todo:
                 return
-            reg_type = dict(self.registry.read(REGISTRY).dtypes).get("first_seen", "timestamp_ntz")
-            new = None
-            for entity in todo:
-                part = self.extended_registry(entity).where("is_new").select(
-                    "entity",
-                    "natural_key",
-                    "surrogate_id",
-                    self.run_time_literal().cast(reg_type).alias("first_seen"),
-                )
-                new = part if new is None else new.unionByName(part)
+            current = self.registry.read(REGISTRY)
+            reg_type = dict(current.dtypes).get("first_seen", "timestamp_ntz")
+            today = self.today_keys(todo[0])
+            for entity in todo[1:]:
+                today = today.unionByName(self.today_keys(entity))
+            # One plan for all entities: the windows and joins are partitioned by entity.
+            extended = extend_key_map(current.where(F.col("entity").isin(*todo)), today)
+            new = extended.where("is_new").select(
+                "entity",
+                "natural_key",
+                "surrogate_id",
+                self.run_time_literal().cast(reg_type).alias("first_seen"),
+            )
             self.registry.append(REGISTRY, new, commit_id=f"{self.run_id}/registry/{'+'.join(todo)}")
 
     # ------------------------------------------------------------------------- transform
