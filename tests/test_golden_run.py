@@ -140,3 +140,30 @@ def test_upsert_mode_replaces_held_orders(spark, etl, scratch):
     again = DailyEtl(spark, etl.sources, f"{scratch}/ws-up", warehouse=etl.warehouse)
     again.load("src_orders", mode="upsert")
     assert sorted(r.order_id for r in etl.warehouse.read("orders").collect()) == [0, 1]
+
+
+def test_ids_stay_stable_when_a_key_appears_before_old_ones(spark, scratch):
+    """A seller added at the top of the export keeps old ids and gets the next free one."""
+    from tidyload.plans.etl import REGISTRY
+
+    first = sources(spark, f"{scratch}/day1")
+    registry = TableStore(spark, f"{scratch}/registry")
+    registry.append(
+        REGISTRY,
+        spark.createDataFrame([], "entity string, natural_key string, surrogate_id long, first_seen timestamp_ntz"),
+    )
+    warehouse = TableStore(spark, f"{scratch}/wh-ids")
+    day1 = DailyEtl(spark, first, f"{scratch}/ws-day1", registry=registry, warehouse=warehouse)
+    day1.load_all()
+    sellers = {r.natural_key: r.surrogate_id for r in day1.key_map("seller").collect()}
+    assert sellers == {"s_1": 0, "s_2": 1}
+
+    second = dict(first)
+    rows = [("s_3", "03003", "nova", "MG")] + [tuple(r) for r in spark.read.parquet(first["src_sellers"]).collect()]
+    spark.createDataFrame(rows, declared_schema("src_sellers")).coalesce(1).write.parquet(f"{scratch}/day2/src_sellers.parquet")
+    second["src_sellers"] = f"{scratch}/day2/src_sellers.parquet"
+    day2 = DailyEtl(spark, second, f"{scratch}/ws-day2", registry=registry, warehouse=warehouse)
+    loaded = day2.load_all()
+    assert {r.natural_key: r.surrogate_id for r in day2.key_map("seller").collect()} == {"s_1": 0, "s_2": 1, "s_3": 2}
+    assert [r.seller_id for r in loaded["src_sellers"].collect()] == [2]
+    assert loaded["src_orders"].count() == 0
