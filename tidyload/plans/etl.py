@@ -102,7 +102,7 @@ class DailyEtl:
         """Land each source in staging (tokens nulled, ``_ord`` recorded), replacing it."""
 
         def one(t: str) -> StageResult:
-            src = read_parquet_ordered(self.spark, self.sources[t])
+            src = read_parquet_ordered(self.spark, self.sources[t], keep_position=True)
             res = stage_table(src, self.staging_path(t), t)
             self.stage_results[t] = res
             return res
@@ -271,7 +271,7 @@ class DailyEtl:
         if target_cols is not None and "loaded_at" in target_cols:
             load_type = dict(current.dtypes)["loaded_at"]
         rows = rows.withColumn("loaded_at", self.run_time_literal().cast(load_type))
-        cols = target_cols or [c for c in rows.columns if c != ORD]
+        cols = target_cols or [c for c in rows.columns if not c.startswith("_")]
         self.warehouse.append(spec.target, rows.select(*cols), commit_id=commit)
         return self._appended(spec.target, commit)
 
@@ -293,7 +293,7 @@ class DailyEtl:
         today = today.withColumn("loaded_at", self.run_time_literal().cast(dict(current.dtypes).get("loaded_at", "timestamp_ntz")))
         merged = upsert_rows(current, today.select(*current.columns), list(spec.load_key))
         self.warehouse.replace(spec.target, merged, commit_id=commit)
-        return today.drop("loaded_at", ORD)
+        return without_internal(today.drop("loaded_at"))
 
     def _appended(self, target: str, commit: str) -> DataFrame:
         for c in self.warehouse.commits(target):

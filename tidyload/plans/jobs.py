@@ -199,7 +199,7 @@ def resume_interrupted_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     etl = daily_run(spark, source_dir, "resume", with_registry=True, with_warehouse=True)
     etl.extend_registry(["order", "customer"])
-    etl.warehouse.write_uncommitted("orders", etl.rows_to_load("src_orders").drop(ORD))
+    etl.warehouse.write_uncommitted("orders", without_internal(etl.rows_to_load("src_orders")))
     for _ in range(2):
         again = DailyEtl(spark, etl.sources, etl.workspace, etl.registry, etl.warehouse, run_id=etl.run_id)
         again.load("src_orders")
@@ -262,7 +262,7 @@ def append_with_identity(spark: SparkSession, source_dir: str) -> DataFrame:
     if etl.warehouse.exists(table):
         first = (etl.warehouse.read(table).agg(F.max("order_index")).collect()[0][0] or 0) + 1
     numbered = incremental.with_identity(new, ORD, "order_index", first)
-    etl.warehouse.append(table, numbered.drop(ORD), commit_id=f"{etl.run_id}/append/{table}")
+    etl.warehouse.append(table, without_internal(numbered), commit_id=f"{etl.run_id}/append/{table}")
     return etl.warehouse.read(table)
 
 

@@ -26,21 +26,35 @@ ORD = "_ord"
 ROW_BITS = 40
 
 
-def _with_file_rank(base: DataFrame, cols: list[str], single_file: bool) -> DataFrame:
-    """``base`` carries ``_file`` and ``_row``; returns ``cols`` plus ``_ord``."""
+def _with_file_rank(
+    base: DataFrame, cols: list[str], single_file: bool, keep_position: bool = False
+) -> DataFrame:
+    """``base`` carries ``_file`` and ``_row``; returns ``cols`` plus ``_ord``.
+
+    With ``keep_position`` the readable position is kept too, as ``_source_file`` (path) and
+    ``_source_row`` (row in the file); Parquet's dictionary encoding stores the repeated
+    path almost for free.
+    """
+    extra = (
+        [F.col("_file").alias("_source_file"), F.col("_row").cast("long").alias("_source_row")]
+        if keep_position
+        else []
+    )
     if single_file:
-        return base.select(*cols, F.col("_row").cast("long").alias(ORD))
+        return base.select(*cols, F.col("_row").cast("long").alias(ORD), *extra)
     files = base.select("_file").distinct()
     # One row per file; a window without partitioning is fine on a table this size.
     ranked = files.select(
         "_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_file_rank")
     )
     return base.join(F.broadcast(ranked), "_file").select(
-        *cols, (F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("_row")).alias(ORD)
+        *cols, (F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("_row")).alias(ORD), *extra
     )
 
 
-def read_parquet_ordered(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_parquet_ordered(
+    spark: SparkSession, path: str | list[str], keep_position: bool = False
+) -> DataFrame:
     """Read Parquet and add ``_ord`` from the file path and the row index inside the file."""
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.parquet(*paths)
@@ -50,7 +64,7 @@ def read_parquet_ordered(spark: SparkSession, path: str | list[str]) -> DataFram
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    return _with_file_rank(base, cols, single_file=len(raw.inputFiles()) <= 1)
+    return _with_file_rank(base, cols, single_file=len(raw.inputFiles()) <= 1, keep_position=keep_position)
 
 
 def order_text_rows(df: DataFrame, single_file: bool) -> DataFrame:

@@ -27,7 +27,12 @@ class StageResult:
 
 
 def string_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    """Data columns of string type (internal columns, named with a leading underscore, excluded)."""
+    return [
+        f.name
+        for f in df.schema.fields
+        if isinstance(f.dataType, StringType) and not f.name.startswith("_")
+    ]
 
 
 def nulled_tokens_frame(df: DataFrame) -> tuple[DataFrame, F.Column]:
