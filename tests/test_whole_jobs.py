@@ -58,3 +58,18 @@ def test_weight_model_beats_category_median_on_held_out_products(spark, data_roo
     out = impute_product_weight(spark, folder)
     missing = feats.where(F.col("_w").isNull()).count()
     assert out.count() == missing and out.where("predicted_weight_g > 0").count() == missing
+
+
+def test_results_ignore_partition_count(spark, odd):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = sorted(tuple(r) for r in jobs.transform_order_items(spark, odd).collect())
+        keys_few = sorted(tuple(r) for r in jobs.build_key_map(spark, odd).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = sorted(tuple(r) for r in jobs.transform_order_items(spark, odd).collect())
+        keys_many = sorted(tuple(r) for r in jobs.build_key_map(spark, odd).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
+    assert keys_few == keys_many
