@@ -56,6 +56,14 @@ def parquet_sources(folder: str, tables: Iterable[str] = SOURCE_TABLES) -> dict[
 
 
 class DailyEtl:
+    """One run of the daily job over a set of source paths, in its own workspace folder.
+
+    ``registry`` (a ``TableStore`` holding ``key_registry``) switches surrogate keys from
+    per-run ranks to stored, stable ids; ``warehouse`` is the ``TableStore`` that loads write
+    to. ``run_id`` names the run's commits: a restarted run with the same id skips what the
+    first attempt committed.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
