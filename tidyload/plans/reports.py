@@ -233,7 +233,9 @@ def reconcile_warehouse_orders(spark: SparkSession, source_dir: str) -> DataFram
     last_load = dw.agg(F.max("loaded_at")).collect()[0][0]
     staged = etl.staged("src_orders")
     firsts = staged.groupBy("order_id").agg(F.min("ingest_ts").alias("_first"))
-    src = firsts.where(F.col("_first") <= F.lit(last_load).cast(dict(staged.dtypes)["ingest_ts"]))
+    # The wall-clock value goes back into Spark as text, so no time zone can shift it.
+    cutoff = F.lit(last_load.isoformat(sep=" ") if last_load else None).cast(dict(staged.dtypes)["ingest_ts"])
+    src = firsts.where(F.col("_first") <= cutoff)
     src = src.select(F.col("order_id").alias("k"), F.lit(1).alias("s"), F.lit(0).alias("w"))
     reg = etl.registry.read(REGISTRY).where(F.col("entity") == "order")
     wh = reg.join(dw.select(F.col("order_id").alias("surrogate_id")), "surrogate_id", "left_semi")

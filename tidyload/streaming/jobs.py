@@ -196,7 +196,10 @@ def late_row_quarantine_stream(
             "_arrival", arrival_micros()
         )
         rows = _max_before(rows, "_arrival", "_event", "_seen")
-        seen = F.greatest(F.col("_seen"), F.lit(prev).cast("timestamp_ntz")) if prev is not None else F.col("_seen")
+        seen = F.col("_seen")
+        if prev is not None:
+            # Wall-clock text back into Spark: no time zone can shift it.
+            seen = F.greatest(seen, F.lit(prev.isoformat(sep=" ")).cast("timestamp_ntz"))
         mark = seen - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
         reason = (
             F.when(F.col("_event").isNull(), F.lit("no_event_time"))
