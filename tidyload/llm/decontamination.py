@@ -48,9 +48,8 @@ def _word_hashes() -> Remembered:
 
 def hashed_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The word hashes of all texts in a row, and where each text starts, with the end last."""
-    known = _word_hashes()
     split = [(t or "").lower().split() for t in texts]
-    known.learn(split)
+    known = _word_hashes().learn(split)
     data = [b"".join(map(known.__getitem__, words)) for words in split]
     starts = np.cumsum([0, *(len(d) // 8 for d in data)])
     return np.frombuffer(b"".join(data), dtype="<u8"), starts

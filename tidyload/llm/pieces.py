@@ -188,8 +188,8 @@ class PieceTransducer:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         chunks = [CHUNK.findall(f" {t.replace(MARK, ' ')}") if t else [] for t in texts]
-        self.words.learn(chunks)
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in chunks]
+        known = self.words.learn(chunks)
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<i4") for words in chunks]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that make no character become the replacement character."""

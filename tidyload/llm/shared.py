@@ -45,19 +45,25 @@ def slices(values: Sequence[bytes | str | None], most: int = 2 << 20) -> Iterato
 class Remembered(dict):
     """Results of a costly function of many short strings, worked out in batches and kept by task process.
 
-    Words repeat, so a text costs little more than looking its words up. The table is emptied when
-    it holds ``most`` strings, which bounds its memory and changes no result.
+    Words repeat, so a text costs little more than looking its words up. Beyond ``most`` strings only
+    those in use are kept, which bounds the table's memory and changes no result.
     """
 
-    def __init__(self, work_out: Callable[[list], list], most: int = 400_000) -> None:
+    def __init__(self, work_out: Callable[[list], list], most: int = 600_000) -> None:
         super().__init__()
         self.work_out, self.most = work_out, most
 
-    def learn(self, lists: Iterable[list]) -> None:
-        """Work out what is missing among the lists' strings; all of them can then be looked up."""
+    def learn(self, lists: Iterable[list]) -> dict:
+        """The results for all strings of the lists; what is missing is worked out first."""
         wanted = set().union(*lists)
-        missing = list(wanted - self.keys())
-        if len(self) + len(missing) > self.most:
-            self.clear()
-            missing = list(wanted)
-        self.update(zip(missing, self.work_out(missing)))
+        found = {s: self[s] for s in wanted if s in self}
+        if len(found) < len(wanted):
+            missing = [s for s in wanted if s not in found]
+            new = dict(zip(missing, self.work_out(missing)))
+            found |= new
+            if len(self) + len(new) > self.most:
+                self.clear()
+                self.update(found)
+            else:
+                self.update(new)
+        return found

@@ -33,7 +33,8 @@ from tokenizers import Tokenizer
 from tidyload.llm.shared import Remembered, slices, written
 from tidyload.session import new_run_dir
 
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: A word of letters, and punctuation after it; an apostrophe may belong to the word and is left out.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 WORD_END = "</w>"
 
 
@@ -52,7 +53,6 @@ class TextEncoder:
         self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
         self.words = Remembered(self._encode_words)
         self.pieces = Remembered(self._encode_pieces)
-        self.pieces[""] = b""
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Words of letters only, encoded together and cut at the word ends."""
@@ -67,26 +67,26 @@ class TextEncoder:
         return out
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Pieces between spaces. A word and the full stop or comma after it are encoded apart."""
-        parts = [LETTERS.fullmatch(p) for p in pieces]
-        words = [m[1].lower() if m else "" for m in parts]
-        others = [p for p, m in zip(pieces, parts) if not m] + [".", ","]
-        self.words.learn([[w for w in words if w]])
+        """Pieces between spaces. A word and the punctuation after it are encoded apart."""
+        parts = [m.groups() if (m := LETTERS.fullmatch(p)) else ("", p) for p in pieces]
+        words = [word.lower() for word, _ in parts]
+        known = self.words.learn([[word for word in words if word]])
+        others = list({rest for _, rest in parts})
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        rest = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(others, encoded)} | {"": b""}
-        return [self.words[w] + rest[m[2]] if m else rest[p] for p, w, m in zip(pieces, words, parts)]
+        ids = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(others, encoded)}
+        return [known.get(word, b"") + ids[rest] for word, (_, rest) in zip(words, parts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian integers of ``dtype``."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        self.pieces.learn(split)
-        self.pieces[""] = b""
-        return [b"".join(map(self.pieces.__getitem__, words)) + self.end for words in split]
+        known = self.pieces.learn(split)
+        return [b"".join(map(known.__getitem__, words)) + self.end for words in split]
 
 
 @lru_cache(maxsize=1)
 def text_encoder(definition: str, end_id: int) -> TextEncoder:
     """The encoder with the words it has learnt, kept for the next tasks of the same process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep every core busy
     return TextEncoder(definition, end_id)
 
 

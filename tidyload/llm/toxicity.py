@@ -149,8 +149,8 @@ def score(text: Column, model: ToxicityModel) -> Column:
             sums: list[float] = []
             for part in slices(texts):
                 split = [(t or "").split() for t in texts.iloc[part]]
-                words.learn(split)
-                sums += [sum(map(words.__getitem__, s)) for s in split]
+                known = words.learn(split)
+                sums += [sum(map(known.__getitem__, s)) for s in split]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums) + model.bias, -40, 40))), dtype=float)
 
     return of(text)
