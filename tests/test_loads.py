@@ -58,10 +58,20 @@ def test_cascade_leaves_no_dangling_parent(spark, sf001):
     assert out.join(etl.transformed("src_products"), "product_id", "left_anti").count() == 0
 
 
-def test_load_all_tables_runs_parents_first(spark, sf001):
+def test_load_all_tables_loads_parents_first(spark, sf001, monkeypatch):
+    finished = []
+    load = DailyEtl.load
+
+    def noted(etl, table, mode="insert"):
+        # A parent must be complete before a child starts.
+        assert {p for _, p, _ in jobs.SPECS[table].parents} <= set(finished)
+        out = load(etl, table, mode)
+        finished.append(table)
+        return out
+
+    monkeypatch.setattr(DailyEtl, "load", noted)
     summary = {r.table_name: r for r in jobs.load_all_tables(spark, sf001).collect()}
-    assert set(summary) == set(jobs.SPECS)
-    assert all(r.rows_appended >= 0 for r in summary.values())
+    assert set(summary) == set(jobs.SPECS) == set(finished)
 
 
 def test_dangling_references_count_what_cascade_drops(spark, sf001):

@@ -1,4 +1,3 @@
-import math
 from collections import Counter
 
 import pytest
@@ -184,4 +183,3 @@ def test_fill_drop_and_select(spark):
     with pytest.raises(ValueError):
         cleaning.drop_columns(df, ["nope"])
     assert cleaning.select_by_suffix(df.withColumnRenamed("w", "w_final"), "_final").columns == ["w_final"]
-    assert not math.isnan(0.0)

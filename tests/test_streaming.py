@@ -63,7 +63,8 @@ def test_first_arrival(spark, landing):
 
 def test_first_arrival_restart(spark, landing):
     path, schema, ws = landing
-    streams.first_arrival_stream(spark, path, schema, ws, files_per_trigger=1, stop_after_batches=1)
+    early = streams.first_arrival_stream(spark, path, schema, ws, files_per_trigger=1, stop_after_batches=1)
+    assert 0 < early.count() < 6
     out = streams.first_arrival_stream(spark, path, schema, ws, files_per_trigger=1)
     assert sorted(r.order_id for r in out.collect()) == ["o1", "o2", "o3", "o4", "o5", "o6"]
 

@@ -40,3 +40,8 @@ def parse_timestamp(c: Column | str) -> Column:
 def parses_as_timestamp(c: Column | str) -> Column:
     """True when ``parse_timestamp`` gives a value."""
     return parse_timestamp(c).isNotNull()
+
+
+def wall_clock_seconds(start: Column, end: Column) -> Column:
+    """Seconds between two wall-clock timestamps, whatever the session's time zone does between them."""
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("interval second").cast("decimal(18,6)")

@@ -21,21 +21,3 @@ def drop_orphans(child: DataFrame, links: Sequence[tuple[str, DataFrame, str]])
         keys = parent.select(parent[parent_column].alias("_pk")).where("_pk IS NOT NULL")
         out = out.join(keys, out[column] == keys["_pk"], "left_semi")
     return out
-
-
-def orphan_flags(child: DataFrame, links: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """``child`` plus one boolean column ``_missing_<column>`` per link (null key = missing)."""
-    from pyspark.sql import functions as F
-
-    out = child
-    for column, parent, parent_column in links:
-        keys = (
-            parent.select(parent[parent_column].alias("_pk"))
-            .where("_pk IS NOT NULL")
-            .distinct()
-            .withColumn("_hit", F.lit(True))
-        )
-        out = out.join(keys, out[column] == keys["_pk"], "left").select(
-            *[out[c] for c in out.columns], F.col("_hit").isNull().alias(f"_missing_{column}")
-        )
-    return out

@@ -84,7 +84,8 @@ def extend_key_map(
     # A registry holds one row per (entity, natural_key), so it is used as it is, without a
     # de-duplicating shuffle of every key ever registered.
     reg = registry.select("entity", "natural_key", "surrogate_id")
-    new = today.join(reg.select("entity", "natural_key"), ["entity", "natural_key"], "left_anti")
+    known = reg.select(F.col("entity").alias("_e"), F.col("natural_key").alias("_k"))
+    new = today.join(known, (F.col("entity") == F.col("_e")) & F.col("natural_key").eqNullSafe(F.col("_k")), "left_anti")
     # One row per entity: a handful of rows, safe to broadcast.
     maxima = reg.groupBy("entity").agg(F.max("surrogate_id").alias("_max"))
     new = new.join(F.broadcast(maxima), "entity", "left").withColumn(
@@ -109,7 +110,8 @@ def extend_key_map(
         F.lit(True).alias("is_new"),
         "_first",
     )
-    kept = reg.join(today.select("entity", "natural_key", "_first"), ["entity", "natural_key"], "left")
+    seen = today.select(F.col("entity").alias("_e"), F.col("natural_key").alias("_k"), "_first")
+    kept = reg.join(seen, (F.col("entity") == F.col("_e")) & F.col("natural_key").eqNullSafe(F.col("_k")), "left")
     kept = kept.select(
         "entity", "natural_key", "surrogate_id", F.lit(False).alias("is_new"), "_first"
     )
@@ -135,13 +137,6 @@ def apply_key_map(
     )
 
 
-def apply_key_maps(df: DataFrame, maps: dict[str, DataFrame]) -> DataFrame:
-    """Apply several maps, one column each."""
-    for column, key_map in maps.items():
-        df = apply_key_map(df, column, key_map)
-    return df
-
-
 def today_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """entity, natural_key, _first for each entity's key column of today's staged tables.
 
@@ -159,18 +154,11 @@ def today_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-def keys_of(key_map: DataFrame, entity: str) -> DataFrame:
-    """The natural_key -> surrogate_id pairs of one entity of a registry-shaped table."""
-    return key_map.where(F.col("entity") == entity).select("natural_key", "surrogate_id")
-
-
 __all__ = [
     "apply_key_map",
-    "apply_key_maps",
     "build_key_map",
     "extend_key_map",
     "first_appearance",
-    "keys_of",
     "number_rows",
     "today_keys",
 ]

@@ -39,8 +39,9 @@ def order_value_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
         spark, source_dir, "order-values",
         tables=("src_order_items", "src_order_payments", "src_orders", "src_products", "src_sellers"),
     )
-    run_concurrently(etl.transformed, ["src_order_items", "src_order_payments"])
-    return order_totals(etl.transformed("src_order_items"), etl.transformed("src_order_payments"))
+    run_concurrently(etl.transformed, ["src_order_items", "src_order_payments", "src_orders"])
+    totals = order_totals(etl.transformed("src_order_items"), etl.transformed("src_order_payments"))
+    return totals.join(etl.transformed("src_orders").select("order_id"), "order_id", "left_semi")
 
 
 def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,17 +19,21 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidyload.operators.cleaning import drop_columns
 from tidyload.operators.incremental import new_rows, upsert_rows, with_identity
 from tidyload.operators.integrity import drop_orphans
 from tidyload.operators.keys import build_key_map, extend_key_map, first_appearance
-from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS
+from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS, declared_schema
 from tidyload.plans.transform import finish_table, prepare_table
+from tidyload.sources.csv import read_csv_declared
+from tidyload.sources.json_doc import read_json_document
 from tidyload.sources.ordered import ORD, data_columns, read_parquet_ordered
 from tidyload.sources.staging import StageResult, read_staged, stage_table, staged_view
 from tidyload.sources.table_store import TableStore
@@ -37,6 +41,16 @@ from tidyload.sources.table_store import TableStore
 REGISTRY = "key_registry"
 
 
+@dataclass(frozen=True)
+class Source:
+    """Where a source is delivered and how: ``parquet``, ``csv`` (with headers) or ``json``."""
+
+    path: str | list[str]
+    format: str = "parquet"
+    multiline: bool = False
+    shape: str | None = None
+
+
 def run_concurrently(fn: Callable, items: Iterable, workers: int = 8) -> list:
     """Run ``fn`` over ``items`` from several threads, so independent Spark jobs overlap.
 
@@ -67,13 +81,14 @@ class DailyEtl:
     def __init__(
         self,
         spark: SparkSession,
-        sources: Mapping[str, str],
+        sources: Mapping[str, str | Source],
         workspace: str,
         registry: TableStore | None = None,
         warehouse: TableStore | None = None,
         run_id: str | None = None,
         run_time: datetime | None = None,
         staging: str = "write",
+        staged_tables: TableStore | None = None,
     ):
         self.spark = spark
         self.sources = dict(sources)
@@ -88,6 +103,8 @@ class DailyEtl:
         # does); "view" applies the same staging expressions inside each plan, so a report
         # that reads two columns scans two columns of the source and writes nothing.
         self.staging = staging
+        # Names each table's latest staged copy, for readers outside this run.
+        self.staged_tables = staged_tables
         self.stage_results: dict[str, StageResult] = {}
         self._maps: dict[str, DataFrame] = {}
         self._transformed: dict[str, DataFrame] = {}
@@ -110,18 +127,32 @@ class DailyEtl:
         """Land each source in staging (tokens nulled, ``_ord`` recorded), replacing it."""
 
         def one(t: str) -> StageResult:
-            src = read_parquet_ordered(self.spark, self.sources[t], keep_position=True)
-            res = stage_table(src, self.staging_path(t), t)
+            res = stage_table(self.read_source(t, keep_position=True), self.staging_path(t), t)
+            if self.staged_tables is not None:
+                self.staged_tables.switch(t, self.staging_path(t))
             self.stage_results[t] = res
             return res
 
         if self.staging == "view":
             return []
-        return run_concurrently(one, list(tables or self.sources))
+        return run_concurrently(one, list(self.sources if tables is None else tables))
+
+    def read_source(self, table: str, keep_position: bool = False) -> DataFrame:
+        """A source in whatever format it is delivered, with its declared types and ``_ord``."""
+        source = self.sources[table]
+        if isinstance(source, str):
+            source = Source(source)
+        if source.format == "parquet":
+            return read_parquet_ordered(self.spark, source.path, keep_position=keep_position)
+        if source.format == "csv":
+            return read_csv_declared(self.spark, source.path, declared_schema(table), multiline=source.multiline)
+        if source.format == "json":
+            return read_json_document(self.spark, source.path, declared_schema(table), source.shape)
+        raise ValueError(f"unknown format {source.format!r} of source {table}")
 
     def staged(self, table: str) -> DataFrame:
         if self.staging == "view":
-            return staged_view(read_parquet_ordered(self.spark, self.sources[table]))
+            return staged_view(self.read_source(table))
         with self._once(f"stage/{table}"):
             if table not in self.stage_results:
                 self.stage([table])
@@ -154,11 +185,6 @@ class DailyEtl:
             F.lit(entity).alias("entity"), "natural_key", "_first"
         )
 
-    def extended_registry(self, entity: str) -> DataFrame:
-        """The registry of ``entity`` extended with today's new keys (not yet stored)."""
-        current = self.registry.read(REGISTRY)
-        return extend_key_map(current, self.today_keys(entity), entity)
-
     def extend_registry(self, entities: Iterable[str]) -> None:
         """Append today's new keys of the entities to the registry in one commit.
 
@@ -167,8 +193,7 @@ class DailyEtl:
         """
         with self._lock:
             done = set()
-            for c in self.registry.commits(REGISTRY):
-                cid = c.get("commit_id") or ""
+            for cid in self.registry.commit_parts(REGISTRY):
                 if cid.startswith(f"{self.run_id}/registry/"):
                     done.update(cid.rsplit("/", 1)[1].split("+"))
             todo = sorted(set(entities) - done)
@@ -242,7 +267,7 @@ class DailyEtl:
         spec = SPECS[table]
         today = self.transformed(table)
         if spec.drop_on_load:
-            today = today.drop(*spec.drop_on_load)
+            today = drop_columns(today, spec.drop_on_load)
         if not self.warehouse.exists(spec.target):
             return today
         return new_rows(today, self.warehouse.read(spec.target), list(spec.load_key))
@@ -290,7 +315,7 @@ class DailyEtl:
             self.extend_registry(set(spec.entity_columns.values()))
         today = self.transformed(table)
         if spec.drop_on_load:
-            today = today.drop(*spec.drop_on_load)
+            today = drop_columns(today, spec.drop_on_load)
         if not self.warehouse.exists(spec.target):
             self.load(table)
             return self.warehouse.read(spec.target).drop("loaded_at")
@@ -304,10 +329,7 @@ class DailyEtl:
         return without_internal(today.drop("loaded_at"))
 
     def _appended(self, target: str, commit: str) -> DataFrame:
-        for c in self.warehouse.commits(target):
-            if c.get("commit_id") == commit:
-                return self.spark.read.parquet(c["parts"][-1]).drop("loaded_at")
-        raise KeyError(commit)
+        return self.spark.read.parquet(self.warehouse.commit_parts(target)[commit]).drop("loaded_at")
 
     def load_all(self, tables: Iterable[str] = LOAD_ORDER) -> dict[str, DataFrame]:
         """Load every table, parents first.

@@ -67,7 +67,9 @@ def fit_weight_model(train: DataFrame) -> dict[str, DataFrame | float]:
 def predict_weight(df: DataFrame, model: dict) -> DataFrame:
     """Add ``_pred`` (model) and ``_base`` (category median) to feature rows."""
     a = F.coalesce(F.col("_a"), F.lit(model["overall_intercept"]))
-    base = F.coalesce(F.col("_cat_median"), F.lit(model["overall_median"]))
+    # Products without a category are compared with the median of all.
+    own = F.when(F.col("_cat") != "", F.col("_cat_median"))
+    base = F.coalesce(own, F.lit(model["overall_median"]))
     pred = F.when(F.col("_x").isNotNull(), F.exp(a + F.lit(model["slope"]) * F.col("_x"))).otherwise(base)
     # One row per category: adaptive execution broadcasts these tables when they are small.
     return (

@@ -8,6 +8,8 @@ Jobs that write (staging, transformed tables, registry, warehouse) do so before
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -214,11 +216,32 @@ def load_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_summary(spark, etl, loaded)
 
 
-def run_daily_etl(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The scheduled job: stage, transform and load; one summary line per warehouse table."""
-    etl = daily_run(spark, source_dir, "daily", with_registry=True, with_warehouse=True)
-    loaded = etl.run()
-    return _load_summary(spark, etl, loaded)
+def run_daily_etl(
+    spark: SparkSession, source_dir: str, home: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The scheduled job: stage, transform and load; one summary line per warehouse table.
+
+    ``home`` is the folder that outlives the run: its warehouse, key registry and table of staged
+    copies are read and extended by every run, so a run over unchanged sources appends nothing. A
+    first run there starts from the ``key_registry`` and ``dw_orders`` exports. A stopped run is
+    continued by giving its ``run_id`` again. Without ``home`` the run stands alone.
+    """
+    if home is None:
+        etl = daily_run(spark, source_dir, "daily", with_registry=True, with_warehouse=True, run_id=run_id)
+    else:
+        etl = standing_run(spark, source_dir, home, run_id)
+    return _load_summary(spark, etl, etl.run())
+
+
+def standing_run(spark: SparkSession, source_dir: str, home: str, run_id: str | None = None) -> DailyEtl:
+    """A run whose warehouse, registry and staged tables live in ``home``; its working files are its own."""
+    registry, warehouse, staged = (TableStore(spark, f"{home.rstrip('/')}/{n}") for n in ("registry", "warehouse", "staging"))
+    registry.register(REGISTRY, f"{source_dir.rstrip('/')}/key_registry.parquet")
+    warehouse.register("orders", f"{source_dir.rstrip('/')}/dw_orders.parquet")
+    workspace = f"{home.rstrip('/')}/runs/{uuid.uuid4().hex}"
+    return DailyEtl(
+        spark, parquet_sources(source_dir), workspace, registry, warehouse, run_id=run_id, staged_tables=staged
+    )
 
 
 def _load_summary(spark: SparkSession, etl: DailyEtl, loaded: dict[str, DataFrame]) -> DataFrame:
@@ -307,6 +330,55 @@ def changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return incremental.changed_rows(today, dw, ["order_id"], compare)
 
 
+def _todays_customers(spark: SparkSession, source_dir: str, label: str) -> DataFrame:
+    etl = daily_run(spark, source_dir, label, with_registry=True, tables=("src_customers",), entities=("customer",))
+    return without_internal(cleaning.drop_columns(etl.transformed("src_customers"), ["customer_unique_id"]))
+
+
+def drop_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's cleaned customers as the warehouse takes them, without the person id."""
+    return _todays_customers(spark, source_dir, "drop-columns")
+
+
+def select_by_suffix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse's values of the customers that today's run would replace."""
+    held = spark.read.parquet(f"{source_dir.rstrip('/')}/dw_customers.parquet")
+    matched = incremental.match_rows(_todays_customers(spark, source_dir, "suffix"), held, ["customer_id"])
+    both = incremental.split_by_match(matched, "both")
+    return both.select("customer_id", *cleaning.select_by_suffix(both, "_final").columns)
+
+
+def split_by_match(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's customers as insertions and updates, by whether the warehouse holds them."""
+    today = _todays_customers(spark, source_dir, "split")
+    held = spark.read.parquet(f"{source_dir.rstrip('/')}/dw_customers.parquet").select("customer_id")
+    matched = incremental.match_rows(today, held, ["customer_id"])
+    sets = {"insertions": "left_only", "updates": "both"}
+    parts = [
+        incremental.split_by_match(matched, value).select(F.lit(name).alias("change_set"), *today.columns)
+        for name, value in sets.items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace the warehouse lines of orders seen today by today's lines; returns the whole table.
+
+    Lines that an order no longer has go too. New rows are numbered after the largest order_index.
+    """
+    etl = daily_run(
+        spark, source_dir, "upsert-lines", with_registry=True, with_warehouse=True,
+        tables=("src_order_items", "src_orders", "src_products", "src_sellers"), entities=("order", "product", "seller"),
+    )
+    etl.warehouse.register("orderItems", f"{source_dir.rstrip('/')}/dw_order_items.parquet")
+    current = etl.warehouse.read("orderItems")
+    largest = current.agg(F.max("order_index")).first()[0] or 0
+    today = incremental.with_identity(etl.transformed("src_order_items"), ORD, "order_index", largest + 1)
+    merged = incremental.upsert_rows(current, today.select(*current.columns), ["order_id"])
+    etl.warehouse.replace("orderItems", merged, commit_id=f"{etl.run_id}/upsert/orderItems")
+    return etl.warehouse.read("orderItems")
+
+
 def new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged customers (first row per id) whose id the registry has never seen."""
     etl = daily_run(spark, source_dir, "new-rows", with_registry=True, staging="view")
@@ -344,8 +416,8 @@ def delete_by_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order keys of today's staged orders numbered by first appearance from 0."""
     etl = daily_run(spark, source_dir, "build-keys", staging="view")
-    first = dedup.dedup_first(etl.staged("src_orders"), ["order_id", "customer_id"])
-    return keys.build_key_map(first, "order_id").select("natural_key", "surrogate_id")
+    # De-duplication keeps the first row of every key, so all rows give the same numbers.
+    return keys.build_key_map(etl.staged("src_orders"), "order_id").select("natural_key", "surrogate_id")
 
 
 def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -654,6 +654,7 @@ ORDER_VALUE_MISMATCHES_SQL = (
     + ") GROUP BY order_id) SELECT coalesce(l.order_id, p.order_id) AS order_id, items_total, payments_total, "
     "round(coalesce(payments_total, 0) - coalesce(items_total, 0), 2) AS difference "
     "FROM l FULL OUTER JOIN p ON l.order_id = p.order_id "
-    "WHERE items_total IS NULL OR payments_total IS NULL "
-    "OR abs(coalesce(payments_total, 0) - coalesce(items_total, 0)) > 0.01"
+    "WHERE (items_total IS NULL OR payments_total IS NULL "
+    "OR abs(coalesce(payments_total, 0) - coalesce(items_total, 0)) > 0.01) "
+    "AND coalesce(l.order_id, p.order_id) IN (SELECT order_id FROM (" + CLEAN_ORDERS_SQL + "))"
 )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.functions.timestamps import parse_timestamp
+from tidyload.functions.timestamps import parse_timestamp, wall_clock_seconds
 from tidyload.operators import dedup, profiling
 from tidyload.plans.etl import REGISTRY, DailyEtl, without_internal
 from tidyload.plans.jobs import daily_run
@@ -76,37 +76,33 @@ def _any_missing(df: DataFrame, cols: list[str]) -> Column:
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, exact repeats, repeated keys, incomplete rows and orphans per staged source."""
     etl = daily_run(spark, source_dir, "quality", tables=SOURCE_TABLES, staging="view")
+    counts = ("rows", "duplicate_rows", "repeated_key_rows", "incomplete_rows", "orphan_rows")
     parts = []
     for t in SOURCE_TABLES:
         df = without_internal(etl.staged(t))
         cols = data_columns(df)
-        key = NATURAL_KEYS[t]
-        keyed = _keyed(df, t)
-        links = [(c, pt, pc) for ct, c, pt, pc in LINKS if ct == t]
-        flags = keyed
-        orphan = F.lit(False)
-        for i, (c, pt, pc) in enumerate(links):
-            pk = _parent_keys(etl, pt, pc).withColumnRenamed("_hit", f"_hit{i}")
-            flags = flags.join(pk, flags[c] == pk["_pk"], "left").drop("_pk")
-            orphan = orphan | F.col(f"_hit{i}").isNull()
-        key_expr = F.struct(*(key or cols))
-        parts.append(
-            flags.agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(F.struct(*cols)).alias("_distinct_rows"),
-                F.count_distinct(key_expr).alias("_distinct_keys"),
-                F.count_if(_any_missing(df, cols)).alias("incomplete_rows"),
-                F.count_if(orphan).alias("orphan_rows"),
-            ).select(
-                F.lit(t).alias("table_name"),
-                F.col("rows").cast("long"),
-                (F.col("rows") - F.col("_distinct_rows")).cast("long").alias("duplicate_rows"),
-                (F.col("rows") - F.col("_distinct_keys")).cast("long").alias("repeated_key_rows"),
-                F.col("incomplete_rows").cast("long"),
-                F.col("orphan_rows").cast("long"),
-            )
+        # Equal rows are counted first; what is left is grouped by key, so no row is sent twice.
+        distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_missing", _any_missing(df, cols))
+        by_key = _keyed(distinct, t).groupBy(*(NATURAL_KEYS[t] or cols)).agg(
+            F.sum("_n").alias("_rows"),
+            F.sum(F.col("_n") - 1).alias("_repeats"),
+            F.sum(F.when(F.col("_missing"), F.col("_n")).otherwise(0)).alias("_incomplete"),
         )
-    return _union(parts)
+        found = (F.sum("_rows"), F.sum("_repeats"), F.sum(F.col("_rows") - 1), F.sum("_incomplete"), F.lit(0))
+        parts.append(by_key.agg(*[f.alias(c) for c, f in zip(counts, found)]).withColumn("table_name", F.lit(t)))
+        links = [(c, pt, pc) for ct, c, pt, pc in LINKS if ct == t]
+        if links:
+            # The parents are looked up once per combination of keys.
+            children = df.groupBy(*[c for c, _, _ in links]).agg(F.count(F.lit(1)).alias("_n"))
+            orphan = F.lit(False)
+            for i, (c, pt, pc) in enumerate(links):
+                parent = _parent_keys(etl, pt, pc).withColumnRenamed("_hit", f"_hit{i}")
+                children = children.join(parent, children[c] == parent["_pk"], "left").drop("_pk")
+                orphan = orphan | F.col(f"_hit{i}").isNull()
+            orphans = children.agg(F.sum(F.when(orphan, F.col("_n")).otherwise(0)).alias("orphan_rows"))
+            parts.append(orphans.select(*[F.lit(0).alias(c) for c in counts[:-1]], "orphan_rows", F.lit(t).alias("table_name")))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    return _union(parts).groupBy("table_name").agg(*totals)
 
 
 def referential_integrity_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,12 +150,13 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
             key = F.when(
                 F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull(), key
             )
-        grouped = df.groupBy(key.alias("key_value")).agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(F.struct(*df.columns)).alias("version_count"),
-        )
+        keyed = df.withColumn("key_value", key)
+        # Only rows of repeated keys are compared as a whole.
+        repeated = keyed.groupBy(F.col("key_value").alias("_k")).agg(F.count(F.lit(1)).alias("row_count")).where("row_count >= 2")
+        versions = keyed.join(repeated, F.col("key_value").eqNullSafe(F.col("_k"))).select(*keyed.columns, "row_count").distinct()
+        grouped = versions.groupBy("key_value", "row_count").agg(F.count(F.lit(1)).alias("version_count"))
         parts.append(
-            grouped.where("row_count >= 2").select(
+            grouped.select(
                 F.lit(t).alias("table_name"),
                 "key_value",
                 F.col("row_count").cast("long"),
@@ -210,7 +207,7 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     etl = daily_run(spark, source_dir, "late", staging="view")
     first = dedup.dedup_first(etl.staged("src_orders"), ["order_id"], ["ingest_ts", ORD])
     purchase = parse_timestamp("order_purchase_timestamp")
-    lag_hours = F.expr("timestampdiff(MICROSECOND, _purchase, ingest_ts)") / F.lit(3.6e9)
+    lag_hours = wall_clock_seconds(F.col("_purchase"), F.col("ingest_ts")).cast("double") / 3600
     with_lag = first.select(
         F.date_format(purchase, "yyyy-MM").alias("purchase_month"),
         purchase.alias("_purchase"),

@@ -44,20 +44,25 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
 
-    def commits(self, table: str) -> list[dict]:
-        return [self.snapshot(table, v) for v in self.versions(table)]
+    def commit_parts(self, table: str) -> dict[str, str]:
+        """The data folder of every commit that had an id; the latest manifest lists them all."""
+        return self.snapshot(table).get("commit_parts", {}) if self.exists(table) else {}
 
     def committed(self, table: str, commit_id: str) -> bool:
-        return any(c.get("commit_id") == commit_id for c in self.commits(table))
+        return commit_id in self.commit_parts(table)
 
     def _commit(self, table: str, parts: list[str], operation: str, commit_id, rows) -> int:
         vs = self.versions(table)
         v = (vs[-1] + 1) if vs else 0
+        commit_parts = self.snapshot(table, vs[-1]).get("commit_parts", {}) if vs else {}
+        if commit_id is not None:
+            commit_parts[commit_id] = parts[-1]
         doc = {
             "version": v,
             "operation": operation,
             "commit_id": commit_id,
             "parts": parts,
+            "commit_parts": commit_parts,
             "rows": rows,
             "committed_at": datetime.now(timezone.utc).isoformat(),
         }
@@ -83,6 +88,10 @@ class TableStore:
             return self.versions(table)[-1]
         return self._commit(table, [path], "register", None, None)
 
+    def switch(self, table: str, path: str, commit_id: str | None = None) -> int:
+        """Make a written folder the whole content of ``table``; earlier versions stay readable."""
+        return self._commit(table, [path], "switch", commit_id, None)
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         parts = self.snapshot(table, version)["parts"]
         return self.spark.read.parquet(*parts)
@@ -116,6 +125,3 @@ class TableStore:
         if partitions is not None:
             current = current.repartition(partitions)
         return self.replace(table, current, commit_id=commit_id)
-
-    def last_rows(self, table: str) -> int | None:
-        return self.snapshot(table).get("rows")

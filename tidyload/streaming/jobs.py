@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tidyload.functions.text import normalize_text
 from tidyload.functions.timestamps import parse_timestamp
+from tidyload.functions.timestamps import wall_clock_seconds
 from tidyload.operators.dedup import dedup_first
 from tidyload.operators.keys import number_rows
 from tidyload.sources.ordered import ORD
@@ -32,7 +33,7 @@ def _batch_commit(batch_id: int) -> str:
 
 def arrival_micros(c: str = "ingest_ts") -> F.Column:
     """Microseconds since 1970 of a wall-clock timestamp, independent of any time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})")
+    return (wall_clock_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c)) * 1_000_000).cast("long")
 
 
 # ============================================================================ first arrival
@@ -311,7 +312,7 @@ def key_assignment_stream(
         .trigger(availableNow=True)
         .start()
     )
-    added = [c["parts"][-1] for c in registry.commits(reg_table) if (c.get("commit_id") or "").startswith(f"stream-{entity}-")]
+    added = [path for name, path in registry.commit_parts(reg_table).items() if name.startswith(f"stream-{entity}-")]
     if not added:
         return spark.createDataFrame([], "natural_key string, surrogate_id bigint")
     return spark.read.parquet(*added).select("natural_key", "surrogate_id")
