@@ -108,10 +108,10 @@ def test_piece_ids_equal_the_merge_rules(spark, folder):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     rng = random.Random(7)
     texts = TEXTS + ["".join(rng.choices("abcdeist  \n.,éß漢", k=200)) for _ in range(200)]
-    encoded = pieces.encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), path)
-    for row in pieces.decode_ids(encoded, path).collect():
-        assert row["_ids"] == library.encode(row["text"] or "")
-        assert row["_decoded"] == (row["text"] or "")
+    docs = spark.createDataFrame([(t, t, 1) for t in texts], "text string, same string, _ids int")
+    for row in pieces.decode_ids(pieces.encode_texts(docs, path, check=True), path).collect():
+        assert row["_ids"] == library.encode(row["same"] or "")
+        assert row["_decoded"] == (row["same"] or "") and row["_round_trip"]
 
 
 def labelled(rng, n, group_in_toxic, unseen=0.0):

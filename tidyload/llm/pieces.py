@@ -17,14 +17,17 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from tidyload.llm.shared import Remembered, slices
 
@@ -32,12 +35,39 @@ MARK = "▁"
 CHUNK = re.compile(r" *[^ ]+| +")
 
 
-def _find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``table``, or -1."""
-    if not len(table):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
-    return np.where(table[at] == wanted, at, -1)
+class NumberTable:
+    """Finds the places of numbers in a list; they are hashed to slots, and to the next free one if taken."""
+
+    def __init__(self, numbers: np.ndarray) -> None:
+        self.bits = max(4, (4 * len(numbers)).bit_length())
+        self.slots, self.places = np.full(1 << self.bits, -1), np.full(1 << self.bits, -1)
+        left, step = np.arange(len(numbers)), 0
+        while len(left):
+            at = self._slot(numbers[left], step)
+            put = np.zeros(len(left), dtype=bool)
+            put[np.unique(at, return_index=True)[1]] = True
+            put &= self.slots[at] < 0
+            self.slots[at[put]], self.places[at[put]] = numbers[left[put]], left[put]
+            left, step = left[~put], step + 1
+
+    def _slot(self, numbers: np.ndarray, step: int) -> np.ndarray:
+        mixed = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)
+        return (mixed.astype(np.int64) + step) & ((1 << self.bits) - 1)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted number, or -1."""
+        at = self._slot(wanted, 0)
+        held = self.slots[at]
+        out = np.where(held == wanted, self.places[at], -1)
+        open_ = np.flatnonzero((held != wanted) & (held >= 0))
+        step = 1
+        while len(open_):
+            at = self._slot(wanted[open_], step)
+            held = self.slots[at]
+            same = held == wanted[open_]
+            out[open_[same]] = self.places[at[same]]
+            open_, step = open_[~same & (held >= 0)], step + 1
+        return out
 
 
 class PieceTransducer:
@@ -59,22 +89,22 @@ class PieceTransducer:
         for value, i in enumerate(self.byte_ids.tolist()):
             self.texts[i] = bytes([value])
         self.other = n  # stands for a character that is no piece
-        self.words = Remembered(self._encode_words, most=300_000)
+        self.words = Remembered(self._encode_words, most=250_000)
         self._compile_tree(pieces)
         self._compile_merges(pieces, np.array([library.get_score(i) for i in range(n)]))
 
     def _compile_tree(self, pieces: dict[str, int]) -> None:
-        """Arcs of the tree of pieces, as sorted numbers of (state, character), and what each state accepts."""
+        """Arcs of the tree of pieces by (state, character), and what each state accepts."""
         states = {"": 0}
         for piece in pieces:
             for end in range(1, len(piece) + 1):
                 states.setdefault(piece[:end], len(states))
-        arcs = sorted(((states[p[:-1]] << 21 | ord(p[-1]), s) for p, s in states.items() if p))
-        self.arcs, self.targets = np.array(arcs, dtype=np.int64).T.copy()
+        self.arcs = NumberTable(np.array([states[p[:-1]] << 21 | ord(p[-1]) for p in states if p], dtype=np.int64))
+        self.targets = np.array([s for p, s in states.items() if p], dtype=np.int64)
         self.accepts = np.full(len(states), -1)
         self.accepts[[states[p] for p in pieces]] = list(pieces.values())
         inside = {ord(a) << 21 | ord(b) for p in pieces for a, b in zip(p, p[1:])}
-        self.inner_pairs = np.array(sorted(inside), dtype=np.int64)
+        self.inner_pairs = NumberTable(np.array(sorted(inside), dtype=np.int64))
 
     def _compile_merges(self, pieces: dict[str, int], scores: np.ndarray) -> None:
         """How each piece is put together by the merge rules, short pieces first.
@@ -85,7 +115,8 @@ class PieceTransducer:
         long = sorted((i for p, i in pieces.items() if len(p) > 1), key=lambda i: -scores[i])
         self.rank, self.left, self.right = np.zeros(n, np.int64), np.full(n, -1), np.full(n, -1)
         self.rank[long] = np.arange(1, len(long) + 1)
-        self.merges, self.merge_rank = np.empty(0, np.int64), np.empty(0, np.int64)
+        keys, self.merge_rank = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.merges = NumberTable(keys)
         by_length: dict[int, list[tuple[int, int, int]]] = {}
         for piece, i in pieces.items():
             for cut in range(1, len(piece)):
@@ -98,9 +129,8 @@ class PieceTransducer:
             good = built[a] & built[b] & self.can_stand_beside(a, b)
             whole, a, b = whole[good], a[good], b[good]
             self.left[whole], self.right[whole], built[whole] = a, b, True
-            keys, ranks = np.r_[self.merges, a * n + b], np.r_[self.merge_rank, self.rank[whole]]
-            order = np.argsort(keys)
-            self.merges, self.merge_rank = keys[order], ranks[order]
+            keys, self.merge_rank = np.r_[keys, a * n + b], np.r_[self.merge_rank, self.rank[whole]]
+            self.merges = NumberTable(keys)
         self.accepts[(self.accepts >= 0) & ~built[self.accepts]] = -1
 
     def can_stand_beside(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -113,7 +143,7 @@ class PieceTransducer:
         good, at = np.ones(len(a), dtype=bool), np.arange(len(a))
         taken = np.full(len(a), np.iinfo(np.int64).max)
         while len(at):
-            found = _find(self.merges, a * (self.other + 1) + b)
+            found = self.merges.find(a * (self.other + 1) + b)
             crossed = found >= 0
             crossed[crossed] = 2 * self.merge_rank[found[crossed]] < taken[crossed]
             good[at[crossed]] = False
@@ -130,7 +160,7 @@ class PieceTransducer:
         at, state = np.arange(len(chars)), np.zeros(len(chars), np.int64)
         found, length = [], 0
         while len(at):
-            step = _find(self.arcs, state << 21 | chars[at + length])
+            step = self.arcs.find(state << 21 | chars[at + length])
             length += 1
             if length == 1:
                 lone = np.ones(len(at), dtype=bool)
@@ -151,7 +181,7 @@ class PieceTransducer:
         chars = np.frombuffer("".join(words).replace(" ", MARK).encode("utf-32-le"), "<u4").astype(np.int64)
         word_ends = np.cumsum([len(w) for w in words])
         # No piece holds these two characters side by side, so every path has a border there.
-        border = np.r_[_find(self.inner_pairs, chars[:-1] << 21 | chars[1:]) < 0, True]
+        border = np.r_[self.inner_pairs.find(chars[:-1] << 21 | chars[1:]) < 0, True]
         border[word_ends - 1] = True
         stops = np.flatnonzero(border) + 1
         sizes = np.diff(np.r_[0, stops])
@@ -208,17 +238,32 @@ def _shipped(spark: SparkSession, model_file: str):
         return spark.sparkContext.broadcast(source.read())
 
 
-def encode_texts(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
-    """``docs`` with the piece ids of each text in ``_ids``."""
+def encode_texts(docs: DataFrame, model_file: str, text: str = "text", check: bool = False) -> DataFrame:
+    """``docs`` with the piece ids of each text in ``_ids`` in place of the text.
+
+    With ``check`` the ids are decoded again, and ``_round_trip`` says whether that gives the text
+    back. Columns that already have these names are replaced.
+    """
     model = _shipped(docs.sparkSession, model_file)
+    docs = docs.select(text, *[c for c in docs.columns if c not in (text, "_ids", "_round_trip")])
+    schema = StructType(docs.schema.fields[1:]).add("_ids", ArrayType(IntegerType()))
+    if check:
+        schema = schema.add("_round_trip", BooleanType())
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compiled = transducer(model.value)
-        out = [ids for part in slices(texts) for ids in compiled.encode(texts.iloc[part].tolist())]
-        return pd.Series(out, dtype=object)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for part in slices(texts, 1 << 20):
+                ids = compiled.encode(texts[part])
+                ends = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+                columns = batch.slice(part.start, part.stop - part.start).columns[1:]
+                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(ids), pa.int32())))
+                if check:
+                    columns.append(pa.array([compiled.decode(i) == (t or "") for i, t in zip(ids, texts[part])]))
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
 
-    return docs.withColumn("_ids", encode(text))
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model_file: str, ids: str = "_ids") -> DataFrame:
@@ -237,6 +282,7 @@ def piece_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(docs, model_file), model_file)
-    same = F.col("_decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("doc_id", F.size("_ids").alias("n_ids"), F.col("_ids").alias("ids"), same.alias("round_trip"))
+    encoded = encode_texts(docs, model_file, check=True)
+    return encoded.select(
+        "doc_id", F.size("_ids").alias("n_ids"), F.col("_ids").alias("ids"), F.col("_round_trip").alias("round_trip")
+    )
