@@ -109,3 +109,33 @@ def test_key_assignment(spark, landing, scratch):
     out = streams.key_assignment_stream(spark, path, schema, ws, registry, files_per_trigger=1)
     got = {r.natural_key: r.surrogate_id for r in out.collect()}
     assert got == {"o1": 11, "o3": 12, "o4": 13, "o5": 14, "o6": 15}
+
+
+def test_bulk_delivery_with_one_timestamp_is_sorted_in_several_parts(spark, scratch):
+    rows = spark.range(5000).selectExpr("(id * 7919) % 5000 AS _ord", "timestamp_ntz '2017-01-01 00:00:00' AS ingest_ts")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = streams.in_order(rows, ["ingest_ts", "_ord"], f"{scratch}/sorted").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r._ord for r in sorted(placed, key=lambda r: (r._part, r._row))] == list(range(5000))
+    assert len({r._part for r in placed}) > 1
+
+
+def test_keys_of_a_bulk_delivery_follow_source_order(spark, scratch):
+    schema = declared_schema("src_orders").add("_ord", LongType())
+    at = datetime(2017, 1, 1, 11)
+    rows = [line(f"o{i % 40}", "c", "created", "1/1/2017 10:00", at, 99 - i) for i in range(100)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/bulk/day0")
+    registry = TableStore(spark, f"{scratch}/bulk_registry")
+    registry.append(
+        "key_registry",
+        spark.createDataFrame([("order", "o39", 4, at)], "entity string, natural_key string, surrogate_id long, first_seen timestamp_ntz"),
+    )
+    out = streams.key_assignment_stream(spark, f"{scratch}/bulk/*", schema, f"{scratch}/bulk_ws", registry)
+    first = {}
+    for r in sorted(rows, key=lambda r: r[-1]):
+        first.setdefault(r[0], len(first))
+    wanted = [k for k in first if k != "o39"]
+    assert {r.natural_key: r.surrogate_id for r in out.collect()} == {k: 5 + i for i, k in enumerate(wanted)}
+    assert registry.facts("key_registry") == {"largest_order_id": 43}

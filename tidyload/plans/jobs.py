@@ -24,7 +24,8 @@ from tidyload.sources.staging import stage_report
 from tidyload.sources.table_store import TableStore
 
 # Sources a cleaned order line depends on, and the entities whose keys it carries.
-ITEM_SOURCES = ("src_order_items", "src_orders", "src_customers", "src_products", "src_sellers")
+KEYED_ITEM_SOURCES = ("src_order_items", "src_orders", "src_products", "src_sellers")
+ITEM_SOURCES = (*KEYED_ITEM_SOURCES, "src_customers")
 ITEM_ENTITIES = ("order", "customer", "product", "seller")
 ENTITY_TABLES = ("src_customers", "src_orders", "src_products", "src_sellers", "src_order_reviews")
 
@@ -439,7 +440,7 @@ def extend_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every staged order line with order, product and seller ids replaced by registry ids."""
-    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True, tables=ITEM_SOURCES, entities=("order", "product", "seller"))
+    etl = daily_run(spark, source_dir, "apply-keys", with_registry=True, tables=KEYED_ITEM_SOURCES, entities=("order", "product", "seller"))
     items = etl.staged("src_order_items")
     for column, entity in (("order_id", "order"), ("product_id", "product"), ("seller_id", "seller")):
         items = keys.apply_key_map(items, column, etl.key_map(entity))
@@ -449,7 +450,7 @@ def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
 # ============================================================================ operators
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines whose order, product and seller exist in their staged sources."""
-    etl = daily_run(spark, source_dir, "orphans", tables=("src_order_items", "src_orders", "src_products", "src_sellers"), staging="view")
+    etl = daily_run(spark, source_dir, "orphans", tables=KEYED_ITEM_SOURCES, staging="view")
     items = etl.staged("src_order_items")
     links = [
         ("order_id", etl.staged("src_orders"), "order_id"),

@@ -56,17 +56,17 @@ def read_json_document(
     """
     shape = shape or json_document_shape(spark, path)
     if shape == "lines":
-        df = spark.read.schema(schema).json(path)
+        df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
         return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
     if shape == "records":
-        df = spark.read.schema(schema).option("multiLine", True).json(path)
+        df = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
         return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
     if shape == "rows_by_name":
         return _numbered(_rows_by_name(spark, path, schema), schema)
     if shape != "columns":
         raise ValueError(f"unknown shape {shape!r}")
     as_columns = StructType([StructField(f.name, ArrayType(f.dataType), True) for f in schema])
-    doc = spark.read.schema(as_columns).option("multiLine", True).json(path)
+    doc = spark.read.schema(as_columns).option("multiLine", True).option("mode", "FAILFAST").json(path)
     zipped = F.arrays_zip(*[F.col(f.name) for f in schema])
     rows = doc.select(
         F.col("_metadata.file_path").alias("_file"), F.posexplode(zipped).alias("_row", "r")

@@ -13,13 +13,17 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidyload.session import list_names, read_text, write_text_atomic
 
+#: Level of folders that are never merged.
+READ_ONLY = -1
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -35,11 +39,12 @@ class TableStore:
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
     def snapshot(self, table: str, version: int | None = None) -> dict:
-        vs = self.versions(table)
-        if not vs:
-            raise KeyError(f"table {table} has no committed version in {self.root}")
-        v = vs[-1] if version is None else version
-        return json.loads(read_text(self.spark, f"{self._log_dir(table)}/{v:010d}.json"))
+        if version is None:
+            vs = self.versions(table)
+            if not vs:
+                raise KeyError(f"table {table} has no committed version in {self.root}")
+            version = vs[-1]
+        return json.loads(read_text(self.spark, f"{self._log_dir(table)}/{version:010d}.json"))
 
     def exists(self, table: str) -> bool:
         return bool(self.versions(table))
@@ -51,18 +56,40 @@ class TableStore:
     def committed(self, table: str, commit_id: str) -> bool:
         return commit_id in self.commit_parts(table)
 
-    def _commit(self, table: str, parts: list[str], operation: str, commit_id, rows) -> int:
+    def facts(self, table: str) -> dict:
+        """What the latest commits observed about the table's content, as far as it still holds."""
+        return self.snapshot(table).get("facts", {}) if self.exists(table) else {}
+
+    def _commit(
+        self,
+        table: str,
+        path: str,
+        operation: str,
+        commit_id: str | None = None,
+        rows: int | None = None,
+        replaces: Sequence[str] | None = None,
+        level: int = 0,
+        facts: dict | None = None,
+    ) -> int:
+        """Add a version in which ``path`` takes the place of the folders ``replaces`` (None: of all)."""
         vs = self.versions(table)
         v = (vs[-1] + 1) if vs else 0
-        commit_parts = self.snapshot(table, vs[-1]).get("commit_parts", {}) if vs else {}
+        last = self.snapshot(table, vs[-1]) if vs else {}
+        commit_parts = last.get("commit_parts", {})
+        if operation == "append" and commit_id is not None and commit_id in commit_parts:
+            return vs[-1]  # another attempt at the same commit was faster
         if commit_id is not None:
-            commit_parts[commit_id] = parts[-1]
+            commit_parts[commit_id] = path
+        kept = [] if replaces is None else [p for p in last.get("parts", []) if p not in set(replaces)]
+        levels = last.get("levels", {})
         doc = {
             "version": v,
             "operation": operation,
             "commit_id": commit_id,
-            "parts": parts,
+            "parts": kept + [path],
+            "levels": {p: levels[p] for p in kept if p in levels} | ({path: level} if level else {}),
             "commit_parts": commit_parts,
+            "facts": facts or {},
             "rows": rows,
             "committed_at": datetime.now(timezone.utc).isoformat(),
         }
@@ -70,11 +97,13 @@ class TableStore:
             raise RuntimeError(f"concurrent commit to {table} at version {v}")
         return v
 
-    def _write_part(self, table: str, df: DataFrame) -> tuple[str, int]:
+    def _write_part(self, table: str, df: DataFrame, observed: dict[str, Column] | None = None) -> tuple[str, dict]:
+        """Write ``df`` to a fresh folder; returns the folder and what was observed, ``rows`` among it."""
         path = f"{self.root}/{table}/part-{uuid.uuid4().hex}"
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return path, int(obs.get["rows"])
+        wanted = [F.count(F.lit(1)).alias("rows"), *[value.alias(name) for name, value in (observed or {}).items()]]
+        df.observe(obs, *wanted).write.mode("errorifexists").parquet(path)
+        return path, dict(obs.get)
 
     def write_uncommitted(self, table: str, df: DataFrame) -> str:
         """Write a data folder for ``table`` without committing it (what a crash mid-commit
@@ -86,23 +115,31 @@ class TableStore:
         """Make an existing Parquet folder version 0 of ``table`` (read-only, never rewritten)."""
         if self.exists(table):
             return self.versions(table)[-1]
-        return self._commit(table, [path], "register", None, None)
+        return self._commit(table, path, "register", level=READ_ONLY)
 
     def switch(self, table: str, path: str, commit_id: str | None = None) -> int:
         """Make a written folder the whole content of ``table``; earlier versions stay readable."""
-        return self._commit(table, [path], "switch", commit_id, None)
+        return self._commit(table, path, "switch", commit_id)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         parts = self.snapshot(table, version)["parts"]
         return self.spark.read.parquet(*parts)
 
-    def append(self, table: str, df: DataFrame, commit_id: str | None = None) -> int:
-        """Add the rows of ``df``; all-or-nothing, and idempotent per ``commit_id``."""
+    def append(
+        self, table: str, df: DataFrame, commit_id: str | None = None, observed: dict[str, Column] | None = None
+    ) -> int:
+        """Add the rows of ``df``; all-or-nothing, and idempotent per ``commit_id``.
+
+        ``observed`` names aggregates (numbers or texts) to work out during the write and to keep as
+        the table's ``facts``. One that is null, as without rows, keeps its earlier value. Any later
+        write that does not observe the same fact ends it.
+        """
         if commit_id is not None and self.exists(table) and self.committed(table, commit_id):
             return self.versions(table)[-1]
-        path, rows = self._write_part(table, df)
-        parts = self.snapshot(table)["parts"] if self.exists(table) else []
-        return self._commit(table, parts + [path], "append", commit_id, rows)
+        path, found = self._write_part(table, df, observed)
+        before = self.facts(table) if observed else {}
+        facts = {name: before.get(name) if found[name] is None else found[name] for name in observed or {}}
+        return self._commit(table, path, "append", commit_id, found["rows"], replaces=(), facts=facts)
 
     def replace(self, table: str, df: DataFrame, commit_id: str | None = None) -> int:
         """Replace the whole content with ``df``, which may read the current version.
@@ -112,8 +149,27 @@ class TableStore:
         """
         if commit_id is not None and self.exists(table) and self.committed(table, commit_id):
             return self.versions(table)[-1]
-        path, rows = self._write_part(table, df)
-        return self._commit(table, [path], "replace", commit_id, rows)
+        path, found = self._write_part(table, df)
+        return self._commit(table, path, "replace", commit_id, found["rows"])
+
+    def merge_levels(self, table: str, width: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge folders of one level into one of the next wherever ``width`` of them (at least 2) have piled up.
+
+        ``combine`` makes the merged rows from those of the folders. Small commits are merged with
+        each other, so a row is rewritten once a level and never at every merge, however large the
+        table grows. Folders made known by ``register`` stay as they are.
+        """
+        level = 0
+        while True:
+            current = self.snapshot(table)
+            levels = current.get("levels", {})
+            parts = [p for p in current["parts"] if levels.get(p, 0) == level]
+            if len(parts) < max(2, width):
+                return
+            path, found = self._write_part(table, combine(self.spark.read.parquet(*parts)))
+            level += 1
+            facts = current.get("facts")
+            self._commit(table, path, "merge", rows=found["rows"], replaces=parts, level=level, facts=facts)
 
     def compact(self, table: str, partitions: int | None = None, commit_id: str | None = None) -> int:
         """Rewrite the current version as one folder (optionally ``partitions`` files).

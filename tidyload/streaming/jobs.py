@@ -7,19 +7,16 @@ back from their sinks once the query has stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tidyload.functions.text import normalize_text
 from tidyload.functions.timestamps import parse_timestamp
-from tidyload.functions.timestamps import wall_clock_seconds
 from tidyload.operators.dedup import dedup_first
-from tidyload.operators.keys import number_rows
 from tidyload.sources.ordered import ORD
 from tidyload.sources.table_store import TableStore
 from tidyload.streaming.feeds import arrival_stream, csv_arrival_stream, drain
@@ -31,9 +28,24 @@ def _batch_commit(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
-def arrival_micros(c: str = "ingest_ts") -> F.Column:
-    """Microseconds since 1970 of a wall-clock timestamp, independent of any time zone."""
-    return (wall_clock_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c)) * 1_000_000).cast("long")
+def in_order(df: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """``df`` sorted and written below ``folder``, read back with ``_part`` and ``_row``.
+
+    Parts follow each other in the order, and rows are numbered from 0 within their part. Sorting
+    deals rows out by sampled ranges of all ``order`` columns, so a bulk delivery with a single
+    timestamp is spread over many parts if a further column tells its rows apart.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path)
+    return placed.select(
+        *df.columns, F.shiftright("_place", 33).alias("_part"), F.col("_place").bitwiseAND((1 << 33) - 1).alias("_row")
+    )
+
+
+def over_earlier_parts(aggregate: Column) -> Column:
+    """``aggregate`` over the parts before each one, in a table of one row for each part."""
+    return aggregate.over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
 
 
 # ============================================================================ first arrival
@@ -46,54 +58,36 @@ def first_arrival_stream(
     files_per_trigger: int = 128,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
-    """Pass on only the first-arriving line of each key, appending to a Parquet sink.
+    """Pass on only the first-arriving line of each key, appending to a table.
 
-    The per-key state holds one flag per key seen; the file sink commits each micro-batch
-    exactly once, so a stopped and restarted query neither loses nor repeats a line.
+    A running aggregate keeps each key's earliest line and the times of the first and the latest
+    micro-batch that had the key. Where both are equal the key is new, and its line is appended, in
+    one commit a batch. Spark fixes a batch's time before it runs, so a batch that is repeated after
+    a restart appends the same lines, once.
     """
-    sink, ck = f"{workspace}/first_arrival", f"{workspace}/_checkpoints/first_arrival"
-    arrival = list(ARRIVAL)
-
-    # Defined inside the job so that it is shipped to the Python workers by value.
-    def keep_first_arrival(_key, batches: Iterator[pd.DataFrame], state: GroupState):
-        """Emit a key's earliest line the first time the key is seen; drop later lines.
-
-        The key's lines arrive in Arrow batches; only the earliest line so far is kept, so
-        memory stays bounded however many lines one key has.
-        """
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        best = None
-        for pdf in batches:
-            head = pdf.sort_values(arrival, kind="mergesort").head(1)
-            if best is None:
-                best = head
-            else:
-                both = pd.concat([best, head], ignore_index=True)
-                best = both.sort_values(arrival, kind="mergesort").head(1)
-        if best is not None:
-            state.update((True,))
-            yield best
-
+    store, table = TableStore(spark, f"{workspace}/tables"), "first_arrival"
+    columns = [f.name for f in schema]
+    line = F.struct(*ARRIVAL, *[c for c in columns if c not in ARRIVAL])
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
-    firsts = stream.groupBy(key).applyInPandasWithState(
-        keep_first_arrival, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
+    firsts = (
+        stream.select(F.col(key).alias("_key"), line.alias("_line"), F.current_timestamp().alias("_batch"))
+        .groupBy("_key")
+        .agg(F.min("_line").alias("_line"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
     )
 
-    def start():
-        return (
-            firsts.writeStream.format("parquet")
-            .option("path", sink)
-            .option("checkpointLocation", ck)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .start()
-        )
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("_first") == F.col("_latest")).select("_line.*").select(*columns)
+        store.append(table, new, _batch_commit(batch_id))
 
-    drain(start, stop_after_batches)
-    return spark.read.schema(schema).parquet(sink)
+    drain(
+        lambda: firsts.writeStream.outputMode("update")
+        .foreachBatch(append_new)
+        .option("checkpointLocation", f"{workspace}/_checkpoints/first_arrival")
+        .trigger(availableNow=True)
+        .start(),
+        stop_after_batches,
+    )
+    return store.read(table) if store.exists(table) else spark.createDataFrame([], schema)
 
 
 # ============================================================================ latest version
@@ -112,9 +106,9 @@ def latest_version_stream(
 
     Newest means the largest (ingest_ts, ``_ord``). The table is merge-on-read: each batch
     appends its own newest line per key as one commit (named by the batch id, so a replayed
-    batch is skipped), readers take the newest line per key over all commits
-    (``read_newest``), and once ``compact_after`` commits pile up they are rewritten as one.
-    A batch therefore never rewrites the whole table.
+    batch is skipped), and readers take the newest line per key over all commits
+    (``read_newest``). Once more than ``compact_after`` commits of like size pile up they are
+    merged with each other, so no batch rewrites the whole table.
     """
     store = TableStore(spark, f"{workspace}/tables")
     keys = list(keys)
@@ -125,8 +119,7 @@ def latest_version_stream(
             return
         rows = transform(batch) if transform is not None else batch
         store.append(table, dedup_first(rows, keys, ARRIVAL, latest=True), commit_id=commit)
-        if len(store.snapshot(table)["parts"]) > compact_after:
-            store.replace(table, read_newest(store, table, keys), commit_id=f"{commit}/compact")
+        store.merge_levels(table, compact_after + 1, lambda lines: dedup_first(lines, keys, ARRIVAL, latest=True))
 
     ck = f"{workspace}/_checkpoints/{table}"
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
@@ -151,22 +144,17 @@ def latest_order_status(batch: DataFrame) -> DataFrame:
 
 
 # ============================================================================ late rows
-def _max_before(df: DataFrame, order_col: str, value_col: str, out: str, bucket_bits: int = 32) -> DataFrame:
-    """Add ``out`` = max of ``value_col`` over rows with a strictly smaller ``order_col`` (long).
-
-    Rows are bucketed by ranges of ``order_col``; a prefix maximum over the small table of
-    bucket maxima and a window inside each bucket replace a single global running window.
-    """
-    per_value = df.groupBy(order_col).agg(F.max(value_col).alias("_v"))
-    b = per_value.withColumn("_b", F.shiftright(order_col, bucket_bits))
-    bucket_max = b.groupBy("_b").agg(F.max("_v").alias("_bm"))
-    earlier_buckets = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = bucket_max.select("_b", F.max("_bm").over(earlier_buckets).alias("_pre"))
-    earlier_rows = Window.partitionBy("_b").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    per_value = b.join(prefix, "_b").select(
-        order_col, F.greatest(F.col("_pre"), F.max("_v").over(earlier_rows)).alias(out)
+def newest_event_before(rows: DataFrame, folder: str) -> DataFrame:
+    """Per distinct ``ingest_ts``: ``_seen``, the largest ``_event`` of rows with a smaller one."""
+    arrivals = rows.where(F.col("ingest_ts").isNotNull()).groupBy("ingest_ts").agg(F.max("_event").alias("_event"))
+    placed = in_order(arrivals, ["ingest_ts"], folder)
+    newest = placed.groupBy("_part").agg(F.max("_event").alias("_newest"))
+    before = newest.select("_part", over_earlier_parts(F.max("_newest")).alias("_before"))
+    earlier_rows = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each part of the sorted arrivals: never more than there are shuffle partitions.
+    return placed.join(F.broadcast(before), "_part").select(
+        "ingest_ts", F.greatest("_before", F.max("_event").over(earlier_rows)).alias("_seen")
     )
-    return df.join(per_value, order_col, "left")
 
 
 def late_row_quarantine_stream(
@@ -180,49 +168,36 @@ def late_row_quarantine_stream(
     """Route lines whose event time is behind the watermark, or missing, to a quarantine.
 
     A line's watermark is the largest event time among lines that arrived strictly earlier,
-    minus ``delay_hours``. The largest event time of finished batches is kept in a one-row
-    state table committed with each batch. Returns (main, quarantine).
+    minus ``delay_hours``. Each batch is written once, with the reason for its late lines, and the
+    largest event time so far is observed during that write. Returns (main, quarantine).
     """
-    store = TableStore(spark, f"{workspace}/tables")
+    store, table = TableStore(spark, f"{workspace}/tables"), "routed"
     cols = [f.name for f in schema]
 
     def route(batch: DataFrame, batch_id: int) -> None:
         commit = _batch_commit(batch_id)
-        if store.exists("watermark_state") and store.committed("watermark_state", commit):
+        if store.committed(table, commit):
             return
-        prev = None
-        if store.exists("watermark_state"):
-            prev = store.read("watermark_state").collect()[0]["max_event"]
-        rows = batch.withColumn("_event", parse_timestamp("order_purchase_timestamp")).withColumn(
-            "_arrival", arrival_micros()
-        )
-        rows = _max_before(rows, "_arrival", "_event", "_seen")
-        seen = F.col("_seen")
-        if prev is not None:
-            # Wall-clock text back into Spark: no time zone can shift it.
-            seen = F.greatest(seen, F.lit(prev.isoformat(sep=" ")).cast("timestamp_ntz"))
-        mark = seen - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
-        reason = (
-            F.when(F.col("_event").isNull(), F.lit("no_event_time"))
-            .when(mark.isNotNull() & (F.col("_event") < mark), F.lit("late"))
+        # Wall-clock text back into Spark: no time zone can shift it.
+        newest = F.lit(store.facts(table).get("newest_event")).cast("timestamp_ntz")
+        rows = batch.withColumn("_event", parse_timestamp("order_purchase_timestamp"))
+        seen = rows.join(newest_event_before(rows, f"{workspace}/arrivals"), "ingest_ts", "left")
+        mark = F.greatest("_seen", newest) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+        reason = F.when(F.col("_event").isNull(), "no_event_time").when(F.col("_event") < mark, "late")
+        routed = seen.select(*cols, "_event", reason.alias("reason"))
+        store.append(
+            table, routed, commit, observed={"newest_event": F.max(F.greatest("_event", newest)).cast("string")}
         )
-        routed = rows.withColumn("reason", reason)
-        store.append("quarantine", routed.where("reason IS NOT NULL").select(*cols, "reason"), commit)
-        store.append("main", routed.where("reason IS NULL").select(*cols), commit)
-        new_max = batch.agg(F.max(parse_timestamp("order_purchase_timestamp"))).collect()[0][0]
-        best = max([v for v in (prev, new_max) if v is not None], default=None)
-        state = spark.createDataFrame([(best,)], "max_event timestamp_ntz")
-        store.replace("watermark_state", state, commit)
-
-    ck = f"{workspace}/_checkpoints/late"
+
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
     drain(
         lambda: stream.writeStream.foreachBatch(route)
-        .option("checkpointLocation", ck)
+        .option("checkpointLocation", f"{workspace}/_checkpoints/late")
         .trigger(availableNow=True)
         .start()
     )
-    return store.read("main"), store.read("quarantine")
+    routed = store.read(table)
+    return routed.where("reason IS NULL").select(*cols), routed.where("reason IS NOT NULL").select(*cols, "reason")
 
 
 # ============================================================================ null profile
@@ -275,34 +250,39 @@ def key_assignment_stream(
 
     Per micro-batch: the first arrival of each key in the batch, minus keys the registry
     already holds, numbered after the registry's largest id by arrival (ingest_ts, then
-    ``_ord``), appended to the registry in a commit named by the batch id. Returns the keys
-    added by the stream.
+    ``_ord``), appended to the registry in a commit named by the batch id. The largest id is kept
+    with each commit, and the registry's key column is matched against the batch without being
+    shuffled while the batch is small. Returns the keys added by the stream.
     """
-    reg_table = "key_registry"
+    reg_table, top_fact = "key_registry", f"largest_{entity}_id"
 
     def assign(batch: DataFrame, batch_id: int) -> None:
         commit = f"stream-{entity}-{_batch_commit(batch_id)}"
         if registry.committed(reg_table, commit):
             return
         reg = registry.read(reg_table).where(F.col("entity") == entity)
-        top = reg.agg(F.max("surrogate_id")).collect()[0][0]
-        start = (top if top is not None else -1) + 1
-        firsts = dedup_first(batch.where(F.col(key).isNotNull()), [key], ARRIVAL).select(
-            F.col(key).alias("natural_key"), arrival_micros().alias("_arrival"), ORD, "ingest_ts"
+        top = registry.facts(reg_table).get(top_fact)
+        if top is None:
+            top = reg.agg(F.max("surrogate_id")).first()[0]
+        start = 0 if top is None else top + 1
+        lines = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("natural_key"), *ARRIVAL)
+        known = reg.select("natural_key").join(lines.select("natural_key"), "natural_key", "left_semi")
+        new = dedup_first(lines, ["natural_key"], ARRIVAL).join(known, "natural_key", "left_anti")
+        placed = in_order(new, ARRIVAL, f"{workspace}/new_keys")
+        sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+        # One row for each part of the sorted keys: never more than there are shuffle partitions.
+        offsets = F.broadcast(
+            sizes.select("_part", F.coalesce(over_earlier_parts(F.sum("_n")), F.lit(0)).alias("_offset"))
         )
-        new = firsts.join(reg.select("natural_key"), "natural_key", "left_anti")
-        numbered = number_rows(new, "_arrival", "surrogate_id", start, tie_breakers=(ORD,), bucket_bits=36)
         first_seen_type = dict(reg.dtypes).get("first_seen", "timestamp_ntz")
-        registry.append(
-            reg_table,
-            numbered.select(
-                F.lit(entity).alias("entity"),
-                "natural_key",
-                "surrogate_id",
-                F.col("ingest_ts").cast(first_seen_type).alias("first_seen"),
-            ),
-            commit,
+        numbered = placed.join(offsets, "_part").select(
+            F.lit(entity).alias("entity"),
+            "natural_key",
+            (F.lit(start) + F.col("_offset") + F.col("_row")).cast("long").alias("surrogate_id"),
+            F.col("ingest_ts").cast(first_seen_type).alias("first_seen"),
         )
+        registry.append(reg_table, numbered, commit, observed={top_fact: F.max("surrogate_id")})
+        registry.merge_levels(reg_table, 16, lambda entries: entries)
 
     ck = f"{workspace}/_checkpoints/keys_{entity}"
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
