@@ -63,6 +63,7 @@ def test_permutation_hits_every_value_once():
         ("4111 1111 1111 1111", r"4\d{3}( \d{4}){3}"),
         ("+1 (988) 555-2485", r"\+1 \([2-9]\d\d\) [2-9]\d\d-\d{4}"),
         ("55.63.178.142", r"\d+(\.\d+){3}"),
+        ("233.254.104.120", r"\d+(\.\d+){3}"),
         ("someone.42@mail.example.com", r"[a-z]{7}\.\d\d@mail\.example\.com"),
         ("DE89 3704 0044 0532 0130 00", r"DE\d\d( \d{4}){4} \d\d"),
         ("078-05-1120", r"\d{3}-\d\d-\d{4}"),

@@ -110,10 +110,11 @@ def social_security(found: str, key: bytes) -> str | None:
 
 
 def network_address(found: str, key: bytes) -> str | None:
+    """Addresses of all classes; log lines and forged headers also hold multicast and reserved ones."""
     octets = [int(x) for x in found.split(".")]
-    if max(octets) > 255 or not 1 <= octets[0] <= 223 or any(x != str(int(x)) for x in found.split(".")):
+    if max(octets) > 255 or not octets[0] or any(x != str(int(x)) for x in found.split(".")):
         return None
-    moved = mix([octets[0] - 1, *octets[1:]], [223, 256, 256, 256], key, "ip")
+    moved = mix([octets[0] - 1, *octets[1:]], [255, 256, 256, 256], key, "ip")
     return ".".join(map(str, [moved[0] + 1, *moved[1:]]))
 
 
