@@ -37,6 +37,17 @@ def test_main_text_of_odd_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("outer", ["article", "main", "div", "main><article", "article><div"])
+@pytest.mark.parametrize("paragraphs", [1, 60])
+def test_main_text_keeps_what_stands_around_a_long_body(outer, paragraphs):
+    body = [f"Paragraph {i}, with words, and more words, {'so that it is long ' * 15}end." for i in range(paragraphs)]
+    page = f"""<body><div><a href=/a>Other page</a> <a href=/b>One more</a></div><{outer}><h1><a href=/>Title</a></h1><p>Lead</p>
+    Loose words<div><div>{"".join(f"<p>{p}</p>" for p in body)}</div><div><p>Part two</p></div></div><ul><li>Point</ul>
+    <blockquote>Quote</blockquote><section><h2>Short</h2><p>Section</p></section><p>End</p></{outer.split("><")[0]}>"""
+    around = ["Point", "Quote", "Short", "Section", "End"]
+    assert main_text(page).split("\n") == ["Title", "Lead", "Loose words", *body, "Part two", *around]
+
+
 def test_preferences_share_their_prompt(spark):
     a, b, c = ("user", "hi"), ("assistant", "yes"), ("assistant", None)
     rows = [(1, [a, b, a, b], [a, b, a, c]), (2, [a, b], [a, b]), (3, None, [b]), (4, [a, b], [a]), (5, [], [])]

@@ -2,8 +2,10 @@
 
 Each paragraph earns points for its length and its commas and passes them on to the elements
 around it, less to those further up. An element's points are discounted by the share of its text
-that stands in links. The best element is the article; siblings that score close to it are kept
-with it. Elements whose tag, role, class or id marks them as menus, headers, footers, sidebars,
+that stands in links. The best element is the body of the article, which is all of the article
+element around it, if there is one. Titles, leads, lists and closing words often stand outside of
+the body, so what stands around it stays too, unless it is mostly links; a main element ends the
+surroundings. Elements whose tag, role, class or id marks them as menus, headers, footers, sidebars,
 notices, adverts, forms or reader comments are left out wherever they stand.
 
 Null and empty pages have an empty text. Broken markup is read as browsers do: a new block ends
@@ -40,6 +42,8 @@ ENDED_BY_LIKE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td
 SHARES = (1.0, 0.5, 1 / 3, 0.25)
 ARTICLE_POINTS = {"article": 25.0, "main": 15.0}
 SIBLING_SHARE = 0.2
+#: Parts around the article with a larger share of their text in links are lists of other pages.
+MOST_LINKED = 0.5
 
 
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
@@ -129,14 +133,18 @@ class PageTree(HTMLParser):
                 self.linked += len(data)
 
 
-def chosen_elements(tree: PageTree) -> set[int]:
-    """The best-scoring element and its siblings that come close."""
+def is_heading(tag: str) -> bool:
+    return tag[0] == "h" and tag[1:].isdigit()
+
+
+def chosen_elements(tree: PageTree) -> tuple[set[int], set[int]]:
+    """The elements that are kept whole, and those around them of which only loose text is."""
     n = len(tree.tags)
     points, chars, linked = [0.0] * n, [0] * n, [0] * n
     for holder, text, in_links in tree.blocks:
         chars[holder] += len(text)
         linked[holder] += in_links
-        if tree.tags[holder][0] == "h" and tree.tags[holder][1:].isdigit():
+        if is_heading(tree.tags[holder]):
             continue
         earned = 1 + text.count(",") + min(len(text) / 100, 3)
         above = holder if tree.tags[holder] in ("div", "section", "article", "main", "body") else tree.parents[holder]
@@ -153,8 +161,18 @@ def chosen_elements(tree: PageTree) -> set[int]:
         for p, tag, link, c in zip(points, tree.tags, linked, chars)
     ]
     best = max(range(n), key=scores.__getitem__)
-    near = {i for i in range(1, n) if tree.parents[i] == tree.parents[best] and scores[i] > SIBLING_SHARE * scores[best]}
-    return near | {best}
+    path = [best]
+    while path[-1]:
+        path.append(tree.parents[path[-1]])
+    path = path[max((k for k, i in enumerate(path) if tree.tags[i] == "article"), default=0) :]
+    end = max((k for k, i in enumerate(path) if tree.tags[i] == "main"), default=len(path))
+    around, chosen = set(path[1 : end + 1]), {path[0]}
+    for i in set(range(1, n)).difference(path):
+        if tree.parents[i] in around and (is_heading(tree.tags[i]) or linked[i] <= MOST_LINKED * chars[i]):
+            chosen.add(i)
+        elif tree.parents[i] == tree.parents[path[0]] and scores[i] > SIBLING_SHARE * scores[best]:
+            chosen.add(i)
+    return chosen, around
 
 
 def main_text(page: str | None) -> str:
@@ -166,11 +184,16 @@ def main_text(page: str | None) -> str:
     if not tree.blocks:
         return ""
     kept = [False] * len(tree.tags)
-    for i in chosen_elements(tree):
+    chosen, around = chosen_elements(tree)
+    for i in chosen:
         kept[i] = True
     for i in range(1, len(kept)):
         kept[i] = kept[i] or kept[tree.parents[i]]
-    return "\n".join(text for holder, text, _ in tree.blocks if kept[holder])
+    return "\n".join(
+        text
+        for holder, text, in_links in tree.blocks
+        if kept[holder] or holder in around and in_links <= MOST_LINKED * len(text)
+    )
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
