@@ -80,6 +80,16 @@ def test_permutation_hits_every_value_once():
         ("078-05-1120", r"\d{3}-\d\d-\d{4}"),
         ("2020-02-29", r"\d{4}-\d\d-\d\d"),
         ("3 March 1985", r"\d+ [A-Z][a-z]+ \d{4}"),
+        ("March 5, 1984", r"[A-Z][a-z]+ \d+, \d{4}"),
+        ("MAR 05 1984", r"[A-Z]{3} \d\d \d{4}"),
+        ("June 1st, 1984", r"[A-Z][a-z]+ \d+(st|nd|rd|th), \d{4}"),
+        ("05/Mar/1984", r"\d\d/[A-Z][a-z]{2}/\d{4}"),
+        ("5. März 1984", r"\d+\. [A-Z][a-zä]+ \d{4}"),
+        ("1er août 1984", r"\d+(er)? [a-zéû]+ \d{4}"),
+        ("5 de marzo de 1984", r"\d+ de [a-z]+ de \d{4}"),
+        ("1984-03-05T10:00", r"\d{4}-\d\d-\d\dT10:00"),
+        ("2221 0000 0000 0009", r"2[2-7]\d\d( \d{4}){3}"),
+        ("2720990000000007", r"2[2-7]\d{14}"),
     ],
 )
 def test_pseudonyms_keep_the_form(value, form):
@@ -89,6 +99,28 @@ def test_pseudonyms_keep_the_form(value, form):
     assert pseudonyms.pseudonymise(text, KEY)[1] == 1  # still passes the checks of its kind
 
 
+def test_a_day_moves_alike_in_all_notations():
+    written = ["1984-03-05", "1984-03-05T10:00:00Z", "5.3.1984", "3/5/1984", "March 5, 1984", "5th of March 1984", "5-Mar-1984"]
+    written += ["5. März 1984", "5 mars 1984", "5 de marzo de 1984", "5 mar. 1984", "le 5 MARS 1984"]
+    moved = pseudonyms.moved_day(1984, 3, 5, KEY)
+    for value in written:
+        text, n = pseudonyms.pseudonymise(value, KEY)
+        assert n == 1 and str(moved.year) in text and re.search(rf"(?<!\d)0?{moved.day}(?!\d)", text), (value, text)
+
+
+def test_every_month_name_is_read_as_its_month():
+    for language, names in pseudonyms.MONTHS:
+        for month, name in enumerate(names, 1):
+            expected = pseudonyms.moved_day(2001, month, 17, KEY)
+            text, n = pseudonyms.pseudonymise(f"17 {name} 2001", KEY)
+            assert n == 1 and text.startswith(f"{expected.day} ") and text.endswith(f" {expected.year}"), (language, name)
+
+
+@pytest.mark.parametrize("text", ["2220 9999 9999 9991", "2721 0000 0000 0004", "31 April 1984", "Mayor 5, 1984", "/2019/03/05/a"])
+def test_what_only_looks_like_a_card_or_date_stays(text):
+    assert pseudonyms.pseudonymise(text, KEY) == (text, 0)
+
+
 @pytest.mark.parametrize("text", ["4111 1111 1111 1112", "999.1.1.1", "2021-02-29", "1234567", "000-12-3456", "", "plain"])
 def test_other_numbers_stay(text):
     assert pseudonyms.pseudonymise(text, KEY) == (text, 0)

@@ -9,6 +9,9 @@ document they stand in and however they are punctuated, and nobody can undo it w
 Numbers are only replaced if they pass the checks of their kind: check digits of cards and bank
 accounts, ranges of phone and social security numbers, octets and calendar days. Other digits and
 all other text stay as they are. Null texts stay null.
+
+Dates are full days with a year of four digits, in numbers or with the month's name in English,
+German, French or Spanish, in full or short. A time of day after a date stays.
 """
 
 from __future__ import annotations
@@ -27,7 +30,29 @@ from pyspark.sql.functions import pandas_udf
 KEY_SETTING = "spark.tidyload.pseudonymKey"
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049  # up to 2099-12-31
-MONTHS = "January February March April May June July August September October November December".split()
+#: Ways to write the months, by language. A name that stands in several is read by the first that fits.
+MONTHS = [
+    (language, names.split())
+    for language, names in (
+        ("en", "January February March April May June July August September October November December"),
+        ("en", "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"),
+        ("en", "Jan Feb Mar Apr May Jun Jul Aug Sept Oct Nov Dec"),
+        ("de", "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"),
+        ("de", "Jänner Februar Maerz April Mai Juni Juli August September Oktober November Dezember"),
+        ("de", "Jan Feb Mär Apr Mai Jun Jul Aug Sep Okt Nov Dez"),
+        ("de", "Jan Feb Mrz Apr Mai Jun Jul Aug Sept Okt Nov Dez"),
+        ("fr", "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"),
+        ("fr", "janvier fevrier mars avril mai juin juillet aout septembre octobre novembre decembre"),
+        ("fr", "janv févr mars avr mai juin juil août sept oct nov déc"),
+        ("fr", "janv fevr mars avr mai juin juil aout sept oct nov dec"),
+        ("es", "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"),
+        ("es", "enero febrero marzo abril mayo junio julio agosto setiembre octubre noviembre diciembre"),
+        ("es", "ene feb mar abr may jun jul ago sep oct nov dic"),
+        ("es", "ene feb mar abr may jun jul ago sept oct nov dic"),
+    )
+]
+MONTH_NAMES = {form(name) for _, names in MONTHS for name in names for form in (str.lower, str.capitalize, str.upper)}
+MONTH = f"(?:{'|'.join(sorted(MONTH_NAMES, key=lambda name: (-len(name), name)))})"
 
 
 @lru_cache(maxsize=100_000)
@@ -70,12 +95,18 @@ def luhn_digit(digits: str) -> str:
 
 
 def card(found: str, key: bytes) -> str | None:
-    """Card numbers keep their first digit and their length."""
+    """Card numbers keep their first digit and their length; those with a 2 start with 2221 to 2720."""
     digits = re.sub("[^0-9]", "", found)
-    if not 13 <= len(digits) <= 19 or digits[0] not in "3456" or luhn_digit(digits[:-1]) != digits[-1]:
+    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
+        return None
+    if digits[0] in "3456":
+        middle = mix([int(d) for d in digits[1:-1]], [10] * (len(digits) - 2), key, "card")
+        body = digits[0] + "".join(map(str, middle))
+    elif len(digits) == 16 and 2221 <= int(digits[:4]) <= 2720:
+        start, *middle = mix([int(digits[:4]) - 2221, *map(int, digits[4:-1])], [500] + [10] * 11, key, "card")
+        body = str(start + 2221) + "".join(map(str, middle))
+    else:
         return None
-    middle = mix([int(d) for d in digits[1:-1]], [10] * (len(digits) - 2), key, "card")
-    body = digits[0] + "".join(map(str, middle))
     return put_digits(found, body + luhn_digit(body))
 
 
@@ -145,36 +176,62 @@ def mail_address(found: str, key: bytes) -> str | None:
     return "".join(out) + "@" + domain
 
 
+def moved_day(year: int, month: int, day: int, key: bytes) -> date | None:
+    """Another day of 1900 to 2099; none for days that are not in the calendar or outside these years."""
+    try:
+        place = (date(year, month, day) - FIRST_DAY).days
+    except ValueError:
+        return None
+    return FIRST_DAY + timedelta(permute(place, DAYS, key, "date")) if 0 <= place < DAYS else None
+
+
 def calendar_day(found: str, key: bytes) -> str | None:
-    """Dates move within 1900 to 2099 and keep their notation and zero padding."""
+    """Dates in numbers keep their notation and zero padding."""
     numbers = re.findall("[0-9]+", found)
-    name = re.search("[A-Za-z]+", found)
-    if name:
-        month = MONTHS.index(name[0].capitalize()) + 1
-        year, day = int(numbers[1]), int(numbers[0])
-    elif len(numbers[0]) == 4:
+    year_first = len(numbers[0]) == 4
+    if year_first:
         year, month, day = map(int, numbers)
     else:
         first, second, year = map(int, numbers)
-        month_first = "/" in found and first <= 12
+        month_first = first <= 12 if "/" in found else "-" in found and second > 12
         month, day = (first, second) if month_first else (second, first)
-    try:
-        place = (date(year, month, day) - FIRST_DAY).days
-    except ValueError:
-        return None
-    if not 0 <= place < DAYS:
+    moved = moved_day(year, month, day, key)
+    if moved is None:
         return None
-    moved = FIRST_DAY + timedelta(permute(place, DAYS, key, "date"))
-    if name:
-        parts = [moved.day, moved.year]
-    elif len(numbers[0]) == 4:
+    if year_first:
         parts = [moved.year, moved.month, moved.day]
     else:
         parts = [moved.month, moved.day, moved.year] if month_first else [moved.day, moved.month, moved.year]
     padded = any(n[0] == "0" for n in numbers) or all(len(n) > 1 for n in numbers)
     following = iter(f"{p:02d}" if padded else str(p) for p in parts)
-    text = re.sub("[0-9]+", lambda _: next(following), found)
-    return text.replace(name[0], MONTHS[moved.month - 1]) if name else text
+    return re.sub("[0-9]+", lambda _: next(following), found)
+
+
+def month_names(name: str, language: str) -> list[str]:
+    """The names of all months, written as ``name`` is; those of ``language`` if it has the name."""
+    fitting = [(lang, names) for lang, names in MONTHS if name.lower() in map(str.lower, names)]
+    names = next((names for lang, names in fitting if lang == language), fitting[0][1])
+    form = str.upper if name.isupper() else str.lower if name.islower() else str.capitalize
+    return [form(n) for n in names]
+
+
+def named_day(found: str, key: bytes) -> str | None:
+    """Dates with the month's name keep their order, language and short or full name."""
+    (day, suffix), (year, _) = re.findall(r"([0-9]+)(st|nd|rd|th|ST|ND|RD|TH|er|\.|º)?", found)
+    name = re.search(rf"(?<![^\W\d_]){MONTH}(?![^\W\d_])", found)[0]
+    language = {".": "de", "er": "fr", "º": "es"}.get(suffix, "es" if re.search(r"\bdel?\b", found) else "en")
+    names = month_names(name, language)
+    moved = moved_day(int(year), [n.lower() for n in names].index(name.lower()) + 1, int(day), key)
+    if moved is None:
+        return None
+    if suffix.lower() in ("st", "nd", "rd", "th"):
+        ending = "th" if moved.day in (11, 12, 13) else {1: "st", 2: "nd", 3: "rd"}.get(moved.day % 10, "th")
+        suffix = ending.upper() if suffix.isupper() else ending
+    elif suffix == "er" and moved.day > 1:
+        suffix = ""
+    new = {name: names[moved.month - 1], year: str(moved.year)}
+    new_day = (f"{moved.day:02d}" if day[0] == "0" else str(moved.day)) + suffix
+    return re.sub(rf"{year}|(?<![^\W\d_]){name}(?![^\W\d_])|[0-9]+(?:[a-zA-Z]{{2}}|\.|º)?", lambda m: new.get(m[0], new_day), found)
 
 
 #: Kinds in the order in which they are tried at each place of a text.
@@ -182,13 +239,23 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail_address),
     "iban": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
     "date": (
-        r"(?<![\w.-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}"
-        rf"|[0-9]{{1,2}} (?:{'|'.join(MONTHS)}) [0-9]{{4}})(?![\w-])",
+        r"(?<![\w.-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|(?<!/)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}(?!/)"
+        r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4})"
+        r"(?:(?![\w-])|(?=[Tt][0-9]{2}))",
         calendar_day,
     ),
+    "day_month": (
+        r"(?<![\w.-])[0-9]{1,2}(?:st|nd|rd|th|ST|ND|RD|TH|er|\.|º)?(?:\s{0,3}[/-]|\s{1,3}|(?<=\.))(?:(?:de|of)\s{1,3})?"
+        rf"{MONTH}\.?,?(?:\s{{1,3}}|[/-])(?:del?\s{{1,3}})?[0-9]{{4}}(?![\w-])",
+        named_day,
+    ),
+    "month_day": (
+        rf"\b{MONTH}(?:\.?\s{{1,3}}|[/-])[0-9]{{1,2}}(?:st|nd|rd|th|ST|ND|RD|TH)?(?:,?\s{{1,3}}|[,/-])[0-9]{{4}}(?![\w-])",
+        named_day,
+    ),
     "ip": (r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w)", network_address),
     "ssn": (r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", social_security),
-    "card": (r"(?<![\w-])[3-6][0-9]{3}(?:[ -]?[0-9]){9,15}(?![\w-])", card),
+    "card": (r"(?<![\w-])[2-6][0-9]{3}(?:[ -]?[0-9]){9,15}(?![\w-])", card),
     "phone": (r"(?<![\w+-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])", phone),
     "phone_abroad": (r"(?<!\w)\+[0-9]{1,3}(?:[ ./-]?\(?[0-9]{1,5}\)?){2,6}(?![\w-])", international_phone),
 }
