@@ -1,5 +1,6 @@
 """Quality rules, URL filter, near duplicates and decontamination against plain versions of the same rules."""
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -132,6 +133,29 @@ def test_benchmark_passages_are_found_through_changed_words(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("length", range(1, 15))
+def test_short_benchmark_items_are_found_with_any_words_replaced(length):
+    rng = random.Random(length)
+    items = [" ".join(f"w{length}x{i}" for i in range(length)), words(rng, 30), "", "one more"]
+    index = decontamination.SeedIndex(items)
+    for replaced in range(length // 5 + 2):
+        for places in itertools.combinations(range(length), replaced):
+            copy = ["other" if i in places else w for i, w in enumerate(items[0].split())]
+            found = index.leaks([words(rng, 7), f"{words(rng, 6)} {' '.join(copy)}, {words(rng, 6)}", " ".join(copy)])
+            leak = replaced <= length // 5
+            assert found == ([(1, 0, 6, length - replaced), (2, 0, 0, length - replaced)] if leak else []), places
+
+
+def test_short_benchmark_items_in_a_table(spark):
+    texts = ["Who wrote Faust?", "When did the long war end?", "the long war", None]
+    bench = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(1, "Quiz: who wrote Faust? Who wrote faust?"), (2, "when did the last war end"), (3, "who wrote it"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {tuple(r) for r in decontamination.find_leaks(docs, bench).collect()}
+    assert found == {(1, 0, 1, 3), (2, 1, 0, 5)}
+    assert {r["doc_id"] for r in decontamination.drop_leaks(docs, bench).collect()} == {3, 4}
+
+
 def test_urls(spark):
     cases = {
         "http://A.Example.org/en/12?q": ("a.example.org", "/en/12", "example.org/en/1", "block"),

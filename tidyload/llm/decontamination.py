@@ -7,15 +7,20 @@ around it are compared: 16 in a row (or the whole item, if it is shorter), of wh
 must be equal, count as a leak. Of 16 words, any two may be replaced, and nearly any three.
 
 The benchmark is read in blocks of bounded size, each sent to all tasks once, so the texts are
-never shuffled. Words are compared in lower case without the punctuation around them. Items with
-fewer words than a seed spans are too short to tell a leak from chance and are not searched for.
-Items with the same words count as one, under their least id. Null texts have no words.
+never shuffled. Words are compared in lower case without the punctuation around them.
+
+Items of up to 12 words have seeds as long as themselves, which together allow for every choice of
+words that may be replaced: two from 10 words, one from 5, none below. So an item of one or two
+words is found in every text that holds them; a benchmark should not list bare words as items.
+Items with the same text count as one, under their least id. Null texts have no words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +32,8 @@ from tidyload.llm.shared import Remembered, slices, written
 
 #: Words looked at (1) and ignored (0). Together they hit any 16 words of which two were replaced.
 SEEDS = ("1000011111", "1010101011", "1100011101", "1110010011")
-SPAN = 10
+#: Items of up to so many words have seeds of their own.
+SHORT = 12
 OVERLAP = 16
 LEAST_EQUAL = 0.8
 #: Benchmark characters in one block; bounds what is sent to each task.
@@ -56,8 +62,8 @@ def hashed_texts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
-    """One hash per window of ``SPAN`` words, of the words that the seed looks at."""
-    n = max(0, len(words) - SPAN + 1)
+    """One hash per window as long as the seed, of the words that the seed looks at."""
+    n = max(0, len(words) - len(seed) + 1)
     out = np.full(n, int(seed, 2), dtype=np.uint64)
     for place in (i for i, looked_at in enumerate(seed) if looked_at == "1"):
         out = (out ^ words[place : place + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -65,17 +71,39 @@ def seed_hashes(words: np.ndarray, seed: str) -> np.ndarray:
     return out
 
 
+def short_seeds(length: int) -> list[str]:
+    """Seeds for items of ``length`` words; whichever words may be replaced, one seed ignores them all.
+
+    The words are dealt into groups, and each seed ignores as many groups as words may be replaced.
+    """
+    replaced = length - math.ceil(LEAST_EQUAL * length)
+    groups = length if replaced < 2 else 5
+    ignored = combinations(range(groups), replaced)
+    return ["".join("0" if i % groups in some else "1" for i in range(length)) for some in ignored]
+
+
 class SeedIndex:
     """The seeds of one block of benchmark items, ready to be joined with texts."""
 
     def __init__(self, texts: list[str]) -> None:
         self.words, self.starts = hashed_texts(texts)
-        hashes, places = [], []
-        for seed in SEEDS:
-            found = seed_hashes(self.words, seed)
-            at = np.flatnonzero(self._inside(np.arange(len(found)), self.starts))
-            hashes.append(found[at])
-            places.append(at)
+        lengths = np.diff(self.starts)
+        hashes, places, self.seeds = [], [], []
+        if (lengths > SHORT).any() or not lengths.any():
+            self.seeds += SEEDS
+            for seed in SEEDS:
+                found = seed_hashes(self.words, seed)
+                at = np.arange(len(found))
+                at = at[self._inside(at, self.starts, seed)]
+                at = at[lengths[np.searchsorted(self.starts, at, side="right") - 1] > SHORT]
+                hashes.append(found[at])
+                places.append(at)
+        for length in range(1, SHORT + 1):
+            at = self.starts[:-1][lengths == length]
+            for seed in short_seeds(length) if len(at) else []:
+                self.seeds.append(seed)
+                hashes.append(seed_hashes(self.words, seed)[at])
+                places.append(at)
         joined = np.concatenate(hashes)
         order = np.argsort(joined, kind="stable")
         self.hashes, self.places = joined[order], np.concatenate(places)[order]
@@ -83,24 +111,27 @@ class SeedIndex:
         self.seen[self.hashes >> np.uint64(42)] = True
 
     @staticmethod
-    def _inside(at: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Whether the windows that begin at these places end in the same text."""
-        return at + SPAN <= starts[np.searchsorted(starts, at, side="right")]
+    def _inside(at: np.ndarray, starts: np.ndarray, seed: str) -> np.ndarray:
+        """Whether the seed's windows that begin at these places end in the same text."""
+        return at + len(seed) <= starts[np.searchsorted(starts, at, side="right")]
 
     def alignments(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Distinct (text, item, shift): places in the texts less places in the items."""
         out = []
-        for seed in SEEDS:
+        for seed in self.seeds:
             hashes = seed_hashes(words, seed)
             at = np.flatnonzero(self.seen[hashes >> np.uint64(42)])
-            at = at[self._inside(at, starts)] if len(at) else at
+            at = at[self._inside(at, starts, seed)] if len(at) else at
             low, high = (np.searchsorted(self.hashes, hashes[at], side=s) for s in ("left", "right"))
             n = high - low
             at, first = np.repeat(at, n), np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) if len(n) else low
             place = self.places[first + np.arange(len(at))]
             text = np.searchsorted(starts, at, side="right") - 1
             item = np.searchsorted(self.starts, place, side="right") - 1
-            out.append(np.stack([text, item, at - place], axis=1))
+            found = np.stack([text, item, at - place], axis=1)
+            if "0" not in seed:  # all words are equal, so no later place is better than the first
+                found = found[np.unique(found[:, :2], axis=0, return_index=True)[1]]
+            out.append(found)
         return np.unique(np.concatenate(out), axis=0)
 
     def leaks(self, texts: list[str | None]) -> list[tuple[int, int, int, int]]:
