@@ -168,6 +168,12 @@ def test_urls(spark):
         "https://free.net/free/": ("free.net", "/free/", None, "allow"),
         "https://free.net/cheap-things#top": ("free.net", "/cheap-things", None, "block"),
         "no address, casino": ("", "", None, "allow"),
+        "https://a.net/search?q=porn": ("a.net", "/search", None, "block"),
+        "https://a.net/search?q=free%20porn#top": ("a.net", "/search", None, "block"),
+        "https://a.net/search?q=cheap+pills": ("a.net", "/search", None, "block"),
+        "https://a.net/news?track=1&x=20": ("a.net", "/news", None, "allow"),
+        "www.Casino.net/best offers": ("", "", None, "block"),
+        "/search?q=porn": ("", "", None, "block"),
         None: ("", "", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "kept") for u in cases], "url string, _host string")

@@ -3,15 +3,18 @@
 A rule names a host, with all its subdomains, and the start of a path; the longest fitting rule
 decides. Addresses without a rule are searched for the terms of two lists in one pass of an
 Aho-Corasick automaton. A term counts where no letter or digit touches it. One strict term
-blocks an address, and so do several different soft terms. Terms are sought in the host and path;
-what a query string carries says little about a page.
+blocks an address, and so do several different soft terms. Terms are sought in the whole address,
+with percent signs decoded; a soft term that only names a parameter, as in ``?track=1``, does not count.
 
-Null addresses and those without ``://`` have an empty host and path, so they are allowed.
+Null addresses and those without ``://`` have an empty host and path, so no rule fits them. Prose,
+which begins with a bare word and a space, is no address and is allowed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -37,6 +40,8 @@ RULES = (
     ("block", "com/de/"),
 )
 
+PROSE = re.compile(r"\s*[^\s./?#:]+\s")
+
 
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the path, query or fragment, with A-Z lower-cased."""
@@ -71,16 +76,19 @@ def vocabulary_verdict(
                 terms.add_word(word, (word, weight))
         terms.make_automaton()
 
-        def blocked(text: str) -> bool:
-            hits = {}
+        def blocked(address: str | None) -> bool:
+            if not address or PROSE.match(address):
+                return False
+            text, hits = unquote(address).lower(), {}
             for end, (word, weight) in terms.iter(text):
                 before, after = text[end - len(word) : end - len(word) + 1], text[end + 1 : end + 2]
-                if not (end >= len(word) and before.isalnum()) and not after.isalnum():
+                names_parameter = after == "=" and weight < soft_needed
+                if not (end >= len(word) and before.isalnum()) and not after.isalnum() and not names_parameter:
                     hits[word] = weight
             return sum(hits.values()) >= soft_needed
 
         for batch in batches:
-            yield batch.str.lower().map(lambda text: "block" if blocked(text) else "allow")
+            yield batch.map(lambda text: "block" if blocked(text) else "allow")
 
     return verdict(address)
 
@@ -95,7 +103,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[tuple[str, str],
     found = split.withColumns(
         {
             "_fit": fitting_rule(F.col("_host"), F.col("_path"), rules),
-            "_by_terms": vocabulary_verdict(F.concat("_host", "_path")),
+            "_by_terms": vocabulary_verdict(F.coalesce(F.col(url), F.lit(""))),
         }
     )
     return found.select(
