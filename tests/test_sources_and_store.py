@@ -118,17 +118,13 @@ def test_compact_keeps_content(spark, scratch):
     assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2]
 
 
-def test_small_commits_merge_with_each_other(spark, scratch):
-    store = TableStore(spark, f"{scratch}/levels")
-    spark.range(100, 103).write.parquet(f"{scratch}/given")
-    store.register("t", f"{scratch}/given")
-    for i in range(9):
-        store.append("t", spark.range(i, i + 1), commit_id=f"c{i}", observed={"top": F.max("id")})
-        store.merge_levels("t", 3, lambda rows: rows)
-    latest = store.snapshot("t")
-    # Nine commits became three of the first level and then one of the second; the given folder stays.
-    assert latest["parts"][0] == f"{scratch}/given" and len(latest["parts"]) == 2
-    assert sorted(r.id for r in store.read("t").collect()) == [*range(9), 100, 101, 102]
-    assert store.facts("t") == {"top": 8} and store.committed("t", "c0")
-    store.append("t", spark.range(50, 51))
-    assert store.facts("t") == {}
+def test_facts_describe_rows_before_they_are_finished(spark, scratch):
+    store = TableStore(spark, f"{scratch}/facts")
+    store.append("t", spark.range(5), observed={"top": F.max("id")})
+    assert store.facts("t") == {"top": 4}
+    store.append("t", spark.range(0), observed={"top": F.max("id")})
+    assert store.facts("t") == {"top": 4}  # nothing new was seen
+    rows = store.read("t").withColumn("odd", F.col("id") % 2 == 1)
+    store.replace("t", rows, observed={"odd": F.count_if("odd")}, finish=lambda df: df.where("odd").drop("odd"))
+    assert store.facts("t") == {"odd": 2} and store.snapshot("t")["rows"] == 2
+    assert sorted(r.id for r in store.read("t").collect()) == [1, 3]

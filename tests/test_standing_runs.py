@@ -2,7 +2,6 @@
 
 import json
 import os
-import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +15,15 @@ from tidyload.sources.json_doc import read_json_document
 from tidyload.sources.table_store import TableStore
 from tidyload.streaming.feeds import csv_arrival_stream
 
+def linked_tables(tables, folder, without):
+    """A new folder with links to all files of ``tables`` but one."""
+    os.makedirs(folder)
+    for name in os.listdir(tables):
+        if name != f"{without}.parquet":
+            os.symlink(f"{tables}/{name}", f"{folder}/{name}")
+    return folder
+
+
 PRODUCTS = "id string, weight double"
 
 
@@ -117,8 +125,7 @@ def test_clock_changes_do_not_change_a_difference(spark):
 
 def test_quality_report_counts_rows_as_typed(spark, sf001, scratch):
     """Prefixes that are equal only as numbers are no repeated rows, but repeated keys."""
-    folder = shutil.copytree(sf001, f"{scratch}/in", copy_function=os.symlink)
-    os.unlink(f"{folder}/src_geolocation.parquet")
+    folder = linked_tables(sf001, f"{scratch}/in", without="src_geolocation")
     schema = spark.read.parquet(f"{sf001}/src_geolocation.parquet").schema
     rows = [("01046", 1.0, 1.0, "x", "SP"), ("1046", 1.0, 1.0, "x", "SP"), ("12A", 1.0, 1.0, "x", "SP")]
     spark.createDataFrame(rows, schema).write.parquet(f"{folder}/src_geolocation.parquet")

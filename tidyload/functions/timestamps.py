@@ -37,6 +37,38 @@ def parse_timestamp(c: Column | str) -> Column:
     )
 
 
+# Three groups of digits joined by two equal separators, the year first or last with four digits,
+# and perhaps a time. White space may surround the text and stands before the time.
+_SPACE = f"(?:{WHITESPACE_RUN})?"
+DATE_TEXT = (
+    rf"^{_SPACE}(?=\d{{4}}[-/.]\d{{1,2}}[-/.]\d{{1,2}}(?!\d)|\d{{1,2}}[-/.]\d{{1,2}}[-/.]\d{{4}})(\d+)([-/.])(\d+)\2(\d+)"
+    rf"(?:{WHITESPACE_RUN}(\d{{1,2}}):(\d{{1,2}})(?::(\d{{1,2}}))?)?{_SPACE}\z"
+)
+#: The places of year, month and day in a date text.
+FIELD_ORDERS = {"year_first": (1, 3, 4), "month_first": (4, 1, 3), "day_first": (4, 3, 1)}
+
+
+def shows_date(c: Column | str) -> Column:
+    """True for texts that show a date, whether or not it is a real one."""
+    return _col(c).rlike(DATE_TEXT)
+
+
+def date_part(c: Column | str, place: int) -> Column:
+    """The ``place``-th part of a date text; the separator is part 2."""
+    return F.regexp_extract(_col(c), DATE_TEXT, place)
+
+
+def parse_date_time(c: Column | str, field_order: str) -> Column:
+    """A date text with the given order of fields as ``timestamp_ntz``, or null when it names no real time."""
+    year, month, day = (date_part(c, i).try_cast("int") for i in FIELD_ORDERS[field_order])
+    hour, minute, second = (F.coalesce(date_part(c, i).try_cast("int"), F.lit(0)) for i in (5, 6, 7))
+    four_digits = F.length(date_part(c, FIELD_ORDERS[field_order][0])) == 4
+    return F.when(
+        shows_date(c) & four_digits & (year >= 1) & (second < 60),
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+    )
+
+
 def parses_as_timestamp(c: Column | str) -> Column:
     """True when ``parse_timestamp`` gives a value."""
     return parse_timestamp(c).isNotNull()

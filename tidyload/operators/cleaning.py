@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -74,15 +74,28 @@ class Vote:
         return self.rows > 0 and 2 * self.parsed >= self.rows
 
 
-def timestamp_votes(df: DataFrame, columns: Sequence[str]) -> dict[str, Vote]:
-    """Count rows and parseable values of each column in one aggregate (one row returned)."""
-    if not columns:
-        return {}
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+def vote_counts(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that count rows and parseable values, also for use with ``DataFrame.observe``."""
+    return [F.count(F.lit(1)).alias("_rows")] + [
         F.count(parse_timestamp(c)).alias(f"_p{i}") for i, c in enumerate(columns)
     ]
-    row = df.agg(*aggs).collect()[0]
-    return {c: Vote(c, int(row["_rows"]), int(row[f"_p{i}"])) for i, c in enumerate(columns)}
+
+
+def votes_from(counts: Mapping[str, int], columns: Sequence[str]) -> dict[str, Vote]:
+    """The votes of ``columns``, given the result of their ``vote_counts``."""
+    return {c: Vote(c, int(counts["_rows"]), int(counts[f"_p{i}"])) for i, c in enumerate(columns)}
+
+
+def timestamp_votes(df: DataFrame, columns: Sequence[str]) -> dict[str, Vote]:
+    """Count rows and parseable values of each column in one aggregate (one row returned)."""
+    return votes_from(df.agg(*vote_counts(columns)).first().asDict(), columns) if columns else {}
+
+
+def clean_by_votes(df: DataFrame, votes: Mapping[str, Vote]) -> DataFrame:
+    """Parse the columns voted timestamps and normalise the others; an empty table keeps its types."""
+    if not any(v.rows for v in votes.values()):
+        return df
+    return clean_columns(df, [c for c, v in votes.items() if v.is_timestamp], [c for c, v in votes.items() if not v.is_timestamp])
 
 
 def clean_columns(
@@ -120,9 +133,6 @@ def clean_table(
     if timestamp_columns is not None:
         ts = [c for c in candidates if c in set(timestamp_columns)]
     else:
-        votes = timestamp_votes(vote_on if vote_on is not None else df, candidates)
-        if votes and next(iter(votes.values())).rows == 0:
-            return df
-        ts = [c for c, v in votes.items() if v.is_timestamp]
+        return clean_by_votes(df, timestamp_votes(vote_on if vote_on is not None else df, candidates))
     text = [c for c in candidates if c not in ts]
     return clean_columns(df, ts, text)

@@ -100,6 +100,19 @@ def upsert_rows(target: DataFrame, today: DataFrame, on: Sequence[str]) -> DataF
     return kept.unionByName(today.select(*target.columns))
 
 
+def mark_replaced(target: DataFrame, today: DataFrame, on: Sequence[str], change: str = "_change") -> DataFrame:
+    """All target rows, then all of today's (by target columns), with what an update does to each.
+
+    ``change`` is 'deleted' for target rows whose key occurs today, 'kept' for the others and
+    'inserted' for today's rows, so one pass can count all three and write the new table.
+    """
+    keys = today.select(*[F.col(k).alias(f"_key_{k}") for k in on]).distinct().withColumn("_replaced", F.lit(True))
+    held = target.join(keys, _on(target, keys, on, {k: f"_key_{k}" for k in on}), "left").select(
+        *target.columns, F.when(F.col("_replaced"), "deleted").otherwise("kept").alias(change)
+    )
+    return held.unionByName(today.select(*target.columns, F.lit("inserted").alias(change)))
+
+
 def with_identity(rows: DataFrame, order_col: str, identity: str, first_id: int) -> DataFrame:
     """Number rows ``first_id, first_id + 1, ...`` following the unique long ``order_col``.
 

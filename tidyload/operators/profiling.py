@@ -6,7 +6,8 @@ are unioned so several tables profile in one job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,7 +97,10 @@ def column_values(df: DataFrame, table_name: str) -> DataFrame:
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
-                F.col(c).cast("string").alias("value"),
+                # Adding zero makes the two floating zeros one value, as they are in comparisons.
+                (F.col(c) + 0.0 if isinstance(df.schema[c].dataType, (DoubleType, FloatType)) else F.col(c))
+                .cast("string")
+                .alias("value"),
                 _missing(df, c).alias("missing"),
             )
             for c in cols
@@ -105,6 +109,48 @@ def column_values(df: DataFrame, table_name: str) -> DataFrame:
     return df.select(F.lit(table_name).alias("table_name"), F.inline(cells))
 
 
+def exact_column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls and the exact number of distinct values, from one grouped pass.
+
+    Equal cells are combined before the shuffle, so a frequent value costs one row per task. NaN is
+    a value; columns of empty tables count zero.
+    """
+    cells = reduce(DataFrame.unionByName, [column_values(df, name) for name, df in tables.items()])
+    counted = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    columns = [(name, c, None, 0) for name, df in tables.items() for c in data_columns(df)]
+    every = cells.sparkSession.createDataFrame(columns, "table_name string, column_name string, value string, n long")
+    return counted.unionByName(every).groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
+
+
+def missing_causes(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, rows with no value in it, and rows with no value in it alone.
+
+    Each row's missing columns form one bit mask. Rows are counted by mask before the shuffle, and
+    all figures follow from these few counts.
+    """
+    cols = data_columns(df)
+    bits = [F.shiftleft(_missing(df, c).cast("long"), i) for i, c in enumerate(cols)]
+    masks = df.groupBy(reduce(Column.bitwiseOR, bits).alias("mask")).agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    figures = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            rows_where(F.lit(True)).alias("rows"),
+            rows_where(F.col("mask").bitwiseAND(1 << i) != 0).alias("null_rows"),
+            rows_where(F.col("mask") == 1 << i).alias("only_cause_rows"),
+        )
+        for i, c in enumerate(cols)
+    ]
+    return masks.agg(F.array(*figures).alias("figures")).select(F.lit(table_name).alias("table_name"), F.inline("figures"))
+
+
 def column_cardinality(values: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (table, column) of ``column_values`` rows: exact null_count and approx_distinct.
 

@@ -22,16 +22,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidyload.operators.cleaning import drop_columns
-from tidyload.operators.incremental import new_rows, upsert_rows, with_identity
+from tidyload.operators.cleaning import clean_by_votes, drop_columns, text_columns, vote_counts, votes_from
+from tidyload.operators.incremental import mark_replaced, new_rows, with_identity
 from tidyload.operators.integrity import drop_orphans
 from tidyload.operators.keys import build_key_map, extend_key_map, first_appearance
 from tidyload.plans.spec import ENTITY_SOURCES, LOAD_ORDER, SOURCE_TABLES, SPECS, declared_schema
 from tidyload.plans.transform import finish_table, prepare_table
+from tidyload.session import list_names
 from tidyload.sources.csv import read_csv_declared
 from tidyload.sources.json_doc import read_json_document
 from tidyload.sources.ordered import ORD, data_columns, read_parquet_ordered
@@ -69,6 +69,32 @@ def parquet_sources(folder: str, tables: Iterable[str] = SOURCE_TABLES) -> dict[
     return {t: f"{folder.rstrip('/')}/{t}.parquet" for t in tables}
 
 
+def delivered_sources(spark: SparkSession, folder: str) -> dict[str, Source]:
+    """The sources as they were delivered: each table's Parquet, CSV or JSON entry in ``folder``.
+
+    Entries are named after the table, as ``src_orders.csv``; CSV fields may hold line breaks.
+    """
+    found = {}
+    for name in list_names(spark, folder):
+        table, _, kind = name.partition(".")
+        if table in SPECS and kind in ("parquet", "csv", "json"):
+            if table in found:
+                raise ValueError(f"{folder} holds {table} in two formats")
+            found[table] = Source(f"{folder.rstrip('/')}/{name}", kind, multiline=kind == "csv")
+    missing = set(SPECS) - set(found)
+    if missing:
+        raise FileNotFoundError(f"{folder} lacks {', '.join(sorted(missing))}")
+    return found
+
+
+def take_over_warehouse(warehouse: TableStore, folder: str, tables: Iterable[str] = SOURCE_TABLES) -> None:
+    """Start the warehouse tables that ``folder`` holds as exports (``dw_orders.parquet``) from these."""
+    held = set(list_names(warehouse.spark, folder))
+    for spec in (SPECS[t] for t in tables):
+        if f"{spec.export}.parquet" in held:
+            warehouse.register(spec.target, f"{folder.rstrip('/')}/{spec.export}.parquet")
+
+
 class DailyEtl:
     """One run of the daily job over a set of source paths, in its own workspace folder.
 
@@ -222,21 +248,25 @@ class DailyEtl:
 
     def _transform(self, table: str) -> DataFrame:
         if table not in self._transformed:
-            spec = SPECS[table]
-            maps = {e: self.key_map(e) for e in set(spec.entity_columns.values())}
-            # The vote and the write both read the prepared rows; keeping them (memory, then
-            # local disk) avoids running the keep-first shuffle twice.
-            prepared = prepare_table(self.staged(table), spec, maps).persist(
-                StorageLevel.MEMORY_AND_DISK
-            )
-            try:
-                path = f"{self.workspace}/transformed/{table}"
-                finish_table(prepared, spec).write.mode("overwrite").parquet(path)
-            finally:
-                prepared.unpersist()
+            path = f"{self.workspace}/transformed/{table}"
+            finish_table(self.cleaned(table), SPECS[table]).write.mode("overwrite").parquet(path)
             self._transformed[table] = self.spark.read.parquet(path)
         return self._transformed[table]
 
+    def cleaned(self, table: str) -> DataFrame:
+        """The cleaned table before incomplete rows are dropped (with ``_ord``).
+
+        The prepared rows are written once, which also counts the timestamp votes, and read back, so
+        a lost executor costs only the tasks it was running.
+        """
+        spec = SPECS[table]
+        maps = {e: self.key_map(e) for e in set(spec.entity_columns.values())}
+        prepared, path = prepare_table(self.staged(table), spec, maps), f"{self.workspace}/prepared/{table}"
+        candidates = text_columns(prepared)
+        votes = Observation(f"votes_{table}_{uuid.uuid4().hex[:6]}")
+        prepared.observe(votes, *vote_counts(candidates)).write.mode("overwrite").parquet(path)
+        return clean_by_votes(self.spark.read.schema(prepared.schema).parquet(path), votes_from(votes.get, candidates))
+
     def cascaded(self, table: str) -> DataFrame:
         """The cleaned table without rows whose parent (or grandparent) was dropped.
 
@@ -262,90 +292,94 @@ class DailyEtl:
         return {t: self.transformed(t) for t in SOURCE_TABLES}
 
     # ------------------------------------------------------------------------- load
-    def rows_to_load(self, table: str) -> DataFrame:
-        """Today's cleaned rows whose load key the warehouse table does not hold yet."""
+    def todays_rows(self, table: str) -> DataFrame:
+        """Today's cleaned rows in the form the warehouse takes them."""
         spec = SPECS[table]
+        if self.registry is not None:
+            self.extend_registry(set(spec.entity_columns.values()))
         today = self.transformed(table)
-        if spec.drop_on_load:
-            today = drop_columns(today, spec.drop_on_load)
+        return drop_columns(today, spec.drop_on_load) if spec.drop_on_load else today
+
+    def rows_to_load(self, table: str) -> DataFrame:
+        """Today's cleaned rows whose load key the warehouse table does not hold yet."""
+        spec, today = SPECS[table], self.todays_rows(table)
         if not self.warehouse.exists(spec.target):
             return today
         return new_rows(today, self.warehouse.read(spec.target), list(spec.load_key))
 
+    def _as_stored(self, table: str, rows: DataFrame) -> DataFrame:
+        """``rows`` with identity numbers, the load time and the types of the warehouse table."""
+        spec, current = SPECS[table], None
+        if self.warehouse.exists(spec.target):
+            current = self.warehouse.read(spec.target)
+        if spec.identity:
+            largest = current.agg(F.max(spec.identity)).first()[0] if current is not None else None
+            rows = with_identity(rows, ORD, spec.identity, (largest or 0) + 1)
+        rows = rows.withColumn("loaded_at", self.run_time_literal())
+        if current is None:
+            return without_internal(rows)
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in current.schema])
+
     def load(self, table: str, mode: str = "insert") -> DataFrame:
         """Load one table; returns the rows written today (without loaded_at).
 
         ``insert`` appends rows whose load key the warehouse lacks and never touches held
-        rows. ``upsert`` replaces the warehouse rows whose load key appears today by today's
-        rows and inserts the rest, writing the new version to a fresh folder before the
-        switch.
+        rows. ``upsert`` replaces the warehouse rows that share today's replace keys by today's
+        rows and inserts the rest; see ``upsert``.
         """
-        spec = SPECS[table]
+        target = SPECS[table].target
         if mode == "upsert":
-            return self._upsert(table)
+            self.upsert(table)
+            return without_internal(self.todays_rows(table))
         if mode != "insert":
             raise ValueError("mode must be 'insert' or 'upsert'")
-        commit = f"{self.run_id}/load/{spec.target}"
-        if self.warehouse.committed(spec.target, commit) if self.warehouse.exists(spec.target) else False:
-            return self._appended(spec.target, commit)
-        if self.registry is not None:
-            self.extend_registry(set(spec.entity_columns.values()))
-        rows = self.rows_to_load(table)
-        target_cols = None
-        if self.warehouse.exists(spec.target):
-            current = self.warehouse.read(spec.target)
-            target_cols = current.columns
-        if spec.identity:
-            first = 1
-            if target_cols is not None and spec.identity in target_cols:
-                first = (current.agg(F.max(spec.identity)).collect()[0][0] or 0) + 1
-            rows = with_identity(rows, ORD, spec.identity, first)
-        load_type = "timestamp_ntz"
-        if target_cols is not None and "loaded_at" in target_cols:
-            load_type = dict(current.dtypes)["loaded_at"]
-        rows = rows.withColumn("loaded_at", self.run_time_literal().cast(load_type))
-        cols = target_cols or [c for c in rows.columns if not c.startswith("_")]
-        self.warehouse.append(spec.target, rows.select(*cols), commit_id=commit)
-        return self._appended(spec.target, commit)
-
-    def _upsert(self, table: str) -> DataFrame:
+        commit = f"{self.run_id}/load/{target}"
+        if not (self.warehouse.exists(target) and self.warehouse.committed(target, commit)):
+            self.warehouse.append(target, self._as_stored(table, self.rows_to_load(table)), commit_id=commit)
+        return self._appended(target, commit)
+
+    def upsert(self, table: str) -> dict[str, int]:
+        """Replace the warehouse rows that share a replace key with today's rows by those, all at once.
+
+        Order lines and payments are replaced by order, so lines that an order no longer has go too.
+        Returns how many rows were ``deleted``, ``inserted`` and ``kept``, counted while the new
+        version is written; a restarted run finds the counts of its first attempt.
+        """
         spec = SPECS[table]
         commit = f"{self.run_id}/upsert/{spec.target}"
-        if self.registry is not None:
-            self.extend_registry(set(spec.entity_columns.values()))
-        today = self.transformed(table)
-        if spec.drop_on_load:
-            today = drop_columns(today, spec.drop_on_load)
         if not self.warehouse.exists(spec.target):
-            self.load(table)
-            return self.warehouse.read(spec.target).drop("loaded_at")
-        current = self.warehouse.read(spec.target)
-        if spec.identity and spec.identity in current.columns:
-            first = (current.agg(F.max(spec.identity)).collect()[0][0] or 0) + 1
-            today = with_identity(today, ORD, spec.identity, first)
-        today = today.withColumn("loaded_at", self.run_time_literal().cast(dict(current.dtypes).get("loaded_at", "timestamp_ntz")))
-        merged = upsert_rows(current, today.select(*current.columns), list(spec.load_key))
-        self.warehouse.replace(spec.target, merged, commit_id=commit)
-        return without_internal(today.drop("loaded_at"))
+            self.warehouse.append(spec.target, self._as_stored(table, self.todays_rows(table)).limit(0))
+        if not self.warehouse.committed(spec.target, commit):
+            today = self._as_stored(table, self.todays_rows(table))
+            marked = mark_replaced(self.warehouse.read(spec.target), today, list(spec.replaced_by))
+            counts = {c: F.count_if(F.col("_change") == c) for c in ("deleted", "inserted", "kept")}
+            self.warehouse.replace(
+                spec.target, marked, commit, counts, lambda rows: rows.where("_change <> 'deleted'").drop("_change")
+            )
+        return self.warehouse.facts(spec.target)
 
     def _appended(self, target: str, commit: str) -> DataFrame:
         return self.spark.read.parquet(self.warehouse.commit_parts(target)[commit]).drop("loaded_at")
 
     def load_all(self, tables: Iterable[str] = LOAD_ORDER) -> dict[str, DataFrame]:
-        """Load every table, parents first.
+        """Load every table, parents first; see ``parents_first``."""
+        return self.parents_first(self.load, tables)
+
+    def parents_first(self, step: Callable, tables: Iterable[str] = LOAD_ORDER) -> dict:
+        """The result of ``step`` for every table, parents first.
 
-        Tables are loaded in waves: a table waits until every parent it names has been
-        loaded, and the tables of one wave (independent of each other) load concurrently.
+        Tables are handled in waves: a table waits until every parent it names is done, and the
+        tables of one wave (independent of each other) run concurrently.
         """
         order = list(tables)
         todo = list(order)
-        done: dict[str, DataFrame] = {}
+        done: dict = {}
         while todo:
             ready = [
                 t for t in todo
                 if all(p in done or p not in todo for _, p, _ in SPECS[t].parents)
             ]
-            for t, out in zip(ready, run_concurrently(self.load, ready)):
+            for t, out in zip(ready, run_concurrently(step, ready)):
                 done[t] = out
             todo = [t for t in todo if t not in done]
         return {t: done[t] for t in order}

@@ -9,6 +9,7 @@ Jobs that write (staging, transformed tables, registry, warehouse) do so before
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 from tidyload.functions.text import normalize_text, strip_whitespace
 from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators import cleaning, dedup, incremental, integrity, keys, profiling
-from tidyload.plans.etl import REGISTRY, DailyEtl, parquet_sources, run_concurrently, without_internal
+from tidyload.plans.etl import (
+    REGISTRY,
+    DailyEtl,
+    delivered_sources,
+    parquet_sources,
+    run_concurrently,
+    take_over_warehouse,
+    without_internal,
+)
 from tidyload.plans.spec import ORDER_TIMESTAMPS, SOURCE_TABLES, SPECS
 from tidyload.session import new_run_dir
 from tidyload.sources.ordered import ORD, data_columns
@@ -217,6 +226,14 @@ def load_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return _load_summary(spark, etl, loaded)
 
 
+def load_all_tables_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that the first full load appends to each warehouse table when only orders are held."""
+    etl = daily_run(spark, source_dir, "load-all-rows", with_registry=True, with_warehouse=True)
+    etl.run()
+    rows = [(s.export, etl.warehouse.snapshot(s.target)["rows"]) for s in SPECS.values()]
+    return spark.createDataFrame(rows, "table_name string, rows_appended bigint")
+
+
 def run_daily_etl(
     spark: SparkSession, source_dir: str, home: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -224,8 +241,9 @@ def run_daily_etl(
 
     ``home`` is the folder that outlives the run: its warehouse, key registry and table of staged
     copies are read and extended by every run, so a run over unchanged sources appends nothing. A
-    first run there starts from the ``key_registry`` and ``dw_orders`` exports. A stopped run is
-    continued by giving its ``run_id`` again. Without ``home`` the run stands alone.
+    first run there starts from the ``key_registry`` and ``dw_`` exports. A stopped run is
+    continued by giving its ``run_id`` again. Without ``home`` the run stands alone. With ``home``
+    each source may be delivered as Parquet, CSV or JSON.
     """
     if home is None:
         etl = daily_run(spark, source_dir, "daily", with_registry=True, with_warehouse=True, run_id=run_id)
@@ -238,13 +256,52 @@ def standing_run(spark: SparkSession, source_dir: str, home: str, run_id: str |
     """A run whose warehouse, registry and staged tables live in ``home``; its working files are its own."""
     registry, warehouse, staged = (TableStore(spark, f"{home.rstrip('/')}/{n}") for n in ("registry", "warehouse", "staging"))
     registry.register(REGISTRY, f"{source_dir.rstrip('/')}/key_registry.parquet")
-    warehouse.register("orders", f"{source_dir.rstrip('/')}/dw_orders.parquet")
+    take_over_warehouse(warehouse, source_dir)
     workspace = f"{home.rstrip('/')}/runs/{uuid.uuid4().hex}"
     return DailyEtl(
-        spark, parquet_sources(source_dir), workspace, registry, warehouse, run_id=run_id, staged_tables=staged
+        spark, delivered_sources(spark, source_dir), workspace, registry, warehouse, run_id=run_id, staged_tables=staged
     )
 
 
+def load_existing_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Insert-only load of all tables into the warehouse that earlier loads filled; one row per appended row."""
+    return existing_warehouse_load(spark, source_dir, new_run_dir(spark, "load-existing"))
+
+
+def existing_warehouse_load(spark: SparkSession, source_dir: str, home: str) -> DataFrame:
+    """One daily load into the warehouse of ``home``, whose first run starts from the ``dw_`` exports.
+
+    Returns the key and the identity number of every row appended by this run.
+    """
+    etl = standing_run(spark, source_dir, home)
+    parts = []
+    for table, rows in etl.run().items():
+        spec, none = SPECS[table], F.lit(None)
+        number = {"src_order_items": "order_item_id", "src_order_payments": "payment_sequential"}.get(table)
+        parts.append(
+            rows.select(
+                F.lit(spec.export).alias("table_name"),
+                F.col(spec.load_key[0]).cast("long").alias("row_key"),
+                (F.col(number) if number else none).cast("long").alias("item_number"),
+                (F.col(spec.identity) if spec.identity else none).cast("long").alias("identity"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def upsert_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Today's rows as updates of all warehouse tables; one line per table with rows deleted, inserted and left."""
+    return warehouse_update(standing_run(spark, source_dir, new_run_dir(spark, "upsert-all")))
+
+
+def warehouse_update(etl: DailyEtl) -> DataFrame:
+    """Update every warehouse table of ``etl``, parents first, after the extended registry is stored."""
+    etl.transform_all()
+    counts = etl.parents_first(etl.upsert)
+    rows = [(SPECS[t].export, c["deleted"], c["inserted"], c["kept"] + c["inserted"]) for t, c in counts.items()]
+    return etl.spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_inserted bigint, rows_after bigint")
+
+
 def _load_summary(spark: SparkSession, etl: DailyEtl, loaded: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for t, _ in loaded.items():
@@ -259,13 +316,7 @@ def _load_summary(spark: SparkSession, etl: DailyEtl, loaded: dict[str, DataFram
 def upsert_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace warehouse orders that appear today and insert the rest; returns the new table."""
     etl = daily_run(spark, source_dir, "upsert", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))
-    today = etl.transformed("src_orders")
-    current = etl.warehouse.read("orders")
-    today_rows = today.withColumn(
-        "loaded_at", etl.run_time_literal().cast(dict(current.dtypes)["loaded_at"])
-    )
-    merged = incremental.upsert_rows(current, today_rows, ["order_id"])
-    etl.warehouse.replace("orders", merged, commit_id=f"{etl.run_id}/upsert/orders")
+    etl.upsert("src_orders")
     return etl.warehouse.read("orders").select(*ORDER_COLUMNS)
 
 
@@ -371,12 +422,8 @@ def upsert_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
         spark, source_dir, "upsert-lines", with_registry=True, with_warehouse=True,
         tables=("src_order_items", "src_orders", "src_products", "src_sellers"), entities=("order", "product", "seller"),
     )
-    etl.warehouse.register("orderItems", f"{source_dir.rstrip('/')}/dw_order_items.parquet")
-    current = etl.warehouse.read("orderItems")
-    largest = current.agg(F.max("order_index")).first()[0] or 0
-    today = incremental.with_identity(etl.transformed("src_order_items"), ORD, "order_index", largest + 1)
-    merged = incremental.upsert_rows(current, today.select(*current.columns), ["order_id"])
-    etl.warehouse.replace("orderItems", merged, commit_id=f"{etl.run_id}/upsert/orderItems")
+    take_over_warehouse(etl.warehouse, source_dir, ["src_order_items"])
+    etl.upsert("src_order_items")
     return etl.warehouse.read("orderItems")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.timestamps import parse_timestamp, wall_clock_seconds
 from tidyload.operators import dedup, profiling
-from tidyload.plans.etl import REGISTRY, DailyEtl, without_internal
+from tidyload.operators.ranges import sampled_ranges
+from tidyload.plans.etl import REGISTRY, DailyEtl, run_concurrently, without_internal
 from tidyload.plans.jobs import daily_run
 from tidyload.plans.spec import ENTITY_SOURCES, ORDER_TIMESTAMPS, SOURCE_TABLES
 from tidyload.plans.transform import integer_value
@@ -377,3 +378,29 @@ __all__ = [
     "schema_drift_check",
     "validate_source_schemas",
 ]
+
+
+def staged_column_counts(etl: DailyEtl) -> DataFrame:
+    """Stage every source of ``etl`` and count rows, nulls and distinct values of each staged column."""
+    etl.stage()
+    return profiling.exact_column_counts({t: without_internal(etl.staged(t)) for t in SOURCE_TABLES})
+
+
+def dropped_row_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per table and column, the cleaned rows that are dropped because it is missing, unreadable or orphaned."""
+    etl = daily_run(spark, source_dir, "drop-causes", tables=SOURCE_TABLES)
+    run_concurrently(etl.key_map, ENTITY_SOURCES)
+    return _union([profiling.missing_causes(df, t) for t, df in zip(SOURCE_TABLES, run_concurrently(etl.cleaned, SOURCE_TABLES))])
+
+
+def balanced_read_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranges of each staged table's first column that a parallel read can take as its parts."""
+    etl = daily_run(spark, source_dir, "read-ranges", staging="view")
+
+    def rows(table: str) -> list[tuple]:
+        staged = etl.staged(table)
+        ranges = sampled_ranges(staged, data_columns(staged)[0])
+        return [(table, i, r.lower, r.upper, r.nulls) for i, r in enumerate(ranges, 1)]
+
+    columns = "table_name string, range_number bigint, lower_key string, upper_key string, null_keys boolean"
+    return spark.createDataFrame([r for found in run_concurrently(rows, SOURCE_TABLES) for r in found], columns)

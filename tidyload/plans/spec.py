@@ -31,10 +31,20 @@ class TableSpec:
     integer_columns: tuple[str, ...] = ()  # text columns read as their integer value
     integer_before_dedup: bool = False
     load_key: tuple[str, ...] = ()
+    replace_key: tuple[str, ...] = ()  # an update replaces all rows that share it; by default the load key
     identity: str | None = None
     drop_on_load: tuple[str, ...] = ()
     parents: tuple[tuple[str, str, str], ...] = ()  # (column, parent source, parent column)
 
+    @property
+    def export(self) -> str:
+        """Name of the warehouse table's export: ``dw_orders`` for ``src_orders``."""
+        return self.source.replace("src_", "dw_", 1)
+
+    @property
+    def replaced_by(self) -> tuple[str, ...]:
+        return self.replace_key or self.load_key
+
     @property
     def entity_columns(self) -> dict[str, str]:
         out = {}
@@ -69,6 +79,7 @@ ORDER_ITEMS = TableSpec(
     dedup_key=("order_id", "order_item_id"),
     foreign=(("order_id", "order"), ("product_id", "product"), ("seller_id", "seller")),
     load_key=("order_id", "order_item_id"),
+    replace_key=("order_id",),
     identity="order_index",
     parents=(
         ("order_id", "src_orders", "order_id"),

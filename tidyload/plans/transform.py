@@ -51,10 +51,9 @@ def prepare_table(staged: DataFrame, spec: TableSpec, key_maps: Mapping[str, Dat
     return df
 
 
-def finish_table(prepared: DataFrame, spec: TableSpec, timestamp_columns=None) -> DataFrame:
-    """Steps from cleaning on: vote and clean, drop incomplete rows, drop repeats again."""
-    df = clean_table(prepared, timestamp_columns=timestamp_columns)
-    df = drop_incomplete(df)
+def finish_table(cleaned: DataFrame, spec: TableSpec) -> DataFrame:
+    """Steps after cleaning: drop incomplete rows, drop repeats again."""
+    df = drop_incomplete(cleaned)
     if spec.dedup_key is None:
         df = dedup_rows(df)
     return df
@@ -67,4 +66,4 @@ def transform_table(
     timestamp_columns=None,
 ) -> DataFrame:
     """Clean one staged table. ``key_maps`` maps entity -> (natural_key, surrogate_id)."""
-    return finish_table(prepare_table(staged, spec, key_maps), spec, timestamp_columns)
+    return finish_table(clean_table(prepare_table(staged, spec, key_maps), timestamp_columns), spec)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidyload.operators.ranges import KeyRange
+
 
 def read_jdbc_partitioned(
     spark: SparkSession,
@@ -32,20 +36,18 @@ def read_jdbc_partitioned(
     )
 
 
-def read_jdbc_by_hash(
+def read_jdbc_by_ranges(
     spark: SparkSession,
     url: str,
     table: str,
     key_column: str,
-    num_partitions: int,
-    hash_expression: str = "MOD(ABS({col}), {n})",
+    ranges: Sequence[KeyRange],
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read a table whose key is text in ``num_partitions`` disjoint predicate queries.
+    """Read a table whose key is text with one query per range, for instance those of its last staged copy.
 
-    ``hash_expression`` must map a key to 0..n-1 in the database's SQL dialect; the
-    predicates cover every residue once, so no row is read twice or missed.
+    ``balanced_ranges`` cover every key and the nulls once, so no row is read twice or missed, new
+    keys included. The database must compare the key column by code point (a binary collation).
     """
-    expr = hash_expression.format(col=key_column, n=num_partitions)
-    predicates = [f"{expr} = {i}" for i in range(num_partitions)]
+    predicates = [r.condition(key_column) for r in ranges]
     return spark.read.jdbc(url, table, predicates=predicates, properties=dict(properties or {}))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 
 from tidyload.session import list_names, read_text, write_text_atomic
 
-#: Level of folders that are never merged.
-READ_ONLY = -1
-
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -67,11 +64,9 @@ class TableStore:
         operation: str,
         commit_id: str | None = None,
         rows: int | None = None,
-        replaces: Sequence[str] | None = None,
-        level: int = 0,
         facts: dict | None = None,
     ) -> int:
-        """Add a version in which ``path`` takes the place of the folders ``replaces`` (None: of all)."""
+        """Add a version that holds ``path``, after an append together with all earlier folders."""
         vs = self.versions(table)
         v = (vs[-1] + 1) if vs else 0
         last = self.snapshot(table, vs[-1]) if vs else {}
@@ -80,14 +75,12 @@ class TableStore:
             return vs[-1]  # another attempt at the same commit was faster
         if commit_id is not None:
             commit_parts[commit_id] = path
-        kept = [] if replaces is None else [p for p in last.get("parts", []) if p not in set(replaces)]
-        levels = last.get("levels", {})
+        kept = last.get("parts", []) if operation == "append" else []
         doc = {
             "version": v,
             "operation": operation,
             "commit_id": commit_id,
             "parts": kept + [path],
-            "levels": {p: levels[p] for p in kept if p in levels} | ({path: level} if level else {}),
             "commit_parts": commit_parts,
             "facts": facts or {},
             "rows": rows,
@@ -97,13 +90,20 @@ class TableStore:
             raise RuntimeError(f"concurrent commit to {table} at version {v}")
         return v
 
-    def _write_part(self, table: str, df: DataFrame, observed: dict[str, Column] | None = None) -> tuple[str, dict]:
-        """Write ``df`` to a fresh folder; returns the folder and what was observed, ``rows`` among it."""
-        path = f"{self.root}/{table}/part-{uuid.uuid4().hex}"
-        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        wanted = [F.count(F.lit(1)).alias("rows"), *[value.alias(name) for name, value in (observed or {}).items()]]
-        df.observe(obs, *wanted).write.mode("errorifexists").parquet(path)
-        return path, dict(obs.get)
+    def _write_part(
+        self,
+        table: str,
+        df: DataFrame,
+        observed: dict[str, Column] | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> tuple[str, int, dict]:
+        """Write ``finish(df)`` to a fresh folder; returns it, its row count and what was observed of ``df``."""
+        path, name = f"{self.root}/{table}/part-{uuid.uuid4().hex}", f"{table}_{uuid.uuid4().hex[:6]}"
+        rows, facts = Observation(f"rows_{name}"), Observation(f"facts_{name}")
+        if observed:
+            df = df.observe(facts, *[value.alias(name) for name, value in observed.items()])
+        finish(df).observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        return path, rows.get["rows"], dict(facts.get) if observed else {}
 
     def write_uncommitted(self, table: str, df: DataFrame) -> str:
         """Write a data folder for ``table`` without committing it (what a crash mid-commit
@@ -115,7 +115,7 @@ class TableStore:
         """Make an existing Parquet folder version 0 of ``table`` (read-only, never rewritten)."""
         if self.exists(table):
             return self.versions(table)[-1]
-        return self._commit(table, path, "register", level=READ_ONLY)
+        return self._commit(table, path, "register")
 
     def switch(self, table: str, path: str, commit_id: str | None = None) -> int:
         """Make a written folder the whole content of ``table``; earlier versions stay readable."""
@@ -136,40 +136,29 @@ class TableStore:
         """
         if commit_id is not None and self.exists(table) and self.committed(table, commit_id):
             return self.versions(table)[-1]
-        path, found = self._write_part(table, df, observed)
+        path, rows, found = self._write_part(table, df, observed)
         before = self.facts(table) if observed else {}
-        facts = {name: before.get(name) if found[name] is None else found[name] for name in observed or {}}
-        return self._commit(table, path, "append", commit_id, found["rows"], replaces=(), facts=facts)
+        facts = {name: before.get(name) if value is None else value for name, value in found.items()}
+        return self._commit(table, path, "append", commit_id, rows, facts)
 
-    def replace(self, table: str, df: DataFrame, commit_id: str | None = None) -> int:
+    def replace(
+        self,
+        table: str,
+        df: DataFrame,
+        commit_id: str | None = None,
+        observed: dict[str, Column] | None = None,
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> int:
         """Replace the whole content with ``df``, which may read the current version.
 
         The new rows are written to a fresh folder before the switch, so reading the table
-        while replacing it is safe.
+        while replacing it is safe. With ``finish`` the table holds ``finish(df)``, while ``observed``
+        still describes ``df``, rows that ``finish`` drops included.
         """
         if commit_id is not None and self.exists(table) and self.committed(table, commit_id):
             return self.versions(table)[-1]
-        path, found = self._write_part(table, df)
-        return self._commit(table, path, "replace", commit_id, found["rows"])
-
-    def merge_levels(self, table: str, width: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge folders of one level into one of the next wherever ``width`` of them (at least 2) have piled up.
-
-        ``combine`` makes the merged rows from those of the folders. Small commits are merged with
-        each other, so a row is rewritten once a level and never at every merge, however large the
-        table grows. Folders made known by ``register`` stay as they are.
-        """
-        level = 0
-        while True:
-            current = self.snapshot(table)
-            levels = current.get("levels", {})
-            parts = [p for p in current["parts"] if levels.get(p, 0) == level]
-            if len(parts) < max(2, width):
-                return
-            path, found = self._write_part(table, combine(self.spark.read.parquet(*parts)))
-            level += 1
-            facts = current.get("facts")
-            self._commit(table, path, "merge", rows=found["rows"], replaces=parts, level=level, facts=facts)
+        path, rows, found = self._write_part(table, df, observed, finish)
+        return self._commit(table, path, "replace", commit_id, rows, found)
 
     def compact(self, table: str, partitions: int | None = None, commit_id: str | None = None) -> int:
         """Rewrite the current version as one folder (optionally ``partitions`` files).
