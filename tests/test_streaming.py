@@ -89,6 +89,58 @@ def test_late_rows(spark, landing):
     assert main.count() == 5
 
 
+def land(spark, folder, files):
+    """One landing file for each list of orders lines, oldest first."""
+    schema = declared_schema("src_orders").add("_ord", LongType())
+    for i, rows in enumerate(files):
+        path = f"{folder}/day{i:03d}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        for f in os.listdir(path):
+            if f.endswith(".parquet"):
+                set_modification_time(spark, f"{path}/{f}", int(time.time() * 1000) - 1_000_000 + i * 1000)
+    return f"{folder}/*", schema
+
+
+def test_late_rows_do_not_depend_on_batches(spark, scratch):
+    at = [datetime(2017, 1, d, 9) for d in (1, 9, 9, 9, 9, 20)]
+    bought = ["1/1/2017 8:00", "1/9/2017 8:00", "1/1/2017 9:00", "1/20/2017 8:00", "1/5/2017 8:00", "1/10/2017 8:00"]
+    rows = [line(f"o{i}", "c", "created", b, t, i) for i, (b, t) in enumerate(zip(bought, at))]
+    path, schema = land(spark, f"{scratch}/landing", [[r] for r in rows])
+    for files in (1, 2, 3, 100):
+        _, quarantine = streams.late_row_quarantine_stream(spark, path, schema, f"{scratch}/ws{files}", files_per_trigger=files)
+        # The four lines of January 9 see only the first purchase; the last line sees January 20.
+        assert [r.order_id for r in quarantine.collect()] == ["o5"]
+
+
+def test_orders_load_alike_in_any_batches_and_after_a_stop(spark, scratch):
+    full = lambda order, customer, day, ord_, status="created", bought="1/1/2017 10:00": (
+        order, customer, status, bought, "1/1/2017 11:00", "1/3/2017 0:00", "1/9/2017 0:00", datetime(2017, 1, day, 9), ord_
+    )
+    files = [
+        [full("o1", "c1", 1, 1), full("o2", "c2", 1, 0, " SHIPPED")],
+        [full("o1", "c1", 2, 2, "late"), full("o1", "c2", 2, 3), full("held", "c1", 2, 4)],
+        [full("o3", "c1", 3, 5, bought="soon"), full("o4", "nobody", 3, 6), full("o5", "gone", 3, 7)],
+        [full("o3", "c1", 4, 8), full("o6", "c3", 4, 9)],
+    ]
+    path, schema = land(spark, f"{scratch}/landing", files)
+    customers = spark.createDataFrame([("c3", 0), ("c1", 1), ("c2", 2)], "customer_id string, _ord long")
+    ids = [("order", "held", 7), ("customer", "c1", 3), ("customer", "gone", 4)]
+    dw = "order_id long, customer_id long, order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, "
+    dw += "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, loaded_at timestamp_ntz"
+    for name, batch, stops in (("one", 1, [1, None]), ("two", 2, [1, 1, None]), ("all", 100, [None, None])):
+        registry, warehouse = TableStore(spark, f"{scratch}/{name}/r"), TableStore(spark, f"{scratch}/{name}/w")
+        first_seen = [(*i, datetime(2016, 1, 1)) for i in ids]
+        registry.append("key_registry", spark.createDataFrame(first_seen, "entity string, natural_key string, surrogate_id long, first_seen timestamp_ntz"))
+        warehouse.append("orders", spark.createDataFrame([(7, 3, "Created", *[datetime(2016, 1, 1)] * 5)], dw))
+        for stop in stops:
+            args = (spark, path, schema, f"{scratch}/{name}/ws", registry, warehouse, customers, batch, stop)
+            out = streams.load_orders_stream(*args)
+        assert sorted((r.order_id, r.customer_id, r.order_status) for r in out.collect()) == [
+            (8, 6, "Shipped"), (9, 3, "Created"), (9, 6, "Created"), (13, 5, "Created"),
+        ]
+        assert warehouse.read("orders").count() == 5
+
+
 def test_null_profile(spark, landing):
     path, schema, ws = landing
     got = {r.column_name: (r.rows, r.null_count) for r in streams.null_profile_stream(spark, path, schema, ws, 1).collect()}

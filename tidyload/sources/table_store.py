@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from tidyload.session import list_names, read_text, write_text_atomic
 
 
+#: Commits whose ids a manifest names. A restarted run or stream repeats its latest commits only.
+KEPT_COMMITS = 1000
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -47,7 +51,7 @@ class TableStore:
         return bool(self.versions(table))
 
     def commit_parts(self, table: str) -> dict[str, str]:
-        """The data folder of every commit that had an id; the latest manifest lists them all."""
+        """The data folders of the latest commits that had an id, as the latest manifest lists them."""
         return self.snapshot(table).get("commit_parts", {}) if self.exists(table) else {}
 
     def committed(self, table: str, commit_id: str) -> bool:
@@ -81,7 +85,7 @@ class TableStore:
             "operation": operation,
             "commit_id": commit_id,
             "parts": kept + [path],
-            "commit_parts": commit_parts,
+            "commit_parts": dict(list(commit_parts.items())[-KEPT_COMMITS:]),
             "facts": facts or {},
             "rows": rows,
             "committed_at": datetime.now(timezone.utc).isoformat(),

@@ -8,7 +8,7 @@ back from their sinks once the query has stopped.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +16,12 @@ from pyspark.sql.types import StructType
 
 from tidyload.functions.text import normalize_text
 from tidyload.functions.timestamps import parse_timestamp
+from tidyload.operators.cleaning import clean_table, drop_incomplete
 from tidyload.operators.dedup import dedup_first
+from tidyload.operators.incremental import new_rows
+from tidyload.operators.keys import apply_key_map, extend_key_map, first_appearance
+from tidyload.plans.etl import REGISTRY
+from tidyload.plans.spec import ORDER_TIMESTAMPS, SPECS
 from tidyload.sources.ordered import ORD
 from tidyload.sources.table_store import TableStore
 from tidyload.streaming.feeds import arrival_stream, csv_arrival_stream, drain
@@ -49,6 +54,21 @@ def over_earlier_parts(aggregate: Column) -> Column:
 
 
 # ============================================================================ first arrival
+def first_line_per_key(stream: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The earliest line of each key, with the times of the first and the latest micro-batch that had it."""
+    line = F.struct(*ARRIVAL, *[c for c in columns if c not in ARRIVAL])
+    return (
+        stream.select(F.struct(*keys).alias("_key"), line.alias("_line"), F.current_timestamp().alias("_batch"))
+        .groupBy("_key")
+        .agg(F.min("_line").alias("_line"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
+    )
+
+
+def first_lines(batch: DataFrame) -> DataFrame:
+    """The lines whose keys are new in this micro-batch of ``first_line_per_key``."""
+    return batch.where(F.col("_first") == F.col("_latest")).select("_line.*")
+
+
 def first_arrival_stream(
     spark: SparkSession,
     landing: str,
@@ -67,17 +87,10 @@ def first_arrival_stream(
     """
     store, table = TableStore(spark, f"{workspace}/tables"), "first_arrival"
     columns = [f.name for f in schema]
-    line = F.struct(*ARRIVAL, *[c for c in columns if c not in ARRIVAL])
-    stream = arrival_stream(spark, landing, schema, files_per_trigger)
-    firsts = (
-        stream.select(F.col(key).alias("_key"), line.alias("_line"), F.current_timestamp().alias("_batch"))
-        .groupBy("_key")
-        .agg(F.min("_line").alias("_line"), F.min("_batch").alias("_first"), F.max("_batch").alias("_latest"))
-    )
+    firsts = first_line_per_key(arrival_stream(spark, landing, schema, files_per_trigger), columns, [key])
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("_first") == F.col("_latest")).select("_line.*").select(*columns)
-        store.append(table, new, _batch_commit(batch_id))
+        store.append(table, first_lines(batch).select(*columns), _batch_commit(batch_id))
 
     drain(
         lambda: firsts.writeStream.outputMode("update")
@@ -107,8 +120,8 @@ def latest_version_stream(
     Newest means the largest (ingest_ts, ``_ord``). The table is merge-on-read: each batch
     appends its own newest line per key as one commit (named by the batch id, so a replayed
     batch is skipped), and readers take the newest line per key over all commits
-    (``read_newest``). Once more than ``compact_after`` commits of like size pile up they are
-    merged with each other, so no batch rewrites the whole table.
+    (``read_newest``). A run that leaves more than ``compact_after`` commits ends by rewriting
+    them as one.
     """
     store = TableStore(spark, f"{workspace}/tables")
     keys = list(keys)
@@ -119,7 +132,6 @@ def latest_version_stream(
             return
         rows = transform(batch) if transform is not None else batch
         store.append(table, dedup_first(rows, keys, ARRIVAL, latest=True), commit_id=commit)
-        store.merge_levels(table, compact_after + 1, lambda lines: dedup_first(lines, keys, ARRIVAL, latest=True))
 
     ck = f"{workspace}/_checkpoints/{table}"
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
@@ -129,6 +141,8 @@ def latest_version_stream(
         .trigger(availableNow=True)
         .start()
     )
+    if len(store.snapshot(table)["parts"]) > compact_after:
+        store.replace(table, read_newest(store, table, keys))
     return read_newest(store, table, keys)
 
 
@@ -167,9 +181,11 @@ def late_row_quarantine_stream(
 ) -> tuple[DataFrame, DataFrame]:
     """Route lines whose event time is behind the watermark, or missing, to a quarantine.
 
-    A line's watermark is the largest event time among lines that arrived strictly earlier,
-    minus ``delay_hours``. Each batch is written once, with the reason for its late lines, and the
-    largest event time so far is observed during that write. Returns (main, quarantine).
+    A line's watermark is the largest event time among lines with a strictly smaller ``ingest_ts``,
+    minus ``delay_hours``. Each batch is written once, with the reason for its late lines. That write
+    also observes the newest ``ingest_ts``, the largest event time at it and the largest one before
+    it, so lines of one ``ingest_ts`` are judged alike however they fall into batches. Returns
+    (main, quarantine).
     """
     store, table = TableStore(spark, f"{workspace}/tables"), "routed"
     cols = [f.name for f in schema]
@@ -178,16 +194,30 @@ def late_row_quarantine_stream(
         commit = _batch_commit(batch_id)
         if store.committed(table, commit):
             return
-        # Wall-clock text back into Spark: no time zone can shift it.
-        newest = F.lit(store.facts(table).get("newest_event")).cast("timestamp_ntz")
+        # Wall-clock texts back into Spark: no time zone can shift them.
+        known = store.facts(table)
+        newest, at_newest, before_newest = (
+            F.lit(known.get(name)).cast("timestamp_ntz") for name in ("newest_arrival", "event_at_newest", "event_before_newest")
+        )
         rows = batch.withColumn("_event", parse_timestamp("order_purchase_timestamp"))
-        seen = rows.join(newest_event_before(rows, f"{workspace}/arrivals"), "ingest_ts", "left")
-        mark = F.greatest("_seen", newest) - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
+        earlier_batches = F.greatest(before_newest, F.when(F.col("ingest_ts") > newest, at_newest))
+        placed = rows.join(newest_event_before(rows, f"{workspace}/arrivals"), "ingest_ts", "left")
+        seen = placed.withColumn("_seen", F.greatest("_seen", earlier_batches))
+        mark = F.col("_seen") - F.expr(f"INTERVAL {int(delay_hours)} HOURS")
         reason = F.when(F.col("_event").isNull(), "no_event_time").when(F.col("_event") < mark, "late")
-        routed = seen.select(*cols, "_event", reason.alias("reason"))
-        store.append(
-            table, routed, commit, observed={"newest_event": F.max(F.greatest("_event", newest)).cast("string")}
-        )
+
+        def at_last(value: str, known_value: Column) -> Column:
+            """``value`` of the newest arrival, the largest where several have it."""
+            pairs = [F.struct(F.col("ingest_ts").alias("at"), F.col(value).alias("value"))]
+            pairs.append(F.struct(newest.alias("at"), known_value.alias("value")))
+            return F.max(F.greatest(*pairs))["value"].cast("string")
+
+        facts = {
+            "newest_arrival": F.max(F.greatest("ingest_ts", newest)).cast("string"),
+            "event_at_newest": at_last("_event", at_newest),
+            "event_before_newest": at_last("_seen", before_newest),
+        }
+        store.append(table, seen.select(*cols, "_event", "_seen", reason.alias("reason")), commit, observed=facts)
 
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
     drain(
@@ -236,6 +266,46 @@ def null_profile_stream(
 
 
 # ============================================================================ key assignment
+def at_first_start(spark: SparkSession, workspace: str, name: str, rows: Callable[[], DataFrame]) -> DataFrame:
+    """``rows()`` as they were when the stream first started; restarts read what was written then."""
+    store = TableStore(spark, f"{workspace}/first_start")
+    if not store.exists(name):
+        store.replace(name, rows())
+    return store.read(name)
+
+
+def assign_new_keys(registry: TableStore, lines: DataFrame, entity: str, key: str, commit: str, folder: str) -> None:
+    """Register the keys of ``lines`` that the registry lacks, numbered by arrival after its largest id.
+
+    Arrival is ``ingest_ts``, then ``_ord``. The commit is skipped if it was made before, so a repeated
+    batch finds the ids it gave. The largest id is kept with each commit, and the registry's key column
+    is matched against the lines without being shuffled while these are few.
+    """
+    if registry.committed(REGISTRY, commit):
+        return
+    top_fact = f"largest_{entity}_id"
+    reg = registry.read(REGISTRY).where(F.col("entity") == entity)
+    top = registry.facts(REGISTRY).get(top_fact)
+    if top is None:
+        top = reg.agg(F.max("surrogate_id")).first()[0]
+    start = 0 if top is None else top + 1
+    arrivals = lines.where(F.col(key).isNotNull()).select(F.col(key).alias("natural_key"), *ARRIVAL)
+    known = reg.select("natural_key").join(arrivals.select("natural_key"), "natural_key", "left_semi")
+    new = dedup_first(arrivals, ["natural_key"], ARRIVAL).join(known, "natural_key", "left_anti")
+    placed = in_order(new, ARRIVAL, folder)
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row for each part of the sorted keys: never more than there are shuffle partitions.
+    offsets = F.broadcast(sizes.select("_part", F.coalesce(over_earlier_parts(F.sum("_n")), F.lit(0)).alias("_offset")))
+    first_seen_type = dict(reg.dtypes).get("first_seen", "timestamp_ntz")
+    numbered = placed.join(offsets, "_part").select(
+        F.lit(entity).alias("entity"),
+        "natural_key",
+        (F.lit(start) + F.col("_offset") + F.col("_row")).cast("long").alias("surrogate_id"),
+        F.col("ingest_ts").cast(first_seen_type).alias("first_seen"),
+    )
+    registry.append(REGISTRY, numbered, commit, observed={top_fact: F.max("surrogate_id")})
+
+
 def key_assignment_stream(
     spark: SparkSession,
     landing: str,
@@ -246,56 +316,95 @@ def key_assignment_stream(
     key: str = "order_id",
     files_per_trigger: int = 128,
 ) -> DataFrame:
-    """Give each new key, at its first arrival, the entity's next surrogate id.
+    """Give each new key, at its first arrival, the entity's next surrogate id; see ``assign_new_keys``.
 
-    Per micro-batch: the first arrival of each key in the batch, minus keys the registry
-    already holds, numbered after the registry's largest id by arrival (ingest_ts, then
-    ``_ord``), appended to the registry in a commit named by the batch id. The largest id is kept
-    with each commit, and the registry's key column is matched against the batch without being
-    shuffled while the batch is small. Returns the keys added by the stream.
+    Returns the keys registered since the stream first started.
     """
-    reg_table, top_fact = "key_registry", f"largest_{entity}_id"
 
-    def assign(batch: DataFrame, batch_id: int) -> None:
-        commit = f"stream-{entity}-{_batch_commit(batch_id)}"
-        if registry.committed(reg_table, commit):
-            return
-        reg = registry.read(reg_table).where(F.col("entity") == entity)
-        top = registry.facts(reg_table).get(top_fact)
-        if top is None:
-            top = reg.agg(F.max("surrogate_id")).first()[0]
-        start = 0 if top is None else top + 1
-        lines = batch.where(F.col(key).isNotNull()).select(F.col(key).alias("natural_key"), *ARRIVAL)
-        known = reg.select("natural_key").join(lines.select("natural_key"), "natural_key", "left_semi")
-        new = dedup_first(lines, ["natural_key"], ARRIVAL).join(known, "natural_key", "left_anti")
-        placed = in_order(new, ARRIVAL, f"{workspace}/new_keys")
-        sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-        # One row for each part of the sorted keys: never more than there are shuffle partitions.
-        offsets = F.broadcast(
-            sizes.select("_part", F.coalesce(over_earlier_parts(F.sum("_n")), F.lit(0)).alias("_offset"))
-        )
-        first_seen_type = dict(reg.dtypes).get("first_seen", "timestamp_ntz")
-        numbered = placed.join(offsets, "_part").select(
-            F.lit(entity).alias("entity"),
-            "natural_key",
-            (F.lit(start) + F.col("_offset") + F.col("_row")).cast("long").alias("surrogate_id"),
-            F.col("ingest_ts").cast(first_seen_type).alias("first_seen"),
-        )
-        registry.append(reg_table, numbered, commit, observed={top_fact: F.max("surrogate_id")})
-        registry.merge_levels(reg_table, 16, lambda entries: entries)
+    def ids() -> DataFrame:
+        return registry.read(REGISTRY).where(F.col("entity") == entity)
 
-    ck = f"{workspace}/_checkpoints/keys_{entity}"
+    largest = at_first_start(spark, workspace, f"largest_{entity}_id", lambda: ids().agg(F.max("surrogate_id").alias("id")))
     stream = arrival_stream(spark, landing, schema, files_per_trigger)
     drain(
-        lambda: stream.writeStream.foreachBatch(assign)
-        .option("checkpointLocation", ck)
+        lambda: stream.writeStream.foreachBatch(
+            lambda batch, batch_id: assign_new_keys(
+                registry, batch, entity, key, f"stream-{entity}-{_batch_commit(batch_id)}", f"{workspace}/new_keys"
+            )
+        )
+        .option("checkpointLocation", f"{workspace}/_checkpoints/keys_{entity}")
         .trigger(availableNow=True)
         .start()
     )
-    added = [path for name, path in registry.commit_parts(reg_table).items() if name.startswith(f"stream-{entity}-")]
-    if not added:
-        return spark.createDataFrame([], "natural_key string, surrogate_id bigint")
-    return spark.read.parquet(*added).select("natural_key", "surrogate_id")
+    before = largest.first()["id"]
+    return ids().where(F.col("surrogate_id") > (-1 if before is None else before)).select("natural_key", "surrogate_id")
+
+
+# ============================================================================ order loads
+def load_orders_stream(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    workspace: str,
+    registry: TableStore,
+    warehouse: TableStore,
+    customers: DataFrame,
+    files_per_trigger: int = 128,
+    stop_after_batches: int | None = None,
+) -> DataFrame:
+    """Append arriving orders to the warehouse, cleaned and with stable ids; returns the appended rows.
+
+    Only the first arriving line of each (order, customer) counts, even if it is dropped for a missing
+    value or a customer that ``customers`` (staged, with ``_ord``) lacks. Orders that the warehouse
+    held before the stream first started are skipped. Spark's state tells which lines are first, as in
+    ``first_arrival_stream``. A batch then makes two commits named after it: first its new order ids,
+    then its rows. Whichever a stopped run has made is found again, so restarts and batch sizes change
+    nothing.
+    """
+    table, columns = SPECS["src_orders"].target, [f.name for f in schema]
+
+    def customer_ids() -> DataFrame:
+        today = first_appearance(customers, "customer_id").withColumn("entity", F.lit("customer"))
+        new = extend_key_map(registry.read(REGISTRY), today, "customer").where("is_new")
+        first_seen = F.current_timestamp().cast(dict(registry.read(REGISTRY).dtypes)["first_seen"]).alias("first_seen")
+        entries = new.select("entity", "natural_key", "surrogate_id", first_seen)
+        registry.append(REGISTRY, entries, f"stream-customers-{workspace}")
+        ids = registry.read(REGISTRY).where("entity = 'customer'").select("natural_key", "surrogate_id")
+        return ids.join(today, "natural_key", "left_semi")
+
+    known_customers = at_first_start(spark, workspace, "customer_ids", customer_ids)
+    held = at_first_start(spark, workspace, "held_orders", lambda: warehouse.read(table).select("order_id"))
+    version = at_first_start(
+        spark, workspace, "version", lambda: spark.createDataFrame([(warehouse.versions(table)[-1],)], "version int")
+    )
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        commit = f"stream-{_batch_commit(batch_id)}"
+        if warehouse.committed(table, commit):
+            return
+        path = f"{workspace}/arrived/{uuid.uuid4().hex}"
+        first_lines(batch).select(*columns).write.parquet(path)
+        lines = spark.read.schema(schema).parquet(path)
+        assign_new_keys(registry, lines, "order", "order_id", f"stream-order-{_batch_commit(batch_id)}", f"{workspace}/new_keys")
+        order_ids = registry.read(REGISTRY).where("entity = 'order'")
+        cleaned = clean_table(lines, ORDER_TIMESTAMPS, skip=("order_id", "customer_id"))
+        rows = apply_key_map(apply_key_map(cleaned, "customer_id", known_customers), "order_id", order_ids)
+        new = new_rows(drop_incomplete(rows), held, ["order_id"]).withColumn("loaded_at", F.current_timestamp())
+        stored = warehouse.read(table).schema
+        warehouse.append(table, new.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in stored]), commit)
+
+    firsts = first_line_per_key(arrival_stream(spark, landing, schema, files_per_trigger), columns, ["order_id", "customer_id"])
+    drain(
+        lambda: firsts.writeStream.outputMode("update")
+        .foreachBatch(load)
+        .option("checkpointLocation", f"{workspace}/_checkpoints/load_orders")
+        .trigger(availableNow=True)
+        .start(),
+        stop_after_batches,
+    )
+    before = set(warehouse.snapshot(table, version.first()["version"])["parts"])
+    added = [part for part in warehouse.snapshot(table)["parts"] if part not in before]
+    return spark.read.schema(warehouse.read(table).schema).parquet(*added) if added else warehouse.read(table).limit(0)
 
 
 # ============================================================================ file staging
