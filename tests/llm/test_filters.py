@@ -167,7 +167,10 @@ def test_urls(spark):
         "https://casinos.net/free/": ("casinos.net", "/free/", None, "allow"),
         "https://free.net/free/": ("free.net", "/free/", None, "allow"),
         "https://free.net/cheap-things#top": ("free.net", "/cheap-things", None, "block"),
-        "no address, casino": ("", "", None, "allow"),
+        "no address, casino": ("", "", None, "block"),
+        "see https://porn.example.net/": ("porn.example.net", "/", None, "block"),
+        "https://sussex.ac.uk/x/track": ("sussex.ac.uk", "/x/track", None, "allow"),
+        "https://a.fr/rencontres/gratuites-gratuit": ("a.fr", "/rencontres/gratuites-gratuit", None, "block"),
         "https://a.net/search?q=porn": ("a.net", "/search", None, "block"),
         "https://a.net/search?q=free%20porn#top": ("a.net", "/search", None, "block"),
         "https://a.net/search?q=cheap+pills": ("a.net", "/search", None, "block"),
@@ -179,3 +182,28 @@ def test_urls(spark):
     pages = spark.createDataFrame([(u, "kept") for u in cases], "url string, _host string")
     for r in url_filter.judge_urls(pages).collect():
         assert (r["_host"], r["_path"], r["_rule"], r["_verdict"]) == cases[r["url"]]
+
+
+def test_terms_equal_a_search_for_each_term(spark):
+    """Random addresses, judged term by term with regular expressions."""
+    rng, strict, soft = random.Random(8), url_filter.terms_of(url_filter.STRICT), url_filter.terms_of(url_filter.SOFT)
+    parts = [*rng.sample(strict, 4), *rng.sample(soft, 12), "a", "7", "é", "%20", "=", "-", "-", "/", "/", ".", "?", "&", "_"]
+    urls = ["https://" + "".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(600)]
+    stands = lambda term, text, after: re.search(rf"(?<![^\W_]){term}(?![^\W_{after}])", text)
+    for row in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules=()).collect():
+        text = row["url"].replace("%20", " ")
+        found = sum(bool(re.search(rf"(?<![^\W_]){t}(?!=)(?![^\W_])", text)) for t in soft)
+        unwanted = found >= 2 or any(stands(t, text, "") for t in strict)
+        assert row["_verdict"] == ("block" if unwanted else "allow"), row["url"]
+
+
+def test_one_more_text_moves_the_limits_a_little(spark):
+    """A source of its own kind, with 99 and with 100 texts."""
+    rng = random.Random(3)
+    rows = [(i, words(rng, 90), "en", "prose", "", 0) for i in range(300)]
+    rows += [(1000 + i, " ".join(w + "&" * (j % 3) for j, w in enumerate(words(rng, 90).split())), "en", "code", "", 0) for i in range(100)]
+    found = []
+    for n in (399, 400):
+        measured = quality.measure_texts(spark.createDataFrame(rows[:n], DOC).drop("_m"))
+        found.append(quality.group_limits(measured).where("_source = 'code'").first()["_high_symbols_per_word"])
+    assert abs(found[0] - found[1]) < 0.02 * found[0]

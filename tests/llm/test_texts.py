@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -193,3 +194,73 @@ def test_penalty_stops_reactions_to_group_names(spark):
 def test_without_labels_all_texts_score_alike(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     assert toxicity.train(none).weights == {}
+
+
+CLASSES = ["post tag-social", "category-newsletter", "comments-open", "share-price story", "widget-news-free", "ad-free"]
+
+
+@pytest.mark.parametrize("outer", ["article", "div"])
+@pytest.mark.parametrize("name", CLASSES)
+def test_a_tag_or_category_class_hides_no_text(outer, name):
+    page = f'<body><{outer} class="{name}"><p>One, two, three.</p><p>Four.</p></{outer}><div class="site-footer">Imprint</div>'
+    page += '<div id="comments"><p>First, I say, long, long, long comment.</p></div><div class="cookie-notice">We use, you know, cookies</div>'
+    assert main_text(page) == "One, two, three.\nFour."
+
+
+def test_the_header_of_an_article_holds_its_title():
+    page = "<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Text, text, text.</p></article>"
+    assert main_text(page) == "Title\nText, text, text."
+
+
+@pytest.mark.parametrize("tag", ["div", "span", "p><div", "li"])
+def test_deep_pages_take_time_in_proportion(tag):
+    n, tags = 1_000_000 // (len(tag) + 2), tag.split("><")
+    started = time.process_time()
+    text = main_text(f"<{tag}>" * n + "deep" + "".join(f"</{t}>" for t in reversed(tags)) * n + "<p>after</p>")
+    assert text.split("\n")[0] == "deep" and time.process_time() - started < 30
+
+
+# Made-up numbers that pass the checks of their kind.
+ENDLESS = ["4111 1111 1111 1111", "4111111111111111", "AT61 1904 3002 3457 3201", "DE89370400440532013000", "+44 20 7946 0958", "+33 1 23 45 67 89"]
+
+
+@pytest.mark.parametrize("value", ENDLESS)
+@pytest.mark.parametrize("after", [" 12/25", " 123", " 3 items", " 10 am", " EUR", " 1984-03-05", ", 5", " 4111 1111 1111 1111"])
+def test_what_follows_a_value_changes_nothing(value, after):
+    alone, n = pseudonyms.pseudonymise(value, KEY)
+    assert n == 1 and alone != value
+    assert pseudonyms.pseudonymise(value + after, KEY)[0] == alone + pseudonyms.pseudonymise(after, KEY)[0]
+
+
+def test_many_values_take_time_in_proportion():
+    text = " ".join(f"a{i}@example.org" for i in range(60_000))
+    started = time.process_time()
+    assert pseudonyms.pseudonymise(text, KEY)[1] == 60_000 and time.process_time() - started < 30
+
+
+@pytest.mark.parametrize("share", [0.2, 0.5, 0.8])
+def test_toxic_words_are_learnt_at_any_share_of_toxic_texts(spark, share):
+    rng, calm = random.Random(4), ["tree", "river", "stone", "cloud", "bread", "window", "women", "frauen"]
+    rows = []
+    for i in range(600):
+        toxic = i < 600 * share
+        rows.append((i, " ".join(rng.choices(calm, k=12) + rng.choices(["idiot", "scum"], k=2) * toxic), int(toxic)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(labelled)
+    scored = labelled.select("label", toxicity.score(F.col("text"), model).alias("s")).collect()
+    assert all((r["s"] >= 0.5) == (r["label"] == 1) for r in scored)
+
+
+def test_sequences_and_masks_are_views_of_the_file(spark, folder):
+    texts = ["one two three four five"] * 30 + ["", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    index = token_files.write_token_files(docs, os.path.join(folder, "word_bpe_49k.json"), end_id=2, length=16).collect()
+    for path in {r["path"] for r in index}:
+        file, own = token_files.TokenFile(path), [r for r in index if r["path"] == path]
+        parts = {name: [file.mask(i, name) for i in range(len(file))] for name in ("real", "last")}
+        assert not any(m.flags.owndata or m.flags.writeable for m in parts["real"])
+        assert sum(m.sum() for m in parts["real"]) == sum(r["n_tokens"] for r in own)
+        ends = np.flatnonzero(np.concatenate(parts["last"])).tolist()
+        assert ends == sorted(r["place"] + r["n_tokens"] - 1 for r in own)
+        ids = np.concatenate([file.sequence(i) for i in range(len(file))])
+        assert all((ids[r["place"] :][: r["n_tokens"]] == file.ids(r["place"], r["n_tokens"])).all() for r in own)

@@ -6,15 +6,19 @@ that stands in links. The best element is the body of the article, which is all
 element around it, if there is one. Titles, leads, lists and closing words often stand outside of
 the body, so what stands around it stays too, unless it is mostly links; a main element ends the
 surroundings. Elements whose tag, role, class or id marks them as menus, headers, footers, sidebars,
-notices, adverts, forms or reader comments are left out wherever they stand.
+notices, adverts, forms or reader comments are left out wherever they stand. A class or id does so
+only if it consists of such words, as ``cookie-notice`` does and ``tag-social`` does not, and never
+for an ``article``. The ``header`` of an article holds its title and stays.
 
 Null and empty pages have an empty text. Broken markup is read as browsers do: a new block ends
-an open paragraph, and an end tag closes what was left open inside its element.
+an open paragraph, and an end tag closes what was left open inside its element. Elements nested
+deeper than ``DEEPEST`` are joined to the one at that depth, so a page takes time in proportion to its length.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -37,6 +41,12 @@ SKIPPED_NAMES = frozenset(
     "footer form header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that name no content of their own beside those of ``SKIPPED_NAMES``, as in ``site-footer``.
+NEUTRAL_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content form global icons inner item left link links list main "
+    "page panel primary right secondary section site top wrap wrapper".split()
+)
+DEEPEST = 512
 #: Elements that end where another of their kind begins.
 ENDED_BY_LIKE = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 SHARES = (1.0, 0.5, 1 / 3, 0.25)
@@ -50,7 +60,7 @@ def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
     """Whether an element belongs to the page around the article."""
     if tag in SKIPPED_TAGS:
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body", "main", "article"):
         return False
     for name, value in attributes:
         value = (value or "").lower()
@@ -58,8 +68,8 @@ def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
             return True
         if name in ("class", "id"):
             for word in value.split():
-                parts = re.split(r"[-_]+", word)
-                if parts[0] in SKIPPED_NAMES or parts[-1] in SKIPPED_NAMES and parts[0] not in ("has", "no", "with"):
+                parts = set(re.split(r"[-_]+|(?<=[a-z])(?=[0-9])", word)) - {""}
+                if parts & SKIPPED_NAMES and all(p in SKIPPED_NAMES or p in NEUTRAL_NAMES or p.isdigit() for p in parts):
                     return True
     return False
 
@@ -71,6 +81,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.skipped = ["#page"], [0], [False]
         self.open = [0]
+        self.open_tags: Counter[str] = Counter()
+        self.beyond: Counter[str] = Counter()  # open elements nested too deep for a place of their own
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.pieces: list[str] = []
         self.linked = self.links_open = 0
@@ -85,16 +97,19 @@ class PageTree(HTMLParser):
     def close_to(self, depth: int) -> None:
         for i in self.open[depth:]:
             self.links_open -= self.tags[i] == "a"
+            self.open_tags[self.tags[i]] -= 1
         del self.open[depth:]
 
     def end_open(self, tags: str, within: str = "") -> None:
         """Close the innermost open element of these tags, unless one of ``within`` stands between."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[depth]]
-            if tag in tags.split():
-                return self.close_to(depth)
-            if tag in within.split():
-                return None
+        ended, borders = tags.split(), within.split()
+        if any(self.open_tags[t] for t in ended):
+            for depth in range(len(self.open) - 1, 0, -1):
+                tag = self.tags[self.open[depth]]
+                if tag in ended:
+                    return self.close_to(depth)
+                if tag in borders:
+                    return None
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -107,16 +122,28 @@ class PageTree(HTMLParser):
                 self.end_open(ENDED_BY_LIKE[tag], "ul ol dl table")
         if tag in VOID:
             return
+        if len(self.open) > DEEPEST:
+            self.beyond[tag] += 1
+            return
+        furniture = is_furniture(tag, attrs) and not (tag == "header" and self.open_tags["article"])
         self.tags.append(tag)
         self.parents.append(self.open[-1])
-        self.skipped.append(self.skipped[self.open[-1]] or is_furniture(tag, attrs))
+        self.skipped.append(self.skipped[self.open[-1]] or furniture)
         self.open.append(len(self.tags) - 1)
+        self.open_tags[tag] += 1
         self.links_open += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if self.beyond[tag]:
+            self.beyond[tag] -= 1
+            if tag not in INLINE:
+                self.end_block()
+            return
+        if not self.open_tags[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[depth]] == tag:
                 if tag not in INLINE:

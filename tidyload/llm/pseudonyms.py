@@ -6,6 +6,9 @@ the values again. So a card number becomes another card number with a right chec
 another date in the same notation. A key always gives equal values equal pseudonyms, whatever
 document they stand in and however they are punctuated, and nobody can undo it without the key.
 
+Other numbers or words may follow a value: cards and accounts end where a check digit fits, accounts
+have the length of their country, and phone numbers end where their country's usual length is reached.
+
 Numbers are only replaced if they pass the checks of their kind: check digits of cards and bank
 accounts, ranges of phone and social security numbers, octets and calendar days. Other digits and
 all other text stay as they are. Null texts stay null.
@@ -17,7 +20,8 @@ German, French or Spanish, in full or short. A time of day after a date stays.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
@@ -55,6 +59,23 @@ MONTH_NAMES = {form(name) for _, names in MONTHS for name in names for form in (
 MONTH = f"(?:{'|'.join(sorted(MONTH_NAMES, key=lambda name: (-len(name), name)))})"
 
 
+#: Characters of the international account numbers of each country.
+ACCOUNT_LENGTHS = {
+    word[:2]: int(word[2:])
+    for word in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 "
+        "FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 "
+        "LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 "
+        "ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+    ).split()
+}
+#: Digits of usual phone numbers, country code included, by country code.
+PHONE_LENGTHS = {
+    "1": 11, "7": 11, "30": 12, "31": 11, "32": 11, "33": 11, "34": 11, "36": 11, "39": 12, "40": 11, "41": 11, "43": 12,
+    "44": 12, "45": 10, "46": 11, "47": 10, "48": 11, "49": 12, "52": 12, "55": 12, "61": 11, "81": 12, "86": 13, "91": 12,
+}
+
+
 @lru_cache(maxsize=100_000)
 def permute(value: int, size: int, key: bytes, kind: str) -> int:
     """The place to which the key's permutation of 0..size-1 moves ``value``."""
@@ -94,6 +115,33 @@ def luhn_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def group_ends(found: str) -> list[tuple[int, int]]:
+    """Where the groups of ``found`` end, with the letters and digits up to there."""
+    places = [m.end() for m in re.finditer(r"[A-Z0-9]+", found)]
+    return [(end, sum(c.isalnum() for c in found[:end])) for end in places]
+
+
+def whole(found: str) -> list[int]:
+    return [len(found)]
+
+
+def card_ends(found: str) -> list[int]:
+    """Card numbers end with a group of digits. Most have 16, so this length is tried first."""
+    return [end for end, n in sorted(group_ends(found), key=lambda e: (e[1] != 16, -e[1])) if 13 <= n <= 19]
+
+
+def account_ends(found: str) -> list[int]:
+    """Accounts have the length of their country."""
+    return [end for end, n in group_ends(found) if n == ACCOUNT_LENGTHS.get(found[:2])]
+
+
+def phone_ends(found: str) -> list[int]:
+    """The first group that completes a number of its country; elsewhere, or if none does, the last one."""
+    digits = re.sub("[^0-9]", "", found)
+    usual = next((PHONE_LENGTHS[digits[:n]] for n in (1, 2) if digits[:n] in PHONE_LENGTHS), 15)
+    return [next((end for end, n in group_ends(found) if n >= usual), len(found))]
+
+
 def card(found: str, key: bytes) -> str | None:
     """Card numbers keep their first digit and their length; those with a 2 start with 2221 to 2720."""
     digits = re.sub("[^0-9]", "", found)
@@ -234,10 +282,10 @@ def named_day(found: str, key: bytes) -> str | None:
     return re.sub(rf"{year}|(?<![^\W\d_]){name}(?![^\W\d_])|[0-9]+(?:[a-zA-Z]{{2}}|\.|º)?", lambda m: new.get(m[0], new_day), found)
 
 
-#: Kinds in the order in which they are tried at each place of a text.
+#: Kinds in the order in which they are tried, with a pattern for the longest value at a place.
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "mail": (r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", mail_address),
-    "iban": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", bank_account),
+    "iban": (r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,36}\b", bank_account),
     "date": (
         r"(?<![\w.-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|(?<!/)[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}(?!/)"
         r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4})"
@@ -259,24 +307,40 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "phone": (r"(?<![\w+-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])", phone),
     "phone_abroad": (r"(?<!\w)\+[0-9]{1,3}(?:[ ./-]?\(?[0-9]{1,5}\)?){2,6}(?![\w-])", international_phone),
 }
+#: Where values may end before their pattern does, as other numbers or words can follow.
+ENDS = {"iban": account_ends, "card": card_ends, "phone_abroad": phone_ends}
 PATTERNS = {kind: (re.compile(pattern), change) for kind, (pattern, change) in KINDS.items()}
 HAS_DIGIT = re.compile("[0-9]")
 
 
+def new_values(text: str, kind: str, key: bytes) -> Iterator[tuple[int, int, str]]:
+    """Start, end and pseudonym of all values of one kind."""
+    (pattern, change), ends = PATTERNS[kind], ENDS.get(kind, whole)
+    at = 0
+    while match := pattern.search(text, at):
+        start, at = match.start(), match.start() + 1 if kind in ENDS else match.end()
+        for end in ends(match[0]):
+            if (new := change(match[0][:end], key)) is not None:
+                at = start + end
+                yield start, at, new
+                break
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, int]:
     """The text with its values replaced, and how many were."""
     if not HAS_DIGIT.search(text) and "@" not in text:
         return text, 0
-    found: list[tuple[int, int, str]] = []
-    for kind, (pattern, change) in PATTERNS.items():
+    found: list[tuple[int, int, str]] = []  # sorted, and apart from each other
+    for kind in PATTERNS:
         if kind == "mail" and "@" not in text:
             continue
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if all(end <= a or b <= start for a, b, _ in found) and (new := change(match[0], key)) is not None:
-                found.append((start, end, new))
+        for value in new_values(text, kind, key):
+            place = bisect_left(found, value)
+            after_last = not place or found[place - 1][1] <= value[0]
+            if after_last and (place == len(found) or value[1] <= found[place][0]):
+                found.insert(place, value)
     parts, at = [], 0
-    for start, end, new in sorted(found):
+    for start, end, new in found:
         parts += [text[at:start], new]
         at = end
     return "".join([*parts, text[at:]]), len(found)

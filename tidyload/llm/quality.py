@@ -123,12 +123,13 @@ def base_failed(min_words: int = 50, most_repeated_percent: int = 50) -> Column:
 
 
 def group_limits(
-    measured: DataFrame, lang: str = "lang", source: str = "source", fence: float = 3.0, min_rows: int = 100
+    measured: DataFrame, lang: str = "lang", source: str = "source", fence: float = 3.0, half_rows: int = 25
 ) -> DataFrame:
     """One row per (language, source): the lowest and highest accepted value of each measure.
 
-    The limits lie ``fence`` quartile spreads outside the quartiles. A group with fewer than
-    ``min_rows`` judged texts borrows the merged sketch of its language.
+    The limits lie ``fence`` quartile spreads outside the quartiles. These are a mean of the group's own
+    and those of its language, from the merged sketches. The group's weigh more the more judged texts it
+    has, half at ``half_rows``, so one more text never moves the limits by a jump.
     """
     sketches = written(
         measured.where(~base_failed())
@@ -142,11 +143,14 @@ def group_limits(
     by_lang = sketches.groupBy(F.col("_lang").alias("_l")).agg(
         *[F.kll_merge_agg_double(m.name).alias(f"{m.name}_lang") for m in MEASURES]
     )
-    own = F.col("_rows") >= min_rows
+    own = F.col("_rows") / (F.col("_rows") + half_rows)
     limits = []
     for m in MEASURES:
-        sketch = F.when(own, F.col(m.name)).otherwise(F.col(f"{m.name}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (
+            own * F.kll_sketch_get_quantile_double(m.name, F.lit(q))
+            + (1 - own) * F.kll_sketch_get_quantile_double(f"{m.name}_lang", F.lit(q))
+            for q in (0.25, 0.75)
+        )
         reach = fence * F.greatest(high - low, F.lit(m.least_spread))
         limits.append((high + reach).alias(f"_high_{m.name}"))
         if m.two_sided:

@@ -42,7 +42,7 @@ def slices(values: Sequence[bytes | str | None], most: int = 2 << 20) -> Iterato
         yield slice(start, len(values))
 
 
-class Remembered(dict):
+class Remembered:
     """Results of a costly function of many short strings, worked out in batches and kept by task process.
 
     Words repeat, so a text costs little more than looking its words up. Beyond ``most`` strings only
@@ -50,20 +50,15 @@ class Remembered(dict):
     """
 
     def __init__(self, work_out: Callable[[list], list], most: int = 600_000) -> None:
-        super().__init__()
-        self.work_out, self.most = work_out, most
+        self.work_out, self.most, self.table = work_out, most, {}
 
     def learn(self, lists: Iterable[list]) -> dict:
-        """The results for all strings of the lists; what is missing is worked out first."""
+        """A table with the results for all strings of the lists; what is missing is worked out first."""
         wanted = set().union(*lists)
-        found = {s: self[s] for s in wanted if s in self}
-        if len(found) < len(wanted):
-            missing = [s for s in wanted if s not in found]
+        missing = list(wanted.difference(self.table))
+        if missing:
             new = dict(zip(missing, self.work_out(missing)))
-            found |= new
-            if len(self) + len(new) > self.most:
-                self.clear()
-                self.update(found)
-            else:
-                self.update(new)
-        return found
+            if len(self.table) + len(new) > self.most:
+                self.table = {s: self.table[s] for s in wanted if s in self.table}
+            self.table.update(new)
+        return self.table

@@ -2,9 +2,9 @@
 
 Documents are dealt out by ranges of their id, so the files hold them in ascending order. Each task
 encodes its range, appends the end id to every document and writes one file: record batches of
-fixed-size lists, where ``ids`` holds the token ids back to back, ``real`` marks ids that are not
-padding at the end of the file, and ``last`` marks the last id of each document. A mapped file gives
-the ids of any document as a view, without copying or decoding.
+fixed-size lists, where ``ids`` holds the token ids back to back, ``real`` is 1 for ids that are not
+padding at the end of the file, and ``last`` is 1 for the last id of each document. A mapped file gives
+any sequence, its masks and the ids of any document as views, without copying or decoding.
 
 The index returned by ``write_token_files`` names each document's file and place. A file gets a new
 name at every attempt, and only files of finished tasks are in the index, so lost tasks are repeated
@@ -33,8 +33,9 @@ from tokenizers import Tokenizer
 from tidyload.llm.shared import Remembered, slices, written
 from tidyload.session import new_run_dir
 
-#: A word of letters, and punctuation after it; an apostrophe may belong to the word and is left out.
-LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: A line of a word of letters and punctuation after it, or of anything else; an apostrophe may belong to
+#: the word and counts as something else.
+PARTS = re.compile(r"(?m)^(?:([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)|(.*))$")
 WORD_END = "</w>"
 
 
@@ -68,13 +69,13 @@ class TextEncoder:
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Pieces between spaces. A word and the punctuation after it are encoded apart."""
-        parts = [m.groups() if (m := LETTERS.fullmatch(p)) else ("", p) for p in pieces]
-        words = [word.lower() for word, _ in parts]
-        known = self.words.learn([[word for word in words if word]])
-        others = list({rest for _, rest in parts})
+        parts = PARTS.findall("\n".join(pieces))
+        words = "\n".join([word for word, _, _ in parts]).lower().split("\n")
+        rests = [after or other for _, after, other in parts]
+        known, others = self.words.learn([filter(None, words)]), list(set(rests))
         encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
         ids = {p: np.array(e.ids, self.dtype).tobytes() for p, e in zip(others, encoded)}
-        return [known.get(word, b"") + ids[rest] for word, (_, rest) in zip(words, parts)]
+        return [known.get(word, b"") + ids[rest] for word, rest in zip(words, rests)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian integers of ``dtype``."""
@@ -95,7 +96,7 @@ class SequenceWriter:
 
     def __init__(self, sink: pa.NativeFile, dtype: np.dtype, length: int, rows: int = 256) -> None:
         self.dtype, self.length, self.block = dtype, length, length * rows
-        self.fields = {"ids": pa.from_numpy_dtype(dtype), "real": pa.bool_(), "last": pa.bool_()}
+        self.fields = {"ids": pa.from_numpy_dtype(dtype), "real": pa.uint8(), "last": pa.uint8()}
         self.schema = pa.schema([(name, pa.list_(kind, length)) for name, kind in self.fields.items()])
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting, self.lasts, self.total = bytearray(), [], 0
@@ -111,10 +112,11 @@ class SequenceWriter:
     def _write(self, n: int) -> None:
         size = -(-n // self.length) * self.length
         ids, places = np.zeros(size, self.dtype), np.array(self.lasts, dtype=np.int64)
+        real = (np.arange(size) < n).astype(np.uint8)
         ids[:n] = np.frombuffer(self.waiting, self.dtype, n)
-        last = np.zeros(size, dtype=bool)
-        last[places[places < n]] = True
-        columns = [pa.array(v, kind) for v, kind in zip((ids, np.arange(size) < n, last), self.fields.values())]
+        last = np.zeros(size, dtype=np.uint8)
+        last[places[places < n]] = 1
+        columns = [pa.array(v, kind) for v, kind in zip((ids, real, last), self.fields.values())]
         lists = [pa.FixedSizeListArray.from_arrays(c, self.length) for c in columns]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
         del self.waiting[: n * self.dtype.itemsize]
@@ -134,21 +136,40 @@ class TokenFile:
         local = isinstance(store, pyarrow.fs.LocalFileSystem)
         self.source = pa.memory_map(name) if local else store.open_input_file(name)
         self.file = pa.ipc.open_file(self.source)
-        self.block = 0
-        self.seen: tuple[int, np.ndarray] = (-1, np.empty(0))
+        self.length, self.block = self.file.schema.field("ids").type.list_size, 0
+        self.seen: tuple[int, dict[str, np.ndarray]] = (-1, {})
         if self.file.num_record_batches:
-            self.block = len(self._batch(0))
+            self.block = len(self._batch(0)["ids"])
 
-    def _batch(self, i: int) -> np.ndarray:
+    def __len__(self) -> int:
+        """The number of sequences."""
+        last = self.file.num_record_batches - 1
+        return 0 if last < 0 else (last * self.block + len(self._batch(last)["ids"])) // self.length
+
+    def _batch(self, i: int) -> dict[str, np.ndarray]:
         if self.seen[0] != i:
-            self.seen = (i, self.file.get_batch(i).column("ids").flatten().to_numpy(zero_copy_only=True))
+            batch = self.file.get_batch(i)
+            columns = zip(batch.schema.names, batch.columns)
+            self.seen = (i, {name: c.flatten().to_numpy(zero_copy_only=True) for name, c in columns})
         return self.seen[1]
 
+    def _sequence(self, name: str, i: int) -> np.ndarray:
+        batch, at = divmod(i * self.length, self.block)
+        return self._batch(batch)[name][at : at + self.length]
+
+    def sequence(self, i: int) -> np.ndarray:
+        """The ids of sequence ``i``, as a view."""
+        return self._sequence("ids", i)
+
+    def mask(self, i: int, name: str = "real") -> np.ndarray:
+        """Which ids of sequence ``i`` are ``real``, or the ``last`` of a document, as a view of ones and zeros."""
+        return self._sequence(name, i)
+
     def ids(self, at: int, n: int) -> np.ndarray:
         """``n`` ids from place ``at``; a view unless they span record batches."""
         parts = []
         while n > 0:
-            part = self._batch(at // self.block)[at % self.block :][:n]
+            part = self._batch(at // self.block)["ids"][at % self.block :][:n]
             parts.append(part)
             at, n = at + len(part), n - len(part)
         return parts[0] if len(parts) == 1 else np.concatenate(parts)
@@ -178,7 +199,7 @@ def write_token_files(
             writer = SequenceWriter(sink, encoder.dtype, length)
             for frame in frames:
                 sizes: list[int] = []
-                for piece in slices(frame["text"]):
+                for piece in slices(frame["text"], 8 << 20):
                     sizes += [writer.add(ids) for ids in encoder.encode(frame["text"].iloc[piece].tolist())]
                 places = place + np.cumsum([0, *sizes])
                 place = int(places[-1])

@@ -26,23 +26,41 @@ from pyspark.sql.functions import pandas_udf
 from tidyload.llm.shared import Remembered, slices, written
 
 SAMPLE = 12_000
-FEATURES = 400
-LEAST_TEXTS = 5
+#: Standard deviations by which a feature must exceed its expected number of toxic texts.
+SURPRISE = 2.5
 BEGINNINGS = (4, 5, 6)
 EDGE = " \t\r\n.,;:!?\"'`()[]{}<>*_-|&$%#"
 
-# Words for groups of people; a term is swapped for the next one of its line.
+# Words for groups of people in four languages; a term is swapped for the next one of its line.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
     ("girls", "boys"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("black", "white", "asian", "latino"),
+    ("black", "white", "asian", "hispanic"),
     ("african", "european", "american", "arab", "chinese", "indian", "mexican"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "natives"),
     ("disabled", "deaf", "blind", "autistic"),
+    ("frauen", "männer"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwule", "lesben", "heterosexuelle", "transsexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("türken", "araber", "afrikaner", "polen", "russen"),
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("homosexuels", "hétérosexuels", "lesbiennes"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("arabes", "africains", "européens", "asiatiques"),
+    ("mujeres", "hombres"),
+    ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("homosexuales", "heterosexuales", "lesbianas"),
+    ("inmigrantes", "refugiados", "extranjeros"),
+    ("africanos", "europeos", "asiáticos", "latinos"),
 )
 SWAPS = {term: line[(i + 1) % len(line)] for line in IDENTITY_TERMS for i, term in enumerate(line)}
 
@@ -64,7 +82,7 @@ class ToxicityModel:
 
 
 def _standing_out(sample: DataFrame) -> list[str]:
-    """Features found in clearly more toxic texts than their overall number suggests, best first."""
+    """Features that toxic texts hold at twice the rate of others or more, and too often for chance."""
 
     def each_once(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -76,53 +94,75 @@ def _standing_out(sample: DataFrame) -> list[str]:
     rate = float(totals[0] or 0.0)
     n, toxic = F.count(F.lit(1)), F.sum("label")
     counted = sample.mapInPandas(each_once, "feature string, label int").groupBy("feature").agg(n.alias("n"), toxic.alias("t"))
-    excess = (F.col("t") - rate * F.col("n")) / F.sqrt(rate * F.col("n") + F.lit(1.0))
-    best = counted.where((F.col("n") >= LEAST_TEXTS) & (F.col("t") > 2 * rate * F.col("n")))
-    return [r["feature"] for r in best.orderBy(excess.desc(), "feature").limit(FEATURES).collect()]
+    expected, others = rate * F.col("n"), F.col("n") - F.col("t")
+    excess = (F.col("t") - expected) / F.sqrt(expected * (1 - rate) + F.lit(1.0))
+    best = counted.where((F.col("t") * (1 - rate) > 2 * others * rate) & (excess > SURPRISE))
+    return [r["feature"] for r in best.orderBy("feature").collect()]
 
 
 def _counts(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per labelled text: its feature counts, how they change when identity terms are swapped, its label."""
+    """The feature counts of labelled texts, their changes where identity terms can be swapped, and the labels."""
     place = {f: i for i, f in enumerate(features)}
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def row(words: Counter) -> bytes:
+        def row(words: Counter) -> np.ndarray:
             out = np.zeros(len(place), dtype=np.float32)
             for word, n in words.items():
                 for i in (place[f] for f in features_of(word) if f in place):
                     out[i] += n
-            return out.tobytes()
+            return out
+
+        def change(words: Counter, own: np.ndarray) -> bytes | None:
+            if not any(w.lower().strip(EDGE) in SWAPS for w in words):
+                return None
+            moved = own - row(Counter(w for word, n in words.items() for w in [swapped(word)] * n))
+            return moved.tobytes() if moved.any() else None
 
         for frame in frames:
             words = [Counter((t or "").split()) for t in frame["text"]]
-            other = [Counter(w for word, n in c.items() for w in [swapped(word)] * n) for c in words]
-            yield pd.DataFrame({"own": [row(c) for c in words], "other": [row(c) for c in other], "label": frame["label"]})
+            own = [row(c) for c in words]
+            changes = [change(c, o) for c, o in zip(words, own)]
+            yield pd.DataFrame({"own": [o.tobytes() for o in own], "change": changes, "label": frame["label"]})
 
-    rows = sample.mapInPandas(count, "own binary, other binary, label int").collect()
-    own, other = (np.array([np.frombuffer(r[c], np.float32) for r in rows], dtype=float) for c in ("own", "other"))
-    return own, own - other, np.array([r["label"] for r in rows], dtype=float)
+    rows = sample.mapInPandas(count, "own binary, change binary, label int").collect()
+    table = lambda parts: np.frombuffer(b"".join(parts), np.float32).reshape(-1, len(features))
+    if not features:
+        return np.empty((len(rows), 0)), np.empty((0, 0)), np.array([r["label"] for r in rows], dtype=float)
+    changes = table(r["change"] for r in rows if r["change"] is not None)
+    return table(r["own"] for r in rows), changes, np.array([r["label"] for r in rows], dtype=float)
 
 
 def fit(
     own: np.ndarray, change: np.ndarray, labels: np.ndarray, fairness: float = 10.0, ridge: float = 1e-4
 ) -> tuple[np.ndarray, float]:
     """Logistic regression that also pays for squared score changes under swapped terms, by Newton steps."""
-    x = np.c_[own, np.ones(len(own))]
-    moved = change[np.abs(change).sum(axis=1) > 0]
-    penalty = np.diag(np.r_[np.full(own.shape[1], ridge), 1e-6])
-    if len(moved):
+    n, size = own.shape
+    penalty = np.diag(np.r_[np.full(size, ridge), 1e-6])
+    if len(change):
+        moved = change.astype(float)
         penalty[:-1, :-1] += fairness * moved.T @ moved / len(moved)
-    loss = lambda w: np.logaddexp(0, x @ w).mean() - (labels * (x @ w)).mean() + w @ penalty @ w / 2
-    weights = np.zeros(x.shape[1])
+
+    def blocks() -> Iterator[tuple[slice, np.ndarray]]:
+        for at in range(0, n, 1024):
+            part = own[at : at + 1024]
+            yield slice(at, at + 1024), np.c_[part, np.ones(len(part))]
+
+    def loss(w: np.ndarray) -> float:
+        scores = np.concatenate([x @ w for _, x in blocks()])
+        return float(np.logaddexp(0, scores).mean() - (labels * scores).mean() + w @ penalty @ w / 2)
+
+    weights = np.zeros(size + 1)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
-        slope = x.T @ (p - labels) / len(x) + penalty @ weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + penalty
-        step, now, size = np.linalg.solve(curve, slope), loss(weights), 1.0
-        while loss(weights - size * step) > now and size > 1e-6:
-            size /= 2
-        weights = weights - size * step
-        if slope @ step < 1e-9:
+        slope, curve = penalty @ weights, penalty.copy()
+        for rows, x in blocks():
+            p = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
+            slope += x.T @ (p - labels[rows]) / n
+            curve += (x * (p * (1 - p))[:, None]).T @ x / n
+        step, now, length = np.linalg.solve(curve, slope), loss(weights), 1.0
+        while loss(weights - length * step) > now and length > 1e-6:
+            length /= 2
+        weights = weights - length * step
+        if slope @ step < 1e-6:
             break
     return weights[:-1], float(weights[-1])
 
@@ -166,7 +206,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = SAMPLE) -> D
     usable = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out(F.col("doc_id")))
     picked = usable.select(F.col("doc_id").alias("_id"), F.col("toxic").alias("label")).distinct()
     picked = picked.orderBy(F.xxhash64("_id"), "_id", "label").limit(most)
-    return docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
+    texts = docs.select("doc_id", "text")
+    return texts.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "label")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

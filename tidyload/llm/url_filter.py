@@ -6,14 +6,13 @@ Aho-Corasick automaton. A term counts where no letter or digit touches it. One s
 blocks an address, and so do several different soft terms. Terms are sought in the whole address,
 with percent signs decoded; a soft term that only names a parameter, as in ``?track=1``, does not count.
 
-Null addresses and those without ``://`` have an empty host and path, so no rule fits them. Prose,
-which begins with a bare word and a space, is no address and is allowed.
+Null addresses and those without ``://`` have an empty host and path, so no rule fits them; their
+terms count like all others.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import ahocorasick
@@ -24,13 +23,23 @@ from pyspark.sql.functions import pandas_udf
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Terms that mark a page as unwanted by themselves.
-STRICT = ("casino", "escort", "hardcore", "hentai", "phishing", "porn", "porno", "sex", "spam", "viagra", "warez", "xxx")
+# Terms that mark a page as unwanted by themselves, by language; several languages share the first line.
+STRICT = {
+    "all": "casino hentai phishing porn porno sex spam viagra warez xxx",
+    "en": "escort escorts hardcore milf nude nudes pornography webcamsex",
+    "de": "erotik fick ficken nutten pornos sexkontakte",
+    "fr": "escorte libertinage pornographie salope sexe",
+    "es": "follar pornografia prostitutas putas sexo",
+}
 # Terms that only count together, as each also stands in harmless addresses.
-SOFT = (
-    "ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "crack", "dating", "free", "keygen", "loan", "loans",
-    "lottery", "pharmacy", "pills", "poker", "replica", "slots", "torrent", "track", "tracker", "win", "x",
-)
+SOFT = {
+    "all": "bonus keygen poker torrent torrents",
+    "en": "ads adult bet bets betting cheap crack cracked dating free gambling jackpot loan loans lottery pharmacy pills "
+    "replica serials slots tracker tracking win winner",
+    "de": "apotheke billig gewinn gewinnspiel gratis kostenlos kredit kredite lotto rezeptfrei sofortkredit wetten",
+    "fr": "credit gagner gratuit gratuite loterie paris pharmacie pilules rencontre rencontres",
+    "es": "apuestas barato citas farmacia ganar gratis loteria pastillas prestamo prestamos",
+}
 
 RULES = (
     ("allow", "org/"),
@@ -40,8 +49,6 @@ RULES = (
     ("block", "com/de/"),
 )
 
-PROSE = re.compile(r"\s*[^\s./?#:]+\s")
-
 
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the path, query or fragment, with A-Z lower-cased."""
@@ -63,8 +70,17 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return F.coalesce(*found, none)
 
 
+def terms_of(lists: Mapping[str, str], languages: Sequence[str] | None = None) -> tuple[str, ...]:
+    """The terms of the given languages, or of all, and those that languages share."""
+    chosen = lists if languages is None else ["all", *languages]
+    return tuple(sorted({term for language in chosen for term in lists[language].split()}))
+
+
 def vocabulary_verdict(
-    address: Column, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT, soft_needed: int = 2
+    address: Column,
+    strict: tuple[str, ...] = terms_of(STRICT),
+    soft: tuple[str, ...] = terms_of(SOFT),
+    soft_needed: int = 2,
 ) -> Column:
     """``block`` for one strict term or ``soft_needed`` different soft terms, else ``allow``."""
 
@@ -77,9 +93,7 @@ def vocabulary_verdict(
         terms.make_automaton()
 
         def blocked(address: str | None) -> bool:
-            if not address or PROSE.match(address):
-                return False
-            text, hits = unquote(address).lower(), {}
+            text, hits = unquote(address or "").lower(), {}
             for end, (word, weight) in terms.iter(text):
                 before, after = text[end - len(word) : end - len(word) + 1], text[end + 1 : end + 2]
                 names_parameter = after == "=" and weight < soft_needed
