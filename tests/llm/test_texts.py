@@ -259,8 +259,9 @@ def test_sequences_and_masks_are_views_of_the_file(spark, folder):
         file, own = token_files.TokenFile(path), [r for r in index if r["path"] == path]
         parts = {name: [file.mask(i, name) for i in range(len(file))] for name in ("real", "last")}
         assert not any(m.flags.owndata or m.flags.writeable for m in parts["real"])
-        assert sum(m.sum() for m in parts["real"]) == sum(r["n_tokens"] for r in own)
-        ends = np.flatnonzero(np.concatenate(parts["last"])).tolist()
+        real, last = (np.unpackbits(np.concatenate(parts[name]), bitorder="little") for name in ("real", "last"))
+        assert real.tolist() == sorted(real.tolist(), reverse=True) and real.sum() == sum(r["n_tokens"] for r in own)
+        ends = np.flatnonzero(last).tolist()
         assert ends == sorted(r["place"] + r["n_tokens"] - 1 for r in own)
         ids = np.concatenate([file.sequence(i) for i in range(len(file))])
         assert all((ids[r["place"] :][: r["n_tokens"]] == file.ids(r["place"], r["n_tokens"])).all() for r in own)

@@ -2,9 +2,10 @@
 
 Documents are dealt out by ranges of their id, so the files hold them in ascending order. Each task
 encodes its range, appends the end id to every document and writes one file: record batches of
-fixed-size lists, where ``ids`` holds the token ids back to back, ``real`` is 1 for ids that are not
-padding at the end of the file, and ``last`` is 1 for the last id of each document. A mapped file gives
-any sequence, its masks and the ids of any document as views, without copying or decoding.
+fixed-size lists, where ``ids`` holds the token ids back to back, ``real`` marks ids that are not
+padding at the end of the file, and ``last`` marks the last id of each document. The masks hold eight
+ids a byte, lowest bit first. A mapped file gives any sequence, its masks and the ids of any document
+as views, without copying or decoding.
 
 The index returned by ``write_token_files`` names each document's file and place. A file gets a new
 name at every attempt, and only files of finished tasks are in the index, so lost tasks are repeated
@@ -96,8 +97,8 @@ class SequenceWriter:
 
     def __init__(self, sink: pa.NativeFile, dtype: np.dtype, length: int, rows: int = 256) -> None:
         self.dtype, self.length, self.block = dtype, length, length * rows
-        self.fields = {"ids": pa.from_numpy_dtype(dtype), "real": pa.uint8(), "last": pa.uint8()}
-        self.schema = pa.schema([(name, pa.list_(kind, length)) for name, kind in self.fields.items()])
+        marks = pa.list_(pa.uint8(), -(-length // 8))
+        self.schema = pa.schema({"ids": pa.list_(pa.from_numpy_dtype(dtype), length), "real": marks, "last": marks})
         self.file = pa.ipc.new_file(sink, self.schema)
         self.waiting, self.lasts, self.total = bytearray(), [], 0
 
@@ -112,12 +113,12 @@ class SequenceWriter:
     def _write(self, n: int) -> None:
         size = -(-n // self.length) * self.length
         ids, places = np.zeros(size, self.dtype), np.array(self.lasts, dtype=np.int64)
-        real = (np.arange(size) < n).astype(np.uint8)
         ids[:n] = np.frombuffer(self.waiting, self.dtype, n)
-        last = np.zeros(size, dtype=np.uint8)
-        last[places[places < n]] = 1
-        columns = [pa.array(v, kind) for v, kind in zip((ids, real, last), self.fields.values())]
-        lists = [pa.FixedSizeListArray.from_arrays(c, self.length) for c in columns]
+        last = np.zeros(size, dtype=bool)
+        last[places[places < n]] = True
+        masks = [np.packbits(m.reshape(-1, self.length), axis=1, bitorder="little") for m in (np.arange(size) < n, last)]
+        columns = [ids.reshape(-1, self.length), *masks]
+        lists = [pa.FixedSizeListArray.from_arrays(pa.array(c.ravel()), c.shape[1]) for c in columns]
         self.file.write_batch(pa.record_batch(lists, schema=self.schema))
         del self.waiting[: n * self.dtype.itemsize]
         self.lasts = (places[places >= n] - n).tolist()
@@ -154,15 +155,19 @@ class TokenFile:
         return self.seen[1]
 
     def _sequence(self, name: str, i: int) -> np.ndarray:
-        batch, at = divmod(i * self.length, self.block)
-        return self._batch(batch)[name][at : at + self.length]
+        batch, row = divmod(i, self.block // self.length)
+        size = self.file.schema.field(name).type.list_size
+        return self._batch(batch)[name][row * size : (row + 1) * size]
 
     def sequence(self, i: int) -> np.ndarray:
         """The ids of sequence ``i``, as a view."""
         return self._sequence("ids", i)
 
     def mask(self, i: int, name: str = "real") -> np.ndarray:
-        """Which ids of sequence ``i`` are ``real``, or the ``last`` of a document, as a view of ones and zeros."""
+        """Which ids of sequence ``i`` are ``real``, or the ``last`` of a document, as a view of eight marks a byte.
+
+        ``np.unpackbits(mask, bitorder="little")`` spreads them out.
+        """
         return self._sequence(name, i)
 
     def ids(self, at: int, n: int) -> np.ndarray:
