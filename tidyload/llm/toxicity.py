@@ -105,31 +105,36 @@ def _counts(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndar
     place = {f: i for i, f in enumerate(features)}
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def row(words: Counter) -> np.ndarray:
-            out = np.zeros(len(place), dtype=np.float32)
+        def row(words: Counter) -> Counter:
+            found: Counter = Counter()
             for word, n in words.items():
                 for i in (place[f] for f in features_of(word) if f in place):
-                    out[i] += n
-            return out
-
-        def change(words: Counter, own: np.ndarray) -> bytes | None:
-            if not any(w.lower().strip(EDGE) in SWAPS for w in words):
-                return None
-            moved = own - row(Counter(w for word, n in words.items() for w in [swapped(word)] * n))
-            return moved.tobytes() if moved.any() else None
+                    found[i] += n
+            return found
 
         for frame in frames:
             words = [Counter((t or "").split()) for t in frame["text"]]
             own = [row(c) for c in words]
-            changes = [change(c, o) for c, o in zip(words, own)]
-            yield pd.DataFrame({"own": [o.tobytes() for o in own], "change": changes, "label": frame["label"]})
-
-    rows = sample.mapInPandas(count, "own binary, change binary, label int").collect()
-    table = lambda parts: np.frombuffer(b"".join(parts), np.float32).reshape(-1, len(features))
-    if not features:
-        return np.empty((len(rows), 0)), np.empty((0, 0)), np.array([r["label"] for r in rows], dtype=float)
-    changes = table(r["change"] for r in rows if r["change"] is not None)
-    return table(r["own"] for r in rows), changes, np.array([r["label"] for r in rows], dtype=float)
+            other = [row(Counter(w for word, n in c.items() for w in [swapped(word)] * n)) for c in words]
+            for c, o in zip(own, other):
+                o.subtract(c)
+            lists = {"places": own, "changed": other}
+            columns = {name: [[i for i, n in c.items() if n] for c in rows] for name, rows in lists.items()}
+            columns |= {"counts": [[n for n in c.values() if n] for c in own], "changes": [[n for n in c.values() if n] for c in other]}
+            yield pd.DataFrame(columns | {"label": frame["label"]})
+
+    schema = "places array<int>, counts array<int>, changed array<int>, changes array<int>, label int"
+    rows = sample.mapInPandas(count, schema).collect()
+
+    def table(parts: list[tuple[list[int], list[int]]]) -> np.ndarray:
+        out = np.zeros((len(parts), len(features)), dtype=np.float32)
+        for line, (places, values) in zip(out, parts):
+            line[places] = values
+        return out
+
+    changes = [(r["changed"], r["changes"]) for r in rows if r["changed"]]
+    labels = np.array([r["label"] for r in rows], dtype=float)
+    return table([(r["places"], r["counts"]) for r in rows]), table(changes), labels
 
 
 def fit(
