@@ -28,6 +28,8 @@ from tidyload.llm.shared import Remembered, slices, written
 SAMPLE = 12_000
 #: Standard deviations by which a feature must exceed its expected number of toxic texts.
 SURPRISE = 2.5
+#: Size of the model: the features that exceed it most. Thousands would do in a large sample, at no gain.
+FEATURES = 400
 BEGINNINGS = (4, 5, 6)
 EDGE = " \t\r\n.,;:!?\"'`()[]{}<>*_-|&$%#"
 
@@ -97,7 +99,7 @@ def _standing_out(sample: DataFrame) -> list[str]:
     expected, others = rate * F.col("n"), F.col("n") - F.col("t")
     excess = (F.col("t") - expected) / F.sqrt(expected * (1 - rate) + F.lit(1.0))
     best = counted.where((F.col("t") * (1 - rate) > 2 * others * rate) & (excess > SURPRISE))
-    return [r["feature"] for r in best.orderBy("feature").collect()]
+    return [r["feature"] for r in best.orderBy(excess.desc(), "feature").limit(FEATURES).collect()]
 
 
 def _counts(sample: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
