@@ -3,7 +3,7 @@
 import pytest
 import sql_compare as sc
 
-from tidyload.plans import consistency, jobs, reports
+from tidyload.plans import consistency, jobs, repair, reports
 from tidyload.plans.reference_sql import reference_queries
 
 RENAMED = {"parse_timestamp": "parse_timestamp_texts", "normalize_text": "normalize_texts"}
@@ -11,7 +11,7 @@ RENAMED = {"parse_timestamp": "parse_timestamp_texts", "normalize_text": "normal
 
 def job(name):
     fn = RENAMED.get(name, name)
-    for module in (jobs, reports, consistency):
+    for module in (jobs, reports, consistency, repair):
         if hasattr(module, fn):
             return getattr(module, fn)
     raise AttributeError(fn)
@@ -35,7 +35,7 @@ def test_job_equals_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
     assert not spark_only and not sql_only, (spark_only, sql_only)
 
 
-@pytest.mark.parametrize("name", ["transform_orders", "load_new_orders", "data_quality_report", "extend_key_map"])
+@pytest.mark.parametrize("name", ["transform_orders", "load_new_orders", "data_quality_report", "extend_key_map", "order_history", "recover_key_registry"])
 def test_job_equals_reference_sql_small(spark, sf001, duck_small, name):
     got = [tuple(r) for r in job(name)(spark, sf001).collect()]
     expected = duck_small.execute(reference_queries()[name]).fetchall()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.text import normalize_text, strip_whitespace
 from tidyload.functions.timestamps import parse_timestamp
-from tidyload.operators import cleaning, dedup, incremental, integrity, keys, profiling
+from tidyload.operators import cleaning, dedup, history, incremental, integrity, keys, profiling
 from tidyload.plans.etl import (
     REGISTRY,
     DailyEtl,
@@ -563,6 +563,13 @@ def clean_table_pinned(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each order with the time it was valid, which updates would overwrite."""
+    etl = daily_run(spark, source_dir, "order-history", staging="view")
+    orders = cleaning.clean_table(etl.staged("src_orders"), ORDER_TIMESTAMPS, skip=("order_id", "customer_id"))
+    return history.version_history(orders, ["order_id"], "ingest_ts")
+
+
 def _distinct_texts(etl: DailyEtl, columns: list[tuple[str, str]]) -> DataFrame:
     parts = [etl.staged(t).select(F.col(c).alias("raw_text")) for t, c in columns]
     out = parts[0]

@@ -193,6 +193,56 @@ PINNED_CLEAN_ORDERS_SQL = (
     + f", ingest_ts FROM ({staged('src_orders')})"
 )
 
+_ORDER_STATE = ", ".join(["customer_id", "order_status", *ORDER_TS])
+ORDER_VERSIONS_SQL = (
+    f"WITH c AS (SELECT order_id, customer_id, {norm('order_status')} AS order_status, "
+    + ", ".join(f"{parse_ts(c)} AS {c}" for c in ORDER_TS)
+    + f", ingest_ts, _ord FROM ({staged('src_orders')})), "
+    "l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY order_id, ingest_ts ORDER BY _ord DESC) = 1), "
+    f"b AS (SELECT *, row({_ORDER_STATE}) AS state, lag(row({_ORDER_STATE})) OVER w AS earlier, "
+    "row_number() OVER w AS n FROM l WINDOW w AS (PARTITION BY order_id ORDER BY ingest_ts)) "
+    f"SELECT order_id, {_ORDER_STATE}, ingest_ts AS valid_from, "
+    "lead(ingest_ts) OVER (PARTITION BY order_id ORDER BY ingest_ts) AS valid_to "
+    "FROM b WHERE n = 1 OR state IS DISTINCT FROM earlier"
+)
+
+_MEASURES = [
+    "product_name_length", "product_description_length", "product_photos_qty", "product_weight_g",
+    "product_length_cm", "product_height_cm", "product_width_cm",
+]
+
+
+def _alone(src: str, cols: list[str]) -> str:
+    """Rows of ``src`` whose ``cols`` are non-null and held by no other row."""
+    return f"SELECT * FROM ({src}) WHERE {_not_null(cols)} QUALIFY count(*) OVER (PARTITION BY {', '.join(cols)}) = 1"
+
+
+_KEYED_TIMES = [ORDER_TS[0], ORDER_TS[1], ORDER_TS[3]]
+_TIMED_ORDERS = (
+    "SELECT order_id AS o, customer_id AS c, " + ", ".join(f"{parse_ts(c)} AS {c}" for c in _KEYED_TIMES)
+    + f" FROM ({first_per('src_orders', ['order_id'])})"
+)
+RECOVERED_KEYS_SQL = (
+    f"WITH m AS (SELECT * FROM ({_alone('FROM dw_orders', _KEYED_TIMES)}) JOIN ({_alone(_TIMED_ORDERS, _KEYED_TIMES)}) "
+    f"USING ({', '.join(_KEYED_TIMES)})), "
+    f"mp AS (SELECT d.product_id AS i, s.product_id AS k FROM ({_alone('FROM dw_products', _MEASURES)}) d JOIN "
+    f"({_alone(first_per('src_products', ['product_id']), _MEASURES)}) s USING ({', '.join(_MEASURES)})), "
+    "ml AS (SELECT d.product_id AS pi, d.seller_id AS si, s.product_id AS pk, s.seller_id AS sk "
+    "FROM dw_order_items d JOIN m ON d.order_id = m.order_id "
+    f"JOIN ({first_per('src_order_items', ['order_id', 'order_item_id'])}) s "
+    "ON s.order_id = m.o AND s.order_item_id = d.order_item_id), "
+    "p AS (SELECT 'order' AS entity, o AS k, order_id AS i FROM m "
+    "UNION ALL SELECT 'customer', c, customer_id FROM m WHERE c IN (SELECT customer_id FROM src_customers) "
+    "UNION ALL SELECT 'product', k, i FROM mp "
+    "UNION ALL SELECT 'product', pk, pi FROM ml WHERE pk IN (SELECT product_id FROM src_products) "
+    "UNION ALL SELECT 'seller', sk, si FROM ml WHERE sk IN (SELECT seller_id FROM src_sellers) "
+    "UNION ALL SELECT 'review', r.review_id, d.review_id FROM dw_order_reviews d JOIN m ON d.order_id = m.order_id "
+    "JOIN (SELECT DISTINCT order_id, review_id FROM src_order_reviews) r ON r.order_id = m.o), "
+    "v AS (SELECT entity, k, i, count(*) AS n FROM p GROUP BY ALL) "
+    "SELECT entity, k AS natural_key, i AS surrogate_id FROM v WHERE NOT EXISTS (FROM v r WHERE r.entity = v.entity "
+    "AND ((r.k = v.k) <> (r.i = v.i)) AND r.n >= v.n)"
+)
+
 UNPARSEABLE_ORDERS_SQL = (
     "SELECT order_id, customer_id, order_status, " + ", ".join(ORDER_TS) + ", ingest_ts, reason FROM ("
     "SELECT *, CASE "
@@ -633,6 +683,8 @@ def reference_queries() -> dict[str, str]:
         "normalize_text": DISTINCT_NORMALIZED_TEXTS_SQL,
         "clean_table": CLEANED_ORDERS_SQL,
         "clean_table_pinned": PINNED_CLEAN_ORDERS_SQL,
+        "order_history": ORDER_VERSIONS_SQL,
+        "recover_key_registry": RECOVERED_KEYS_SQL,
         "data_quality_report": QUALITY_BY_SOURCE_SQL,
         "referential_integrity_audit": LINK_AUDIT_SQL,
         "duplicate_key_report": REPEATED_KEYS_SQL,
