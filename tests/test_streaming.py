@@ -14,6 +14,7 @@ from tidyload.plans.spec import declared_schema
 from tidyload.session import set_modification_time
 from tidyload.sources.table_store import TableStore
 from tidyload.streaming import jobs as streams
+from tidyload.streaming import order_lines
 
 COLS = [f.name for f in declared_schema("src_orders")]
 
@@ -141,6 +142,62 @@ def test_orders_load_alike_in_any_batches_and_after_a_stop(spark, scratch):
         assert warehouse.read("orders").count() == 5
 
 
+def test_lines_wait_for_their_order(spark, scratch):
+    """Lines of orders that come later, never, or were held; the order of an earlier load is there from the start."""
+    item = lambda order, number, day, ord_, product="p1", limit="1/9/2017 0:00", price=5.0: (
+        order, number, product, "s1", limit, price, 1.0, datetime(2017, 1, day, 9), ord_
+    )
+    files = [
+        [item("late", 1, 1, 1), item("held", 1, 1, 0), item("held", 2, 1, 2)],
+        [item("late", 1, 2, 3, price=9.0), item("late", 2, 2, 4, limit="soon"), item("never", 1, 2, 5), item("late", 3, 2, 6, "gone")],
+        [item("late", 2, 3, 7), item("late", 4, 3, 8, "p2")],
+    ]
+    path = f"{scratch}/landing"
+    schema = declared_schema("src_order_items").add("_ord", LongType())
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{path}/day{i}")
+    products = spark.createDataFrame([("p2", 0), ("p1", 1)], "product_id string, _ord long")
+    sellers = spark.createDataFrame([("s1", 0)], "seller_id string, _ord long")
+    entry = "entity string, natural_key string, surrogate_id long, first_seen timestamp_ntz"
+    stored = "order_index long, order_id long, order_item_id long, product_id long, seller_id long, "
+    stored += "shipping_limit_date timestamp_ntz, price double, freight_value double, ingest_ts timestamp_ntz"
+    at = datetime(2016, 1, 1)
+    for batch, stops in ((1, [1, None]), (100, [None])):
+        home = f"{scratch}/{batch}"
+        registry, warehouse = TableStore(spark, f"{home}/r"), TableStore(spark, f"{home}/w")
+        registry.append("key_registry", spark.createDataFrame([("order", "held", 7, at), ("product", "p1", 3, at)], entry))
+        warehouse.append("orders", spark.createDataFrame([(7,)], "order_id long"))
+        warehouse.append("orderItems", spark.createDataFrame([(20, 7, 1, 3, 0, at, 5.0, 1.0, at)], stored))
+        args = (spark, f"{path}/*", schema, f"{home}/ws", registry, warehouse, products, sellers, batch)
+        for stop in stops:
+            out = order_lines.load_order_lines_stream(*args, stop)
+        assert [(r.order_index, r.order_id, r.order_item_id) for r in out.collect()] == [(21, 7, 2)]
+        registry.append("key_registry", spark.createDataFrame([("order", "late", 8, at)], entry))
+        assert order_lines.load_order_lines_stream(*args).count() == 1  # registered, but not loaded yet
+        warehouse.append("orders", spark.createDataFrame([(8,)], "order_id long"))
+        for _ in range(2):
+            out = order_lines.load_order_lines_stream(*args).orderBy("order_index").collect()
+            assert [(r.order_index, r.order_id, r.order_item_id, r.product_id, r.price) for r in out] == [
+                (21, 7, 2, 3, 5.0), (22, 8, 1, 3, 5.0), (23, 8, 4, 4, 5.0),
+            ]
+
+
+def test_a_stopped_release_is_finished_without_doubles(spark, scratch, monkeypatch):
+    waiting, registry, warehouse = (TableStore(spark, f"{scratch}/{n}") for n in "trw")
+    at = datetime(2017, 1, 1)
+    waiting.append("waiting_lines", spark.createDataFrame([("a", 1, at, 0), ("b", 1, at, 1)], "order_id string, order_item_id long, ingest_ts timestamp_ntz, _ord long"))
+    registry.append("key_registry", spark.createDataFrame([("order", "a", 5)], "entity string, natural_key string, surrogate_id long"))
+    warehouse.append("orders", spark.createDataFrame([(5,)], "order_id long"))
+    warehouse.append("orderItems", spark.createDataFrame([], "order_index long, order_id long, order_item_id long"))
+    with monkeypatch.context() as m:
+        m.setattr(waiting, "replace", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            order_lines.release_lines(waiting, registry, warehouse, f"{scratch}/f")
+    order_lines.release_lines(waiting, registry, warehouse, f"{scratch}/f")
+    assert [tuple(r) for r in warehouse.read("orderItems").collect()] == [(1, 5, 1)]
+    assert [r.order_id for r in waiting.read("waiting_lines").collect()] == ["b"]
+
+
 def test_null_profile(spark, landing):
     path, schema, ws = landing
     got = {r.column_name: (r.rows, r.null_count) for r in streams.null_profile_stream(spark, path, schema, ws, 1).collect()}

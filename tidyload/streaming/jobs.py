@@ -340,6 +340,39 @@ def key_assignment_stream(
     return ids().where(F.col("surrogate_id") > (-1 if before is None else before)).select("natural_key", "surrogate_id")
 
 
+def ids_of_source(registry: TableStore, rows: DataFrame, entity: str, key: str, workspace: str) -> DataFrame:
+    """natural_key, surrogate_id of all keys of a source known whole (staged, with ``_ord``).
+
+    New keys are registered when the stream first starts; restarts read what was found then.
+    """
+
+    def ids() -> DataFrame:
+        today = first_appearance(rows, key).withColumn("entity", F.lit(entity))
+        new = extend_key_map(registry.read(REGISTRY), today, entity).where("is_new")
+        first_seen = F.current_timestamp().cast(dict(registry.read(REGISTRY).dtypes)["first_seen"]).alias("first_seen")
+        entries = new.select("entity", "natural_key", "surrogate_id", first_seen)
+        registry.append(REGISTRY, entries, f"stream-{entity}s-{workspace}")
+        known = registry.read(REGISTRY).where(F.col("entity") == entity).select("natural_key", "surrogate_id")
+        return known.join(today, "natural_key", "left_semi")
+
+    return at_first_start(registry.spark, workspace, f"{entity}_ids", ids)
+
+
+def rows_since_first_start(warehouse: TableStore, table: str, workspace: str) -> Callable[[], DataFrame]:
+    """A reader of the rows appended to ``table`` since the stream first started."""
+    spark = warehouse.spark
+    first = at_first_start(
+        spark, workspace, f"version_{table}", lambda: spark.createDataFrame([(warehouse.versions(table)[-1],)], "version int")
+    )
+
+    def read() -> DataFrame:
+        before = set(warehouse.snapshot(table, first.first()["version"])["parts"])
+        added = [part for part in warehouse.snapshot(table)["parts"] if part not in before]
+        return spark.read.schema(warehouse.read(table).schema).parquet(*added) if added else warehouse.read(table).limit(0)
+
+    return read
+
+
 # ============================================================================ order loads
 def load_orders_stream(
     spark: SparkSession,
@@ -363,20 +396,9 @@ def load_orders_stream(
     """
     table, columns = SPECS["src_orders"].target, [f.name for f in schema]
 
-    def customer_ids() -> DataFrame:
-        today = first_appearance(customers, "customer_id").withColumn("entity", F.lit("customer"))
-        new = extend_key_map(registry.read(REGISTRY), today, "customer").where("is_new")
-        first_seen = F.current_timestamp().cast(dict(registry.read(REGISTRY).dtypes)["first_seen"]).alias("first_seen")
-        entries = new.select("entity", "natural_key", "surrogate_id", first_seen)
-        registry.append(REGISTRY, entries, f"stream-customers-{workspace}")
-        ids = registry.read(REGISTRY).where("entity = 'customer'").select("natural_key", "surrogate_id")
-        return ids.join(today, "natural_key", "left_semi")
-
-    known_customers = at_first_start(spark, workspace, "customer_ids", customer_ids)
+    known_customers = ids_of_source(registry, customers, "customer", "customer_id", workspace)
     held = at_first_start(spark, workspace, "held_orders", lambda: warehouse.read(table).select("order_id"))
-    version = at_first_start(
-        spark, workspace, "version", lambda: spark.createDataFrame([(warehouse.versions(table)[-1],)], "version int")
-    )
+    appended = rows_since_first_start(warehouse, table, workspace)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         commit = f"stream-{_batch_commit(batch_id)}"
@@ -402,9 +424,7 @@ def load_orders_stream(
         .start(),
         stop_after_batches,
     )
-    before = set(warehouse.snapshot(table, version.first()["version"])["parts"])
-    added = [part for part in warehouse.snapshot(table)["parts"] if part not in before]
-    return spark.read.schema(warehouse.read(table).schema).parquet(*added) if added else warehouse.read(table).limit(0)
+    return appended()
 
 
 # ============================================================================ file staging
