@@ -154,6 +154,9 @@ def test_short_benchmark_items_in_a_table(spark):
     found = {tuple(r) for r in decontamination.find_leaks(docs, bench).collect()}
     assert found == {(1, 0, 1, 3), (2, 1, 0, 5)}
     assert {r["doc_id"] for r in decontamination.drop_leaks(docs, bench).collect()} == {3, 4}
+    answer = spark.createDataFrame([(1, "it"), (2, "the last")], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, answer).collect()} == {2, 3}
+    assert decontamination.drop_leaks(docs, answer).count() == 4
 
 
 def test_urls(spark):

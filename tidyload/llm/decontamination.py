@@ -204,18 +204,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     return found
 
 
-def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark item."""
+def drop_leaks(docs: DataFrame, items: DataFrame, text: str = "text", least_words: int = 3) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark item.
+
+    Items of fewer than ``least_words`` words, such as a bare answer, occur in any text and take none
+    out; ``find_leaks`` reports them too.
+    """
     place = docs.columns.index(text)
     for _, texts in benchmark_blocks(items):
         block = docs.sparkSession.sparkContext.broadcast(tuple(texts))
 
         def keep(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
             index = _index_of(block.value)
+            telling = np.diff(index.starts) >= least_words
             for batch in batches:
                 column, clean = batch.column(place).to_pylist(), np.ones(batch.num_rows, dtype=bool)
                 for part in slices(column):
-                    clean[[part.start + row[0] for row in index.leaks(column[part])]] = False
+                    clean[[part.start + row[0] for row in index.leaks(column[part]) if telling[row[1]]]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(keep, docs.schema)
