@@ -137,28 +137,10 @@ def apply_key_map(
     )
 
 
-def today_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """entity, natural_key, _first for each entity's key column of today's staged tables.
-
-    ``tables`` maps entity -> (staged table, key column). A key's first appearance among
-    de-duplicated rows equals its first appearance among all rows, because de-duplication
-    always keeps the first row of every key, so the raw staged tables are used directly.
-    """
-    parts = [
-        first_appearance(df, col).select(F.lit(entity).alias("entity"), "natural_key", "_first")
-        for entity, (df, col) in tables.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 __all__ = [
     "apply_key_map",
     "build_key_map",
     "extend_key_map",
     "first_appearance",
     "number_rows",
-    "today_keys",
 ]

@@ -28,6 +28,7 @@ from tidyload.plans.etl import (
 )
 from tidyload.plans.spec import ORDER_TIMESTAMPS, SOURCE_TABLES, SPECS
 from tidyload.session import new_run_dir
+from tidyload.sources import bucketed
 from tidyload.sources.ordered import ORD, data_columns
 from tidyload.sources.staging import stage_report
 from tidyload.sources.table_store import TableStore
@@ -190,6 +191,22 @@ def load_new_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return etl.load("src_orders").select(*ORDER_COLUMNS)
 
 
+def load_orders_by_bucket(spark: SparkSession, source_dir: str, buckets: int = 64) -> DataFrame:
+    """Insert-only load of today's new orders into a warehouse table stored in buckets of the order id.
+
+    Finding what is new reads the stored ids where they are and shuffles today's rows only. Returns the
+    appended orders.
+    """
+    etl = daily_run(spark, source_dir, "load-bucketed", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))
+    table = f"orders_{uuid.uuid4().hex}"
+    held = bucketed.write_bucketed(etl.warehouse.read("orders"), table, f"{etl.workspace}/bucketed/orders", ["order_id"], buckets)
+    new = bucketed.rows_not_held(etl.todays_rows("src_orders"), held, ["order_id"]).withColumn("loaded_at", etl.run_time_literal())
+    new.write.parquet(f"{etl.workspace}/new/orders")
+    appended = spark.read.parquet(f"{etl.workspace}/new/orders")
+    bucketed.append_bucketed(appended, table)
+    return appended.select(*ORDER_COLUMNS)
+
+
 def rerun_load_noop(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load today's orders, then run the same load again: the second run appends nothing."""
     first = daily_run(spark, source_dir, "rerun", with_registry=True, with_warehouse=True, tables=("src_orders", "src_customers"), entities=("order", "customer"))

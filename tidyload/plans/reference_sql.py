@@ -658,6 +658,7 @@ def reference_queries() -> dict[str, str]:
         "transform_sellers": CLEAN_SELLERS_SQL,
         "transform_geolocation": CLEAN_GEOLOCATION_SQL,
         "load_new_orders": NEW_WAREHOUSE_ORDERS_SQL,
+        "load_orders_by_bucket": NEW_WAREHOUSE_ORDERS_SQL,
         "rerun_load_noop": NOTHING_TO_RELOAD_SQL,
         "resume_interrupted_load": WAREHOUSE_AFTER_LOAD_SQL,
         "upsert_orders": WAREHOUSE_AFTER_UPSERT_SQL,

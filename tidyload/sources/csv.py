@@ -39,7 +39,7 @@ def read_csv_declared(
     )
     if not ordered:
         return df
-    return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
+    return order_text_rows(df, len(df.inputFiles()))
 
 
 def infer_column_types(df: DataFrame) -> DataFrame:

@@ -57,10 +57,10 @@ def read_json_document(
     shape = shape or json_document_shape(spark, path)
     if shape == "lines":
         df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
-        return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
+        return order_text_rows(df, len(df.inputFiles()))
     if shape == "records":
         df = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
-        return order_text_rows(df, single_file=len(df.inputFiles()) <= 1)
+        return order_text_rows(df, len(df.inputFiles()))
     if shape == "rows_by_name":
         return _numbered(_rows_by_name(spark, path, schema), schema)
     if shape != "columns":

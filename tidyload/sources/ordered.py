@@ -12,9 +12,8 @@ fast hash-aggregate path, where a struct would force sort-based aggregation.
   ``monotonically_increasing_id`` (consecutive within a task), and each split is offset by the
   row count of the earlier splits of its file, a small table of one row per split.
 
-The table of files (one row per file, already listed by the driver for planning) is the only
-thing broadcast; the table of splits is joined normally and adaptive execution broadcasts it
-when it is small.
+The table of files has one row per file that the driver listed for planning. It is broadcast while
+there are few enough; a larger one, like the table of splits, is joined as adaptive execution sees fit.
 """
 
 from __future__ import annotations
@@ -24,10 +23,12 @@ from pyspark.sql import functions as F
 
 ORD = "_ord"
 ROW_BITS = 40
+#: Up to this many files, their paths (some 20 MB) are sent to every executor.
+MOST_BROADCAST_FILES = 100_000
 
 
 def _with_file_rank(
-    base: DataFrame, cols: list[str], single_file: bool, keep_position: bool = False
+    base: DataFrame, cols: list[str], files: int, keep_position: bool = False
 ) -> DataFrame:
     """``base`` carries ``_file`` and ``_row``; returns ``cols`` plus ``_ord``.
 
@@ -40,14 +41,15 @@ def _with_file_rank(
         if keep_position
         else []
     )
-    if single_file:
+    if files <= 1:
         return base.select(*cols, F.col("_row").cast("long").alias(ORD), *extra)
-    files = base.select("_file").distinct()
     # One row per file; a window without partitioning is fine on a table this size.
-    ranked = files.select(
+    ranked = base.select("_file").distinct().select(
         "_file", (F.row_number().over(Window.orderBy("_file")) - 1).cast("long").alias("_file_rank")
     )
-    return base.join(F.broadcast(ranked), "_file").select(
+    if files <= MOST_BROADCAST_FILES:
+        ranked = F.broadcast(ranked)
+    return base.join(ranked, "_file").select(
         *cols, (F.shiftleft(F.col("_file_rank"), ROW_BITS) + F.col("_row")).alias(ORD), *extra
     )
 
@@ -64,10 +66,10 @@ def read_parquet_ordered(
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
-    return _with_file_rank(base, cols, single_file=len(raw.inputFiles()) <= 1, keep_position=keep_position)
+    return _with_file_rank(base, cols, files=len(raw.inputFiles()), keep_position=keep_position)
 
 
-def order_text_rows(df: DataFrame, single_file: bool) -> DataFrame:
+def order_text_rows(df: DataFrame, files: int) -> DataFrame:
     """Add ``_ord`` to a CSV or JSON scan, whose readers expose no row index.
 
     Inside one task rows of a file split come in file order with consecutive
@@ -94,7 +96,7 @@ def order_text_rows(df: DataFrame, single_file: bool) -> DataFrame:
     rows = base.join(splits, ["_file", "_block"]).withColumn(
         "_row", F.col("_offset") + F.col("_mono") - F.col("_first_mono")
     )
-    return _with_file_rank(rows.select(*cols, "_file", "_row"), cols, single_file)
+    return _with_file_rank(rows.select(*cols, "_file", "_row"), cols, files)
 
 
 def data_columns(df: DataFrame) -> list[str]:
