@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidyload.functions.text import normalize_text, strip_whitespace
 from tidyload.functions.timestamps import parse_timestamp
-from tidyload.operators import cleaning, dedup, history, incremental, integrity, keys, profiling
+from tidyload.operators import cleaning, dedup, grouped_keys, history, incremental, integrity, keys, profiling
 from tidyload.plans.etl import (
     REGISTRY,
     DailyEtl,
@@ -511,6 +511,19 @@ def apply_key_map(spark: SparkSession, source_dir: str) -> DataFrame:
     return without_internal(items)
 
 
+def registry_lookup_by_group(spark: SparkSession, source_dir: str, groups: int = 64) -> DataFrame:
+    """The registry ids of the orders that arrived last, read from only those groups of keys that they are in.
+
+    The batch holds all orders with the newest ``ingest_ts``, as a stream would bring them.
+    """
+    etl = daily_run(spark, source_dir, "grouped-registry", with_registry=True, staging="view")
+    path = f"{etl.workspace}/grouped_registry"
+    grouped_keys.write_grouped(etl.registry.read(REGISTRY), path, groups)
+    orders = etl.staged("src_orders").select("order_id", "ingest_ts")
+    batch = orders.join(orders.agg(F.max("ingest_ts").alias("ingest_ts")), "ingest_ts", "left_semi")
+    return grouped_keys.lookup_ids(batch, "order_id", path, "order", groups)
+
+
 # ============================================================================ operators
 def drop_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged order lines whose order, product and seller exist in their staged sources."""

@@ -193,6 +193,11 @@ PINNED_CLEAN_ORDERS_SQL = (
     + f", ingest_ts FROM ({staged('src_orders')})"
 )
 
+LATEST_ORDERS_IDS_SQL = (
+    "SELECT natural_key, surrogate_id FROM key_registry WHERE entity = 'order' AND natural_key IN "
+    "(SELECT order_id FROM src_orders WHERE ingest_ts = (SELECT max(ingest_ts) FROM src_orders))"
+)
+
 _ORDER_STATE = ", ".join(["customer_id", "order_status", *ORDER_TS])
 ORDER_VERSIONS_SQL = (
     f"WITH c AS (SELECT order_id, customer_id, {norm('order_status')} AS order_status, "
@@ -673,6 +678,7 @@ def reference_queries() -> dict[str, str]:
         "sorted_distinct_categories": SORTED_CATEGORIES_SQL,
         "build_key_map": ORDER_KEY_RANKS_SQL,
         "extend_key_map": EXTENDED_REGISTRY_SQL,
+        "registry_lookup_by_group": LATEST_ORDERS_IDS_SQL,
         "apply_key_map": REGISTRY_IDS_FOR_LINES_SQL,
         "drop_orphans": LINES_WITH_PARENTS_SQL,
         "drop_orphans_cascade": CASCADED_ORDER_LINES_SQL,
