@@ -1,7 +1,7 @@
 """Plan checks: no Python in the cleaning plans, and map-side reduction before shuffles."""
 
 from tidyload.operators.dedup import dedup_first
-from tidyload.plans import jobs
+from tidyload.plans import consistency, jobs
 from tidyload.plans.spec import SPECS
 from tidyload.plans.transform import transform_table
 
@@ -32,3 +32,7 @@ def test_staged_scan_reads_only_needed_columns(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), EqualTo(order_id,x)]" in text
     assert "ReadSchema: struct<order_id:string>" in text
+
+
+def test_dangling_references_are_counted_without_matching_rows_by_position(spark, sf001):
+    assert "_ord#" not in plan_text(consistency.dangling_references(spark, sf001))

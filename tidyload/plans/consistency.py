@@ -52,11 +52,11 @@ def dangling_references(spark: SparkSession, source_dir: str) -> DataFrame:
     for t in SOURCE_TABLES:
         if not SPECS[t].parents:
             continue
-        chained = etl.cascaded(t).select(F.col("_ord"), F.lit(True).alias("_chained"))
-        flagged = etl.transformed(t).join(chained, "_ord", "left")
-        counts = flagged.agg(F.count(F.lit(1)).alias("n"), F.count("_chained").alias("c"))
+        # The cascade keeps each cleaned row at most once, so two counts tell how many it drops.
+        cleaned = etl.transformed(t).agg(F.count(F.lit(1)).alias("n"))
+        chained = etl.cascaded(t).agg(F.count(F.lit(1)).alias("c"))
         parts.append(
-            counts.select(
+            cleaned.crossJoin(chained).select(
                 F.lit(t).alias("table_name"),
                 F.col("n").cast("long").alias("cleaned_rows"),
                 F.col("c").cast("long").alias("chained_rows"),
