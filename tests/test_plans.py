@@ -1,9 +1,10 @@
 """Plan checks: no Python in the cleaning plans, and map-side reduction before shuffles."""
 
 from tidyload.operators.dedup import dedup_first
+from tidyload.operators.keys import apply_key_map
 from tidyload.plans import consistency, jobs
-from tidyload.plans.spec import SPECS
-from tidyload.plans.transform import transform_table
+from tidyload.plans.spec import SPECS, declared_schema
+from tidyload.plans.transform import prepare_table, transform_table
 
 
 def plan_text(df) -> str:
@@ -34,5 +35,28 @@ def test_staged_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<order_id:string>" in text
 
 
+def test_rows_are_shuffled_once_for_keep_first_and_the_first_key_lookup(spark, scratch):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with maps too large to broadcast
+    try:
+        spark.createDataFrame([("a", 0)], "natural_key string, surrogate_id long").write.parquet(f"{scratch}/ids")
+        ids = spark.read.parquet(f"{scratch}/ids")
+        for table, lookups in (("src_customers", 1), ("src_orders", 2), ("src_order_items", 3)):
+            rows = spark.createDataFrame([], declared_schema(table).add("_ord", "long"))
+            rows.write.parquet(f"{scratch}/{table}")
+            spec = SPECS[table]
+            text = plan_text(prepare_table(spark.read.parquet(f"{scratch}/{table}"), spec, dict.fromkeys(spec.entity_columns.values(), ids)))
+            # One shuffle of each map, and one of the rows for each lookup; keep-first shares the first.
+            assert text.count("Exchange hashpartitioning") == 2 * lookups, table
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_null_key_takes_the_id_of_the_null_key(spark):
+    ids = spark.createDataFrame([("a", 1), (None, 7)], "natural_key string, surrogate_id long")
+    rows = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
+    assert sorted(r.k or 0 for r in apply_key_map(rows, "k", ids).collect()) == [0, 1, 7]
+
+
 def test_dangling_references_are_counted_without_matching_rows_by_position(spark, sf001):
     assert "_ord#" not in plan_text(consistency.dangling_references(spark, sf001))
