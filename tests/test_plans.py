@@ -1,5 +1,6 @@
 """Plan checks: no Python in the cleaning plans, and map-side reduction before shuffles."""
 
+from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators.dedup import dedup_first
 from tidyload.operators.keys import apply_key_map
 from tidyload.plans import consistency, jobs
@@ -60,3 +61,8 @@ def test_null_key_takes_the_id_of_the_null_key(spark):
 
 def test_dangling_references_are_counted_without_matching_rows_by_position(spark, sf001):
     assert "_ord#" not in plan_text(consistency.dangling_references(spark, sf001))
+
+
+def test_timestamps_are_matched_once(spark):
+    text = plan_text(spark.range(1).selectExpr("string(id) AS t").select(parse_timestamp("t").alias("at"))).lower()
+    assert text.count("rlike") == 1 and "regexp" not in text
