@@ -71,6 +71,16 @@ def test_extend_key_map_keeps_old_ids_and_numbers_new_after_max(spark):
     }
 
 
+def test_packed_keys_stay_different_and_unpack_to_the_same_text(spark):
+    digits = "0123456789abcdef"
+    texts = ["", "a", digits[:15], digits, digits + "0", digits * 2, digits.upper() * 2, digits * 2 + "\n", "0" * 32, "\0" * 16, "\0" * 15, "ção" * 4, None]
+    df = spark.createDataFrame([(t,) for t in texts], "k string")
+    got = df.select("k", keys.packed_key("k").alias("p")).select("k", "p", keys.unpacked_key("p").alias("back")).collect()
+    assert all(r.k == r.back for r in got)
+    assert len({None if r.p is None else bytes(r.p) for r in got}) == len(texts)
+    assert [len(r.p) for r in got if r.k in (digits * 2, "0" * 32)] == [16, 16]
+
+
 def test_apply_key_map_unknown_becomes_null_and_rows_are_kept(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("q", 3)], "k string, v int")
     m = spark.createDataFrame([("a", 10)], "natural_key string, surrogate_id long")

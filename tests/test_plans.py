@@ -42,13 +42,15 @@ def test_rows_are_shuffled_once_for_keep_first_and_the_first_key_lookup(spark, s
     try:
         spark.createDataFrame([("a", 0)], "natural_key string, surrogate_id long").write.parquet(f"{scratch}/ids")
         ids = spark.read.parquet(f"{scratch}/ids")
-        for table, lookups in (("src_customers", 1), ("src_orders", 2), ("src_order_items", 3)):
+        for table, lookups in (("src_customers", 1), ("src_orders", 2), ("src_order_items", 3), ("src_order_payments", 1)):
             rows = spark.createDataFrame([], declared_schema(table).add("_ord", "long"))
             rows.write.parquet(f"{scratch}/{table}")
             spec = SPECS[table]
             text = plan_text(prepare_table(spark.read.parquet(f"{scratch}/{table}"), spec, dict.fromkeys(spec.entity_columns.values(), ids)))
             # One shuffle of each map, and one of the rows for each lookup; keep-first shares the first.
             assert text.count("Exchange hashpartitioning") == 2 * lookups, table
+            # Keys are packed before they are shuffled, in the rows and in the maps.
+            assert all(f"unhex({c}#" in text for c in (*spec.entity_columns, "natural_key")), table
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
