@@ -81,6 +81,16 @@ def test_packed_keys_stay_different_and_unpack_to_the_same_text(spark):
     assert [len(r.p) for r in got if r.k in (digits * 2, "0" * 32)] == [16, 16]
 
 
+def test_new_keys_of_several_rows_are_numbered_by_their_first(spark):
+    reg = spark.createDataFrame([("order", "a", 4)], "entity string, natural_key string, surrogate_id long")
+    today = spark.createDataFrame(
+        [("order", "b", 9), ("order", None, 3), ("order", "a", 0), ("order", "b", 1), ("order", "", 2), ("order", None, 8)],
+        "entity string, natural_key string, _first long",
+    )
+    got = {(r.natural_key, r.surrogate_id) for r in keys.extend_key_map(reg, today).where("is_new").collect()}
+    assert got == {("b", 5), ("", 6), (None, 7)}
+
+
 def test_apply_key_map_unknown_becomes_null_and_rows_are_kept(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("q", 3)], "k string, v int")
     m = spark.createDataFrame([("a", 10)], "natural_key string, surrogate_id long")

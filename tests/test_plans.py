@@ -1,8 +1,10 @@
 """Plan checks: no Python in the cleaning plans, and map-side reduction before shuffles."""
 
+import re
+
 from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators.dedup import dedup_first
-from tidyload.operators.keys import apply_key_map
+from tidyload.operators.keys import apply_key_map, extend_key_map
 from tidyload.plans import consistency, jobs
 from tidyload.plans.spec import SPECS, declared_schema
 from tidyload.plans.transform import prepare_table, transform_table
@@ -55,6 +57,20 @@ def test_rows_are_shuffled_once_for_keep_first_and_the_first_key_lookup(spark, s
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_todays_keys_are_shuffled_once_to_find_the_new_ones(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a registry too large to broadcast
+    try:
+        registry = spark.createDataFrame([("order", "a", 0)], "entity string, natural_key string, surrogate_id long")
+        today = spark.createDataFrame([("order", "b", 5), ("order", "b", 3)], "entity string, natural_key string, _first long")
+        text = plan_text(extend_key_map(registry, today).where("is_new"))
+        # New keys are worked out to count them and to number them, each time from one shuffle of today's keys
+        # and one of the registry's.
+        assert len(re.findall(r"Exchange hashpartitioning\(entity#\d+, _key#\d+", text)) == 4
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_null_key_takes_the_id_of_the_null_key(spark):
     ids = spark.createDataFrame([("a", 1), (None, 7)], "natural_key string, surrogate_id long")
     rows = spark.createDataFrame([("a",), (None,), ("b",)], "k string")
