@@ -6,8 +6,9 @@ from tidyload.functions.timestamps import parse_timestamp
 from tidyload.operators.dedup import dedup_first
 from tidyload.operators.keys import apply_key_map, extend_key_map
 from tidyload.plans import consistency, jobs
+from tidyload.plans.etl import DailyEtl, parquet_sources
 from tidyload.plans.spec import SPECS, declared_schema
-from tidyload.plans.transform import prepare_table, transform_table
+from tidyload.plans.transform import prepare_table, shorten_incomplete, transform_table
 
 
 def plan_text(df) -> str:
@@ -84,3 +85,25 @@ def test_dangling_references_are_counted_without_matching_rows_by_position(spark
 def test_timestamps_are_matched_once(spark):
     text = plan_text(spark.range(1).selectExpr("string(id) AS t").select(parse_timestamp("t").alias("at"))).lower()
     assert text.count("rlike") == 1 and "regexp" not in text
+
+
+def test_texts_of_incomplete_rows_are_neither_shuffled_nor_written(spark, scratch):
+    at, text = "5/6/2024 7:08", "a long message " * 20
+    rows = [
+        ("r1", "o1", 5, None, text, at, at),  # comes first, so the complete row of r1 is dropped as well
+        ("r1", "o1", 5, "title", text, at, at),
+        ("r2", "o1", 4, "title", text, at, at),
+        ("r3", "o2", 3, None, text, at, "never"),
+        ("r4", "o2", 3, None, text, at, "never"),
+    ]
+    sources = {"src_order_reviews": rows, "src_orders": [(order, *[None] * 7) for order in ("o1", "o2")]}
+    for table, content in sources.items():
+        spark.createDataFrame(content, declared_schema(table)).coalesce(1).write.parquet(f"{scratch}/{table}.parquet")
+    etl = DailyEtl(spark, parquet_sources(scratch, sources), f"{scratch}/run")
+    shortened = shorten_incomplete(etl.staged("src_order_reviews"), SPECS["src_order_reviews"]).orderBy("_ord").collect()
+    assert [r.review_comment_message for r in shortened] == [None, text, text, None, None]
+    cleaned = etl.transformed("src_order_reviews")
+    # Two of four answers are timestamps, incomplete rows included, so the column holds timestamps.
+    assert dict(cleaned.dtypes)["review_answer_timestamp"] == "timestamp_ntz"
+    assert [(r.review_id, r.order_id, r.review_comment_title) for r in cleaned.collect()] == [(1, 0, "Title")]
+    assert spark.read.parquet(f"{scratch}/run/complete/src_order_reviews").count() == 1
